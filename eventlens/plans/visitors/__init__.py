@@ -1 +1,60 @@
-"""placeholder"""
+"""Unique-visitor jobs over page views of ``user_behavior``.
+
+Exact counts dedupe users per window; the bitmap counts hash each user to
+one bit of a ``2**29``-bit bitmap and count set bits, which bounds memory per
+window and can only undercount (two users may share a bit).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.functions.hashing import bitmap_offset
+from eventlens.functions.timeexpr import utc_date
+from eventlens.operators.behavior import page_views
+from eventlens.operators.visitors import (
+    approx_distinct_per_window,
+    bitmap_distinct_per_window,
+    distinct_per_window,
+    sliding_distinct_count,
+)
+from eventlens.sources.tables import read_table
+
+
+def _views(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return page_views(read_table(spark, folder, "user_behavior", ["behavior", *columns]))
+
+
+def unique_visitors_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct viewers per hourly tumbling window."""
+    return distinct_per_window(_views(spark, folder, "user_id", "ts"), "user_id", "1 hour")
+
+
+def unique_visitors_bitmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct bitmap offsets of viewers per hourly tumbling window."""
+    views = _views(spark, folder, "user_id", "ts").select("ts", bitmap_offset("user_id").alias("offset"))
+    return bitmap_distinct_per_window(views, "offset", "1 hour")
+
+
+def unique_visitors_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct viewers per hour-long window sliding every 5 seconds."""
+    return sliding_distinct_count(_views(spark, folder, "user_id", "ts"), "user_id", "1 hour", "5 seconds")
+
+
+def unique_visitors_bitmap_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct bitmap offsets per hour-long window sliding every 5 seconds."""
+    views = _views(spark, folder, "user_id", "ts").select("ts", bitmap_offset("user_id").alias("offset"))
+    return sliding_distinct_count(views, "offset", "1 hour", "5 seconds")
+
+
+def approx_unique_visitors_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog++ estimate of hourly viewers (1% relative standard error)."""
+    est = approx_distinct_per_window(_views(spark, folder, "user_id", "ts"), "user_id", "1 hour", rsd=0.01)
+    return est.select("window_end", "uv_estimate")
+
+
+def item_unique_visitors_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct viewers of each item per UTC calendar day."""
+    views = _views(spark, folder, "user_id", "item_id", "ts")
+    return views.groupBy(utc_date("ts").alias("day"), "item_id").agg(F.count_distinct("user_id").alias("uv"))
