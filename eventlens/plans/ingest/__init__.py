@@ -1 +1,142 @@
-"""placeholder"""
+"""Ingestion of the raw feeds: topic behaviour records and web server access lines.
+
+Both ingestion jobs read their feed as a stream of table files, decode every
+row once and write a single Parquet sink partitioned by ``status``: the typed
+rows under ``status=valid`` and the quarantined input, with a reason, under
+``status=invalid``.  The sink and checkpoint live in the job's folder under
+the session's checkpoint folder (see :mod:`eventlens.sources.workspace`), so a
+run that stops part way resumes without losing or repeating records, and the
+typed table and its quarantine always cover the input exactly once between
+them.  The ingestion and quarantine jobs share the sink; whichever runs first
+does the work.
+
+The other jobs here look at arrival order: records that arrive behind the
+event-time watermark, and encoding rows back into topic records.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from eventlens.functions.parsing import encode_behavior_line
+from eventlens.functions.timeexpr import epoch_us, floor_to
+from eventlens.operators.ingest import (
+    decode_access_lines,
+    decode_behavior_records,
+    invalid_rows,
+    valid_rows,
+)
+from eventlens.operators.lateness import late_rows
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.sources.workspace import job_dir
+from eventlens.streaming.runner import read_sink, run_to_sink
+
+#: Topic the behaviour feed is published to.
+BEHAVIOR_TOPIC = "hotitems"
+
+BEHAVIOR_COLUMNS = ["partition", "offset", "user_id", "item_id", "category_id", "behavior", "ts"]
+
+
+def _ingest(spark: SparkSession, folder: str, job: str, table: str, decode) -> DataFrame:
+    """Run the ingestion stream of ``table`` to its sink and return the sink's rows."""
+    root = job_dir(spark, job, table_path(folder, table))
+    decoded = decode(read_table_stream(spark, folder, table))
+    run_to_sink(decoded, f"{root}/table", f"{root}/checkpoint", partition_by=["status"])
+    return read_sink(spark, f"{root}/table", decoded.schema)
+
+
+def ingested_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    """All decoded topic records of ``folder`` (valid and invalid), ingesting new ones first."""
+    return _ingest(spark, folder, "behavior_ingest", "behavior_records", decode_behavior_records)
+
+
+def ingested_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """All decoded access lines of ``folder`` (valid and invalid), ingesting new ones first."""
+    return _ingest(spark, folder, "access_log_ingest", "access_lines", decode_access_lines)
+
+
+def ingest_behavior_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed behaviour rows of the valid topic records, kept as a table."""
+    return valid_rows(ingested_behavior(spark, folder)).select(*BEHAVIOR_COLUMNS)
+
+
+def quarantine_behavior_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records whose value is not a valid behaviour line, with a reason."""
+    return invalid_rows(ingested_behavior(spark, folder)).select("partition", "offset", "value", "reason")
+
+
+def ingest_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed access events of the valid access log lines, kept as a table."""
+    return valid_rows(ingested_access_log(spark, folder)).select("ip", "user_id", "ts", "method", "url")
+
+
+def quarantine_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Access log lines that cannot be parsed, verbatim, with a reason."""
+    return invalid_rows(ingested_access_log(spark, folder)).select("value", "reason")
+
+
+def behavior_topic_records(behavior: DataFrame, topic: str = BEHAVIOR_TOPIC) -> DataFrame:
+    """Behaviour rows encoded as keyless topic records: ``key, value, topic``."""
+    return behavior.select(
+        F.lit(None).cast("binary").alias("key"), encode_behavior_line().alias("value"), F.lit(topic).alias("topic")
+    )
+
+
+def publish_to_topic(records: DataFrame, bootstrap_servers: str) -> None:
+    """Write ``key, value, topic`` records to a Kafka cluster (needs the Kafka connector)."""
+    records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+
+
+def publish_behavior_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """User behaviour rows as the comma-separated records published to the topic.
+
+    When the session names a Kafka cluster in ``spark.eventlens.kafka.servers``
+    the records are also written there.
+    """
+    behavior = read_table(spark, folder, "user_behavior")
+    records = behavior_topic_records(behavior)
+    servers = spark.conf.get("spark.eventlens.kafka.servers", None)
+    if servers:
+        publish_to_topic(records, servers)
+    return records.select("value", "topic")
+
+
+#: Arrival-order blocks of the lateness scan: 10 s of producer time each.
+ARRIVAL_BLOCK_US = 10_000_000
+
+
+def late_behavior_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid topic records whose event time is behind the largest one before them.
+
+    Arrival order is producer timestamp, then partition, then offset.  This is
+    what an ascending-time watermark drops.
+    """
+    records = read_table(spark, folder, "behavior_records", ["partition", "offset", "timestamp", "value"])
+    valid = valid_rows(decode_behavior_records(records)).select("partition", "offset", "timestamp", "ts")
+    late = late_rows(
+        valid, "ts", ["timestamp", "partition", "offset"], floor_to(epoch_us("timestamp"), ARRIVAL_BLOCK_US)
+    )
+    return late.select("partition", "offset", "ts", "max_before", "lag_seconds")
+
+
+#: Lines per arrival-order block of the access log lateness scan.
+LINES_PER_BLOCK = 1 << 17
+
+
+def late_access_rows(spark: SparkSession, folder: str, tolerance_seconds: int = 1) -> DataFrame:
+    """Valid access lines more than ``tolerance_seconds`` behind the newest time before them.
+
+    Arrival order is file order: file name, then row position in the file
+    (files of a feed are appended in name order).  A bounded-disorder
+    watermark of ``tolerance_seconds`` drops these lines.  Returns
+    ``file_name, row_index, ip, url, ts, max_before, lag_seconds``.
+    """
+    lines = spark.read.parquet(table_path(folder, "access_lines")).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.row_index").alias("row_index"), "value"
+    )
+    valid = valid_rows(decode_access_lines(lines)).select("file_name", "row_index", "ip", "url", "ts")
+    block = F.struct("file_name", F.call_function("div", F.col("row_index"), F.lit(LINES_PER_BLOCK)))
+    late = late_rows(valid, "ts", ["file_name", "row_index"], block, tolerance_seconds)
+    return late.select("file_name", "row_index", "ip", "url", "ts", "max_before", "lag_seconds")

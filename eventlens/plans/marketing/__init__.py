@@ -1 +1,38 @@
-"""placeholder"""
+"""App promotion counts over short sliding windows.
+
+Both jobs read ``marketing_events`` (``user_id, behavior, channel, ts``),
+leave out rows whose behaviour is exactly ``UNINSTALL`` (null and other
+spellings stay) and count per five-second window sliding every second.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventlens.operators.behavior import drop_behavior
+from eventlens.operators.windows import sliding_count
+from eventlens.sources.tables import read_table
+
+WINDOW = "5 seconds"
+SLIDE = "1 second"
+
+
+def promotion_events(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Marketing events other than uninstalls, with ``columns`` and ``ts``."""
+    wanted = list(dict.fromkeys([*columns, "behavior", "ts"]))
+    events = read_table(spark, folder, "marketing_events", wanted)
+    return drop_behavior(events, "UNINSTALL")
+
+
+def marketing_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per channel and behaviour (both verbatim) per sliding five seconds."""
+    events = promotion_events(spark, folder, "channel", "behavior")
+    return sliding_count(events, ["channel", "behavior"], WINDOW, SLIDE).select(
+        "window_start", "window_end", "channel", "behavior", "cnt"
+    )
+
+
+def marketing_total(spark: SparkSession, folder: str) -> DataFrame:
+    """All events but uninstalls per sliding five seconds."""
+    events = promotion_events(spark, folder)
+    return sliding_count(events, [], WINDOW, SLIDE).select("window_start", "window_end", "cnt")

@@ -1 +1,42 @@
-"""placeholder"""
+"""Word counts over the received text feed.
+
+All jobs read ``text_lines`` (``line_id, arrived_at, value``) and tokenize
+each value by splitting at single whitespace characters, keeping empty
+tokens the way a plain split does (see
+:func:`eventlens.functions.parsing.word_tokens`).  Tokens keep their case,
+punctuation and Unicode text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.operators.ranking import top_n
+from eventlens.operators.text import explode_tokens
+from eventlens.operators.windows import tumbling_count
+from eventlens.sources.tables import read_table
+
+
+def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return read_table(spark, folder, "text_lines", list(columns))
+
+
+def explode_words(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per token: ``line_id, pos, word``."""
+    return explode_tokens(_lines(spark, folder, "line_id", "value"), "value", keep=["line_id"])
+
+
+def word_counts_per_window(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
+    """Tokens per word and tumbling window of receive time (batch form)."""
+    words = explode_tokens(_lines(spark, folder, "arrived_at", "value"), "value", keep=["arrived_at"])
+    return tumbling_count(words, ["word"], size, ts="arrived_at").select("window_start", "window_end", "word", "cnt")
+
+
+def top_words_hourly(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent non-empty words per hour of receive time."""
+    words = explode_tokens(_lines(spark, folder, "arrived_at", "value"), "value", keep=["arrived_at"])
+    words = words.filter(F.col("word") != F.lit(""))
+    counts = tumbling_count(words, ["word"], "1 hour", ts="arrived_at")
+    ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("word")], n)
+    return ranked.select("window_end", "word", "cnt", "rnk")
