@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("leaderboards", "visitors", "marketing", "alerts", "payments", "ingest", "text")
+_PACKAGES = ("leaderboards", "visitors", "marketing", "alerts", "payments", "ingest", "text", "weblog")
 
 
 def reference_sql(name: str) -> str | None:

@@ -1 +1,96 @@
-"""placeholder"""
+"""Order payments against provider confirmations.
+
+The order side is ``order_events`` rows whose ``event_type`` is exactly
+``pay``; the provider side is every ``pay_events`` row
+(``order_id, pay_channel, ts``).  Order ids match as exact text.
+
+* Interval join -- every pair of the same order within five seconds either way.
+* Window join -- pairs of the same order in the same five-second window.
+* Reconciliation -- each side reduced to its earliest row per order, then
+  matched, unconfirmed orders and orphan confirmations, written as one main
+  and two side outputs; a daily summary counts them.
+* Hourly counts of every order lifecycle event.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.functions.timeexpr import utc_date
+from eventlens.operators.joins import earliest_per_key, interval_join, reconcile, window_join
+from eventlens.operators.windows import tumbling_count
+from eventlens.sources.sinks import routed
+from eventlens.sources.tables import read_table, table_path
+
+#: How far apart an order payment and its confirmation may be.
+TOLERANCE = "5 seconds"
+
+
+def order_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-side payments: ``order_id, order_ts``."""
+    orders = read_table(spark, folder, "order_events", ["order_id", "event_type", "ts"])
+    return orders.filter(F.col("event_type") == F.lit("pay")).select("order_id", F.col("ts").alias("order_ts"))
+
+
+def confirmations(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider confirmations: ``order_id, pay_channel, pay_ts``."""
+    pays = read_table(spark, folder, "pay_events", ["order_id", "pay_channel", "ts"])
+    return pays.select("order_id", "pay_channel", F.col("ts").alias("pay_ts"))
+
+
+def order_pay_interval_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order payment with every confirmation of its order within five seconds either way."""
+    joined = interval_join(
+        order_payments(spark, folder),
+        confirmations(spark, folder),
+        ["order_id"],
+        f"-{TOLERANCE}",
+        TOLERANCE,
+        left_ts="order_ts",
+        right_ts="pay_ts",
+    )
+    return joined.select("order_id", "order_ts", "pay_channel", "pay_ts")
+
+
+def order_pay_window_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Order payments paired with confirmations of the same order in the same five-second window."""
+    joined = window_join(
+        order_payments(spark, folder),
+        confirmations(spark, folder),
+        ["order_id"],
+        TOLERANCE,
+        left_ts="order_ts",
+        right_ts="pay_ts",
+    )
+    return joined.select("order_id", "window_end", "order_ts", "pay_ts", "pay_channel")
+
+
+def reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """``order_id, status, order_ts, pay_ts`` of the earliest payment and confirmation per order."""
+    orders = earliest_per_key(order_payments(spark, folder), "order_id", "order_ts")
+    pays = earliest_per_key(confirmations(spark, folder), "order_id", "pay_ts")
+    return reconcile(orders, pays, "order_id", TOLERANCE)
+
+
+def order_pay_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched payments, unconfirmed orders and orphan confirmations.
+
+    Written as one table with a folder per status (``matched``,
+    ``unmatched_order``, ``unmatched_pay``) under the job's folder; the rows
+    written are returned.
+    """
+    return routed(spark, reconciliation(spark, folder), "order_pay_reconcile", table_path(folder, "order_events"))
+
+
+def reconcile_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciliation outcomes per UTC day (of the order, else of the confirmation) and status."""
+    outcomes = reconciliation(spark, folder)
+    day = utc_date(F.coalesce(F.col("order_ts"), F.col("pay_ts")))
+    return outcomes.groupBy(day.alias("day"), "status").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def order_event_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Order events per hourly tumbling window and verbatim event type."""
+    events = read_table(spark, folder, "order_events", ["event_type", "ts"])
+    return tumbling_count(events, ["event_type"], "1 hour").select("window_end", "event_type", "cnt")

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from eventlens.operators.ranking import top_n
 from eventlens.operators.text import explode_tokens
 from eventlens.operators.windows import tumbling_count
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.sources.workspace import job_dir
+from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_stream, read_sink, run_to_sink
 
 
 def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -27,12 +29,33 @@ def explode_words(spark: SparkSession, folder: str) -> DataFrame:
     return explode_tokens(_lines(spark, folder, "line_id", "value"), "value", keep=["line_id"])
 
 
-def word_counts_per_window(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
-    """Tokens per word and tumbling window of receive time (batch form)."""
-    words = explode_tokens(_lines(spark, folder, "arrived_at", "value"), "value", keep=["arrived_at"])
+def word_counts(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Tokens per word and tumbling window of ``arrived_at``: ``window_start, window_end, word, cnt``.
+
+    Works on batch and streaming lines; a stream needs a watermark on
+    ``arrived_at``, and each window is then emitted once when it closes.
+    """
+    words = explode_tokens(lines.select("arrived_at", "value"), "value", keep=["arrived_at"])
     return tumbling_count(words, ["word"], size, ts="arrived_at").select("window_start", "window_end", "word", "cnt")
 
 
+def word_count_windowed(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
+    """Words per five-second window of receive time, counted on the feed read as a stream.
+
+    Receive times rise with arrival, so the watermark trails the newest time
+    by one millisecond; a far-future flush line closes the last windows of
+    the replay.  The counts land in a checkpointed table, so a stopped run
+    resumes and a rerun over the same input adds nothing.
+    """
+    root = job_dir(spark, "word_count_windowed", table_path(folder, "text_lines"))
+    lines = read_table_stream(spark, folder, "text_lines", ["arrived_at", "value"])
+    flush = flush_stream(spark, f"{root}/flush", lines.schema, (FLUSH_TIME, "flush"))
+    stream = lines.unionByName(flush).withWatermark("arrived_at", "1 millisecond")
+    counts = word_counts(stream, size)
+    run_to_sink(counts, f"{root}/table", f"{root}/checkpoint")
+    return before_flush(read_sink(spark, f"{root}/table", counts.schema), "window_start")
+
+
 def top_words_hourly(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent non-empty words per hour of receive time."""
     words = explode_tokens(_lines(spark, folder, "arrived_at", "value"), "value", keep=["arrived_at"])
