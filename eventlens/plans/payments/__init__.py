@@ -16,12 +16,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventlens.functions.timeexpr import utc_date
+from eventlens.functions.timeexpr import duration_us, interval_text, utc_date
 from eventlens.operators.joins import earliest_per_key, interval_join, reconcile, window_join
 from eventlens.operators.windows import tumbling_count
 from eventlens.sources.sinks import routed
-from eventlens.sources.tables import read_table, table_path
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.sources.workspace import job_dir
+from eventlens.streaming.keyed import Feed, apply_rule
+from eventlens.streaming.rules import ReconcileRule
+from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_sink, replay_to_sink, run_to_sink
 
 #: How far apart an order payment and its confirmation may be.
 TOLERANCE = "5 seconds"
@@ -94,3 +99,79 @@ def order_event_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Order events per hourly tumbling window and verbatim event type."""
     events = read_table(spark, folder, "order_events", ["event_type", "ts"])
     return tumbling_count(events, ["event_type"], "1 hour").select("window_end", "event_type", "cnt")
+
+
+# ---------------------------------------------------------------------------
+# The same joins on the two tables read as streams.
+
+#: How far behind the newest event time a row may arrive and still count.
+STREAM_DISORDER = "10 seconds"
+
+
+def _stream_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Order payments and confirmations as streams: ``order_id, order_ts`` and ``order_id, pay_channel, pay_ts``."""
+    orders = read_table_stream(spark, folder, "order_events", ["order_id", "event_type", "ts"])
+    orders = orders.filter(F.col("event_type") == F.lit("pay")).select("order_id", F.col("ts").alias("order_ts"))
+    pays = read_table_stream(spark, folder, "pay_events", ["order_id", "pay_channel", "ts"])
+    pays = pays.select("order_id", "pay_channel", F.col("ts").alias("pay_ts"))
+    return orders, pays
+
+
+def order_pay_interval_join_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`order_pay_interval_join` with both tables read as streams.
+
+    Spark's stream-stream join keeps each side's rows in state and, with a
+    watermark on both sides and the time range in the join condition, drops
+    a row from state once the other side's watermark is more than five
+    seconds past it.  Each pair is appended once, as soon as both rows are in.
+    """
+    root = job_dir(spark, "order_pay_interval_join_stream", table_path(folder, "order_events"))
+    orders, pays = _stream_sides(spark, folder)
+    disorder = interval_text(STREAM_DISORDER)
+    left = orders.withWatermark("order_ts", disorder)
+    right = pays.withColumnRenamed("order_id", "_pay_order_id").withWatermark("pay_ts", disorder)
+    reach = interval_text(TOLERANCE)
+    cond = (
+        (F.col("order_id") == F.col("_pay_order_id"))
+        & (F.col("pay_ts") >= F.col("order_ts") - F.expr(f"INTERVAL {reach}"))
+        & (F.col("pay_ts") <= F.col("order_ts") + F.expr(f"INTERVAL {reach}"))
+    )
+    pairs = left.join(right, cond, "inner").select("order_id", "order_ts", "pay_channel", "pay_ts")
+    run_to_sink(pairs, f"{root}/table", f"{root}/checkpoint")
+    return read_sink(spark, f"{root}/table", pairs.schema)
+
+
+def order_pay_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`order_pay_reconcile` with both tables read as streams.
+
+    Both sides go through one keyed rule per order (see
+    :class:`eventlens.streaming.rules.ReconcileRule`) in event-time order:
+    the first row of a side is its earliest, a match is written when the
+    second side's earliest row comes within the tolerance, and an unmatched
+    row once the tolerance after it has passed.  Outputs land under
+    ``status=matched``, ``status=unmatched_order`` and
+    ``status=unmatched_pay`` of the job's table.
+    """
+    root = job_dir(spark, "order_pay_reconcile_stream", table_path(folder, "order_events"))
+    orders, pays = _stream_sides(spark, folder)
+    sides = orders.select("order_id", F.lit("order").alias("side"), F.col("order_ts").alias("ts")).unionByName(
+        pays.select("order_id", F.lit("pay").alias("side"), F.col("pay_ts").alias("ts"))
+    )
+    flush = flush_source(spark, f"{root}/flush", sides.schema)
+    stream = sides.unionByName(flush).withWatermark("ts", interval_text(STREAM_DISORDER))
+    output = T.StructType(
+        [
+            T.StructField("status", T.StringType()),
+            T.StructField("order_ts", T.TimestampType()),
+            T.StructField("pay_ts", T.TimestampType()),
+        ]
+    )
+    out = apply_rule(
+        stream,
+        Feed(["order_id"], "ts", ["side"]),
+        lambda: ReconcileRule(duration_us(TOLERANCE)),
+        output,
+        ["order_ts", "pay_ts"],
+    )
+    replay_to_sink(out, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", ("", "flush", FLUSH_TIME), ["status"])
+    return read_sink(spark, f"{root}/table", out.schema)

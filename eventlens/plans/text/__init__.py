@@ -17,7 +17,7 @@ from eventlens.operators.text import explode_tokens
 from eventlens.operators.windows import tumbling_count
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.sources.workspace import job_dir
-from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_stream, read_sink, run_to_sink
+from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_source, read_sink, replay_to_sink
 
 
 def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -43,16 +43,16 @@ def word_count_windowed(spark: SparkSession, folder: str, size: str = "5 seconds
     """Words per five-second window of receive time, counted on the feed read as a stream.
 
     Receive times rise with arrival, so the watermark trails the newest time
-    by one millisecond; a far-future flush line closes the last windows of
-    the replay.  The counts land in a checkpointed table, so a stopped run
+    by one millisecond; a far-future flush line, added after the real lines,
+    closes the last windows of the replay.  The counts land in a checkpointed table, so a stopped run
     resumes and a rerun over the same input adds nothing.
     """
     root = job_dir(spark, "word_count_windowed", table_path(folder, "text_lines"))
     lines = read_table_stream(spark, folder, "text_lines", ["arrived_at", "value"])
-    flush = flush_stream(spark, f"{root}/flush", lines.schema, (FLUSH_TIME, "flush"))
+    flush = flush_source(spark, f"{root}/flush", lines.schema)
     stream = lines.unionByName(flush).withWatermark("arrived_at", "1 millisecond")
     counts = word_counts(stream, size)
-    run_to_sink(counts, f"{root}/table", f"{root}/checkpoint")
+    replay_to_sink(counts, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", (FLUSH_TIME, "flush"))
     return before_flush(read_sink(spark, f"{root}/table", counts.schema), "window_start")
 
 

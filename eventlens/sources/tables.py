@@ -105,11 +105,17 @@ def read_table_stream(
 
     A table is a directory of Parquet files or one Parquet file.  A file
     stream watches a directory, so a single-file table is read by watching
-    its folder with a filter on its file name.
+    its folder with a filter on its file name.  ``max_files_per_trigger``
+    (or the session setting ``spark.eventlens.maxFilesPerTrigger``) caps the
+    files per micro-batch, which bounds the size of each batch when a
+    backlog is replayed.
     """
     import os
 
     path = table_path(folder, name)
+    if max_files_per_trigger is None:
+        configured = spark.conf.get("spark.eventlens.maxFilesPerTrigger", None)
+        max_files_per_trigger = int(configured) if configured else None
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

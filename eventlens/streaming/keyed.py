@@ -1,0 +1,150 @@
+"""Per-key rules over a stream, in event-time order despite arrival disorder.
+
+A pattern such as "a failure, then another within five seconds, and no
+success before the deadline" reads each key's rows in event-time order and
+keeps a little state between them.  On a stream rows arrive out of order, so
+:func:`apply_rule` keeps each key's rows in Spark's keyed state
+(``applyInPandasWithState``) until the watermark has passed them: a row at
+or behind the watermark can no longer be preceded by a row still to come
+(Spark drops later rows behind the watermark), so the buffered rows up to
+the watermark are final and are handed to the rule sorted by time and the
+tie-break columns.
+
+A rule may set one deadline at a time.  A deadline ``d`` fires after every
+row with time up to and including ``d``: before the first row later than
+``d``, or once the watermark reaches ``d``.  The key's event-time timeout is
+set to its next buffered row or deadline, so a key with no new rows still
+fires when the watermark moves on.
+
+State per key is the rows not yet passed by the watermark plus the rule's
+own small state; it is dropped when both are empty.  Work is spread by key
+across tasks; a key's rows are handled by one task per micro-batch, which
+holds only that key's rows of the batch.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class Rule:
+    """A per-key state machine fed rows in event-time order.
+
+    Rows are tuples ``(ts_us, *fields)``; ``state`` is a JSON-able dict the
+    rule changes in place.  Outputs are tuples of the output columns after
+    the key columns, with times as epoch microseconds.
+    """
+
+    def initial(self) -> dict:
+        return {}
+
+    def on_row(self, state: dict, row: tuple) -> list[tuple]:
+        raise NotImplementedError
+
+    def deadline(self, state: dict) -> int | None:
+        """The pending deadline in epoch microseconds, if any."""
+        return None
+
+    def on_deadline(self, state: dict) -> list[tuple]:
+        """Fire the pending deadline; must clear or move it."""
+        return []
+
+    def idle(self, state: dict) -> bool:
+        """Whether the state equals the initial one, so the key can be forgotten."""
+        return state == self.initial()
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Columns of the rows a rule reads: key, time, then other fields."""
+
+    key: Sequence[str]
+    ts: str
+    fields: Sequence[str]
+
+
+def _run_rule(rule: Rule, rows: list[list], state: dict, watermark_us: int) -> tuple[list[tuple], list[list]]:
+    """Feed the rows at or behind ``watermark_us`` to ``rule``; return outputs and the rest."""
+    rows.sort(key=lambda r: tuple((v is None, v) for v in r))
+    out: list[tuple] = []
+    rest = []
+    for row in rows:
+        if row[0] > watermark_us:
+            rest.append(row)
+            continue
+        while (d := rule.deadline(state)) is not None and d < row[0]:
+            out.extend(rule.on_deadline(state))
+        out.extend(rule.on_row(state, tuple(row)))
+    while (d := rule.deadline(state)) is not None and d <= watermark_us:
+        out.extend(rule.on_deadline(state))
+    return out, rest
+
+
+def apply_rule(
+    stream: DataFrame,
+    feed: Feed,
+    rule_factory: Callable[[], Rule],
+    output: T.StructType,
+    time_outputs: Sequence[str],
+) -> DataFrame:
+    """Run ``rule_factory()`` per key over ``stream`` in event-time order.
+
+    ``stream`` needs a watermark on ``feed.ts``.  ``output`` lists the
+    rule's output columns after the key columns; those named in
+    ``time_outputs`` come from the rule as epoch microseconds and are
+    returned as timestamps.  Output is append-only: a row is emitted once,
+    when the watermark makes it final.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    key_fields = [stream.schema[k] for k in feed.key]
+    raw_fields = [
+        T.StructField(f.name, T.LongType()) if f.name in time_outputs else f for f in output.fields
+    ]
+    raw_schema = T.StructType([*key_fields, *raw_fields])
+    state_schema = T.StructType([T.StructField("rows", T.StringType()), T.StructField("rule", T.StringType())])
+    names = [f.name for f in raw_schema.fields]
+
+    def handle(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rule = rule_factory()
+        if state.exists:
+            saved_rows, saved_rule = state.get
+            rows, st = json.loads(saved_rows), json.loads(saved_rule)
+        else:
+            rows, st = [], rule.initial()
+        for pdf in batches:
+            columns = [pdf["_ts_us"].astype("int64").tolist()]
+            for f in feed.fields:
+                columns.append([None if pd.isna(v) else v for v in pdf[f].tolist()])
+            rows.extend([list(r) for r in zip(*columns)])
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        out, rest = _run_rule(rule, rows, st, watermark_us)
+        if not rest and rule.idle(st):
+            if state.exists:
+                state.remove()
+        else:
+            state.update((json.dumps(rest), json.dumps(st)))
+            pending = [r[0] for r in rest]
+            if (d := rule.deadline(st)) is not None:
+                pending.append(d)
+            if pending:
+                state.setTimeoutTimestamp(max(min(pending) // 1000, state.getCurrentWatermarkMs() + 1))
+        if out:
+            yield pd.DataFrame([(*key, *o) for o in out], columns=names)
+
+    # The event-time column stays in the plan so that Spark drops rows behind
+    # the watermark before they reach the state.
+    prepared = stream.select(*feed.key, feed.ts, F.unix_micros(feed.ts).alias("_ts_us"), *feed.fields)
+    applied = prepared.groupBy(*feed.key).applyInPandasWithState(
+        handle, raw_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return applied.select(
+        *[F.timestamp_micros(c).alias(c) if c in time_outputs else F.col(c) for c in names]
+    )

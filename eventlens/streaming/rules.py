@@ -1,0 +1,206 @@
+"""Per-key rules of the alert and reconciliation streams.
+
+Each rule reads one key's rows in event-time order (see
+:mod:`eventlens.streaming.keyed`) and keeps only what the next decision
+needs: a count and a deadline, the previous row, the creates still waiting
+for their next row, or the earliest row of each side.  Times are epoch
+microseconds.  The batch forms of the same rules are in
+:mod:`eventlens.operators.patterns` and :mod:`eventlens.operators.joins`;
+over a whole stream both give the same rows.
+"""
+
+from __future__ import annotations
+
+from eventlens.streaming.keyed import Rule
+
+
+class LoginFailureRule(Rule):
+    """Deadline rule of login failures; rows are ``(ts, event_type)``.
+
+    A failure joins the list and, with no marker set, sets the marker and a
+    deadline ``within_us`` later.  A success empties the list and clears the
+    marker and deadline.  The deadline alerts ``(first_fail_ts, alert_ts,
+    failures)`` when the list holds at least ``min_failures``, then empties
+    the list and keeps the marker.
+    """
+
+    def __init__(self, within_us: int, min_failures: int, fail: str = "fail", success: str = "success"):
+        self.within_us, self.min_failures, self.fail, self.success = within_us, min_failures, fail, success
+
+    def initial(self) -> dict:
+        return {"n": 0, "first": None, "marker": False, "due": None}
+
+    def on_row(self, state: dict, row: tuple) -> list[tuple]:
+        ts, kind = row[0], row[1]
+        if kind == self.fail:
+            if state["n"] == 0:
+                state["first"] = ts
+            state["n"] += 1
+            if not state["marker"]:
+                state["marker"], state["due"] = True, ts + self.within_us
+        elif kind == self.success:
+            state.update(self.initial())
+        return []
+
+    def deadline(self, state: dict) -> int | None:
+        return state["due"]
+
+    def on_deadline(self, state: dict) -> list[tuple]:
+        out = [(state["first"], state["due"], state["n"])] if state["n"] >= self.min_failures else []
+        state.update(n=0, first=None, due=None)
+        return out
+
+
+class ConsecutiveFailureRule(Rule):
+    """Adjacent failures at most ``within_us`` apart; rows are ``(ts, event_type)``.
+
+    Emits ``(first_ts, second_ts)``.  Only the previous row is kept.
+    """
+
+    def __init__(self, within_us: int, fail: str = "fail"):
+        self.within_us, self.fail = within_us, fail
+
+    def initial(self) -> dict:
+        return {"prev": None}
+
+    def on_row(self, state: dict, row: tuple) -> list[tuple]:
+        ts, kind = row[0], row[1]
+        prev = state["prev"]
+        out = []
+        if kind == self.fail and prev is not None and prev[1] == self.fail and ts - prev[0] <= self.within_us:
+            out.append((prev[0], ts))
+        state["prev"] = [ts, kind]
+        return out
+
+    def idle(self, state: dict) -> bool:
+        # The previous row is needed by the next one whatever its age, so the
+        # key is kept; it holds a single row.
+        return False
+
+
+class NextEventRule(Rule):
+    """Judge each ``first`` row by the next row of its key; rows are ``(ts, event_type)``.
+
+    The next row being ``then`` less than ``within_us`` later gives
+    ``("matched", start_ts, end_ts)``; no next row before the limit gives
+    ``("timeout", start_ts, None)`` once the limit passes; another row
+    sooner gives nothing.
+    """
+
+    def __init__(self, within_us: int, first: str = "create", then: str = "pay"):
+        self.within_us, self.first, self.then = within_us, first, then
+
+    def initial(self) -> dict:
+        return {"open": None}
+
+    def on_row(self, state: dict, row: tuple) -> list[tuple]:
+        ts, kind = row[0], row[1]
+        out = []
+        start = state["open"]
+        if start is not None:
+            if ts - start >= self.within_us:
+                out.append(("timeout", start, None))
+            elif kind == self.then:
+                out.append(("matched", start, ts))
+        state["open"] = ts if kind == self.first else None
+        return out
+
+    def deadline(self, state: dict) -> int | None:
+        # The limit is reached at start + within; a row at exactly that time
+        # is handled first and also times the create out.
+        return None if state["open"] is None else state["open"] + self.within_us
+
+    def on_deadline(self, state: dict) -> list[tuple]:
+        start, state["open"] = state["open"], None
+        return [("timeout", start, None)]
+
+
+class UnansweredRule(Rule):
+    """``first`` rows with no row of another kind within ``within_us`` either side.
+
+    Rows are ``(ts, event_type)``.  Emits ``(create_ts, deadline)`` once the
+    deadline passes.  Kept: the latest other row and the open creates.
+    """
+
+    def __init__(self, within_us: int, first: str = "create"):
+        self.within_us, self.first = within_us, first
+
+    def initial(self) -> dict:
+        return {"other": None, "open": []}
+
+    def on_row(self, state: dict, row: tuple) -> list[tuple]:
+        ts, kind = row[0], row[1]
+        if kind == self.first:
+            answered = state["other"] is not None and state["other"] >= ts - self.within_us
+            state["open"].append([ts, answered])
+        else:
+            state["other"] = ts
+            for item in state["open"]:
+                if item[0] >= ts - self.within_us:
+                    item[1] = True
+        return []
+
+    def deadline(self, state: dict) -> int | None:
+        return min(t for t, _ in state["open"]) + self.within_us if state["open"] else None
+
+    def on_deadline(self, state: dict) -> list[tuple]:
+        due = self.deadline(state)
+        out = [(t, t + self.within_us) for t, answered in state["open"] if t + self.within_us == due and not answered]
+        state["open"] = [item for item in state["open"] if item[0] + self.within_us != due]
+        return out
+
+    def idle(self, state: dict) -> bool:
+        # An old other row can no longer answer a create once the watermark
+        # is past it by the limit, but it costs one value; forget the key
+        # only when nothing is open and no other row was seen.
+        return not state["open"] and state["other"] is None
+
+
+class ReconcileRule(Rule):
+    """Earliest order payment against earliest confirmation of one order.
+
+    Rows are ``(ts, side, pay_channel)`` with side ``order`` or ``pay``.
+    Rows come in time order, so the first row of a side is its earliest.
+    Emits ``(status, order_ts, pay_ts)``: ``matched`` when the two earliest
+    rows are at most ``tolerance_us`` apart, else one ``unmatched_order`` and
+    one ``unmatched_pay`` row, each as soon as it is certain -- a side's
+    earliest row is unmatched once the tolerance after it has passed with no
+    row of the other side.  The key is remembered after both sides are
+    settled, so that later rows of the order are not taken as earliest.
+    """
+
+    def __init__(self, tolerance_us: int):
+        self.tolerance_us = tolerance_us
+
+    def initial(self) -> dict:
+        return {"order": None, "pay": None, "waiting": None}
+
+    def on_row(self, state: dict, row: tuple) -> list[tuple]:
+        ts, side = row[0], row[1]
+        if side not in ("order", "pay") or state[side] is not None:
+            return []
+        state[side] = ts
+        other = "pay" if side == "order" else "order"
+        if state[other] is None:
+            state["waiting"] = side
+            return []
+        if state["waiting"] == other:
+            # The other side is still open, so it is within the tolerance.
+            state["waiting"] = None
+            return [("matched", state["order"], state["pay"])]
+        return [self._unmatched(side, ts)]
+
+    def deadline(self, state: dict) -> int | None:
+        side = state["waiting"]
+        return None if side is None else state[side] + self.tolerance_us
+
+    def on_deadline(self, state: dict) -> list[tuple]:
+        side, state["waiting"] = state["waiting"], None
+        return [self._unmatched(side, state[side])]
+
+    @staticmethod
+    def _unmatched(side: str, ts: int) -> tuple:
+        return ("unmatched_order", ts, None) if side == "order" else ("unmatched_pay", None, ts)
+
+    def idle(self, state: dict) -> bool:
+        return False

@@ -7,12 +7,15 @@ resumes from its last committed micro-batch, and a rerun with no new input
 writes nothing.  Readers of a sink folder see only committed files.
 
 A finite replay never closes its last event-time windows, because no later
-event moves the watermark past them.  :func:`flush_stream` supplies one
-far-future row to union with the input; the watermark then jumps past every
-real window, and the trigger's closing no-data micro-batch emits them.  The
-row must pass every filter of the job so that it reaches the watermark, and
+event moves the watermark past them.  :func:`flush_source` is a second input,
+empty while the real input is replayed; :func:`replay_to_sink` then appends
+one far-future row to it and runs the query once more, so the watermark jumps
+past every real window and deadline and their results are emitted.  The row
+goes in only after the real input is done, so it never makes real rows late.
+It must pass every filter of the job so that it reaches the watermark, and
 outputs derived from it lie at or after :data:`FLUSH_TIME` and are removed
-when the sink is read.
+when the sink is read.  Once flushed, a job's watermark stays in the far
+future; a continuous deployment runs :func:`run_to_sink` without the flush.
 """
 
 from __future__ import annotations
@@ -24,17 +27,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Event time of the flush row: later than any real event.
-FLUSH_TIME = dt.datetime(3000, 1, 1, tzinfo=dt.timezone.utc)
+#: Event time of the flush row: later than any real event, and within the
+#: range of nanosecond timestamps that pandas-based operators convert to.
+FLUSH_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def flush_stream(spark: SparkSession, folder: str, schema: T.StructType, row: tuple) -> DataFrame:
-    """A stream holding the single row ``row`` of ``schema``, kept in ``folder``.
+def flush_source(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """A stream over ``folder``, which holds no rows until :func:`replay_to_sink` flushes it."""
+    spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(folder)
+    return spark.readStream.schema(schema).parquet(folder)
+
+
+def _flush(spark: SparkSession, folder: str, schema: T.StructType, row: tuple) -> None:
+    """Append the flush row to ``folder`` unless an earlier run already did."""
+    if spark.read.schema(schema).parquet(folder).limit(1).count() == 0:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
 
-    The row is written once; later calls find it and write nothing.
+
+def replay_to_sink(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    flush_folder: str,
+    flush_row: tuple,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Run ``df`` over all input available now, then flush its watermark and run again.
+
+    ``df`` reads the :func:`flush_source` at ``flush_folder`` besides its
+    real input; ``flush_row`` follows that source's schema.
     """
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("ignore").parquet(folder)
-    return spark.readStream.schema(schema).parquet(folder)
+    spark = df.sparkSession
+    run_to_sink(df, path, checkpoint, partition_by)
+    schema = spark.read.parquet(flush_folder).schema
+    _flush(spark, flush_folder, schema, flush_row)
+    run_to_sink(df, path, checkpoint, partition_by)
 
 
 def run_to_sink(
