@@ -7,9 +7,11 @@ Batch counts over sliding windows use panes: rows are first counted per
 slide-long pane (a partial aggregate that shrinks the data before any
 fan-out), then each pane count is added to the ``size / slide`` windows that
 cover it.  Spark's own ``window()`` instead copies every raw row into every
-window, which is slow when a row falls in hundreds of windows.  Streams use
-``window()``, because the watermark must follow the window column through
-the stateful aggregate.
+window, which is slow when a row falls in hundreds of windows.  Streams do
+the same in two chained stateful aggregates: a tumbling count per pane, then
+a sliding ``window()`` sum over each closed pane's time (``window_time``),
+so only pane counts, not raw rows, are copied into the covering windows and
+the watermark follows both steps.
 """
 
 from __future__ import annotations
@@ -91,8 +93,17 @@ def sliding_count(
     number of slides and falls back to ``window()`` otherwise.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
-    if df.isStreaming or size_us % slide_us != 0:
+    if size_us % slide_us != 0:
         return window_aggregate(df, keys, [F.count(F.lit(1)).alias(count_col)], size, slide, ts)
+    if df.isStreaming:
+        panes = df.groupBy(F.window(ts, interval_text(slide)).alias("_pane"), *_keys(keys)).agg(
+            F.count(F.lit(1)).alias(count_col)
+        )
+        rest = [c for c in panes.columns if c not in ("_pane", count_col)]
+        panes = panes.select(F.window_time("_pane").alias("_pane_time"), *rest, count_col)
+        return window_aggregate(
+            panes, rest, [F.sum(count_col).alias(count_col)], size, slide, ts="_pane_time"
+        )
     return pane_sum(
         df.groupBy(floor_to(epoch_us(ts), slide_us).alias("_pane"), *_keys(keys)).agg(
             F.count(F.lit(1)).alias(count_col)

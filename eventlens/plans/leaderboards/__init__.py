@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.timeexpr import utc_date
 from eventlens.operators.behavior import page_views, purchases
 from eventlens.operators.heavy_hitters import frequent_items
 from eventlens.operators.ranking import leaders, top_n
 from eventlens.operators.reports import leaderboard_report
 from eventlens.operators.windows import sliding_count, tumbling_count
-from eventlens.sources.tables import read_table
+from eventlens.functions.timeexpr import interval_text, utc_date
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.sources.workspace import job_dir
+from eventlens.streaming.runner import FLUSH_TIME, flush_source
+from eventlens.streaming.windowed import rank_closed_windows
 
 
 def _behavior(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -100,6 +103,40 @@ def approx_hot_items_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# Leaderboards on the behaviour table read as a stream.
+
+#: How far behind the newest event time a view may arrive and still count.
+STREAM_DISORDER = "1 minute"
+
+
+def hot_items_stream_of(
+    views: DataFrame, root: str, disorder: str = STREAM_DISORDER, n: int = 3
+) -> DataFrame:
+    """Rank the ``n`` most viewed items of every sliding hour of a stream of views.
+
+    ``views`` is a stream of ``item_id, ts`` page views.  Each window is
+    ranked once, when the watermark (newest time less ``disorder``) closes
+    it, and kept in a checkpointed table under ``root``; a stopped run
+    resumes there with no window lost or repeated.  Returns the table:
+    ``window_end, item_id, cnt, rnk``.
+    """
+    spark = views.sparkSession
+    flush = flush_source(spark, f"{root}/flush", views.schema)
+    stream = views.unionByName(flush).withWatermark("ts", interval_text(disorder))
+    counts = sliding_count(stream, ["item_id"], "1 hour", "5 minutes")
+    flush_row = tuple(-1 if f.name == "item_id" else FLUSH_TIME for f in views.schema.fields)
+    return rank_closed_windows(counts, "window_end", "item_id", n, root, flush_row)
+
+
+def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`hot_items_sliding` on ``user_behavior`` read as a stream, each window ranked once it closes."""
+    root = job_dir(spark, "hot_items_stream", table_path(folder, "user_behavior"))
+    events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"])
+    views = page_views(events).select("item_id", "ts")
+    return hot_items_stream_of(views, root)
+
+
 # ---------------------------------------------------------------------------
 # Leaderboards written as SQL over a registered view of page views.
 

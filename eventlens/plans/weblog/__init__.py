@@ -9,12 +9,17 @@ query strings matter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators.ingest import decode_access_lines, valid_rows
 from eventlens.operators.ranking import leaders
 from eventlens.operators.reports import leaderboard_report
 from eventlens.operators.windows import sliding_count, tumbling_count
-from eventlens.sources.tables import read_table
+from eventlens.functions.timeexpr import interval_text
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.sources.workspace import job_dir
+from eventlens.streaming.runner import FLUSH_TIME, flush_source
+from eventlens.streaming.windowed import rank_closed_windows, read_progress
 
 #: Sliding window of the URL leaderboard: ten minutes, a new window every five seconds.
 URL_WINDOW = "10 minutes"
@@ -49,3 +54,44 @@ def hot_ips_per_minute(spark: SparkSession, folder: str, n: int = 5) -> DataFram
     counts = tumbling_count(events, ["ip"], "1 minute")
     return leaders(counts, "window_end", "ip", n)
 
+
+
+#: Event-time disorder the URL stream tolerates; rows further behind are dropped.
+URL_STREAM_DISORDER = "1 second"
+
+
+def _hot_urls_stream_root(spark: SparkSession, folder: str) -> str:
+    return job_dir(spark, "hot_urls_stream", table_path(folder, "access_lines"))
+
+
+def hot_urls_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`hot_urls` on ``access_lines`` read as a stream, tolerating one second of disorder.
+
+    Each ten-minute window is ranked once, when the watermark (newest time
+    less one second) closes it, and kept in a checkpointed table; a stopped
+    run resumes with no window lost or repeated.  Lines that arrive behind
+    the watermark are left out of their closed windows and counted per
+    micro-batch (see :func:`hot_urls_stream_dropped`).
+    """
+    root = _hot_urls_stream_root(spark, folder)
+    lines = read_table_stream(spark, folder, "access_lines", ["value"])
+    events = valid_rows(decode_access_lines(lines)).select("url", "ts")
+    flush = flush_source(spark, f"{root}/flush", events.schema)
+    stream = events.unionByName(flush).withWatermark("ts", interval_text(URL_STREAM_DISORDER))
+    counts = sliding_count(stream, ["url"], URL_WINDOW, URL_SLIDE)
+    return rank_closed_windows(counts, "window_end", "url", 5, root, ("", FLUSH_TIME))
+
+
+def hot_urls_stream_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows :func:`hot_urls_stream` dropped as too late, per micro-batch and in total.
+
+    Returns ``batch_id, input_rows, dropped_rows`` with a last row of
+    ``batch_id`` null holding the totals.
+    """
+    per_batch = read_progress(spark, f"{_hot_urls_stream_root(spark, folder)}/progress")
+    total = per_batch.agg(
+        F.lit(None).cast("bigint").alias("batch_id"),
+        F.sum("input_rows").alias("input_rows"),
+        F.sum("dropped_rows").alias("dropped_rows"),
+    )
+    return per_batch.unionByName(total)

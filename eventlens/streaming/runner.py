@@ -21,6 +21,7 @@ future; a continuous deployment runs :func:`run_to_sink` without the flush.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,11 +88,35 @@ def run_to_sink(
     query.awaitTermination()
 
 
-def run_batches(df: DataFrame, handler, checkpoint: str, output_mode: str = "update", name: str | None = None) -> None:
+def replay_batches(
+    df: DataFrame,
+    handler,
+    checkpoint: str,
+    flush_folder: str,
+    flush_row: tuple,
+    output_mode: str = "append",
+) -> list[dict]:
+    """:func:`replay_to_sink` for a job that writes each micro-batch itself.
+
+    Returns the progress reports of both runs (see :func:`run_batches`).
+    """
+    spark = df.sparkSession
+    reports = run_batches(df, handler, checkpoint, output_mode)
+    schema = spark.read.parquet(flush_folder).schema
+    _flush(spark, flush_folder, schema, flush_row)
+    return reports + run_batches(df, handler, checkpoint, output_mode)
+
+
+def run_batches(
+    df: DataFrame, handler, checkpoint: str, output_mode: str = "update", name: str | None = None
+) -> list[dict]:
     """Run streaming ``df`` over all input available now, calling ``handler(batch, batch_id)``.
 
     ``handler`` must be idempotent per ``batch_id``: a micro-batch replayed
-    after a failure is handed over again with the same id.
+    after a failure is handed over again with the same id.  Returns the
+    progress report of each micro-batch of this run as
+    ``{"batch_id", "input_rows", "dropped_rows"}``, where ``dropped_rows``
+    counts the rows the stateful operators dropped as behind the watermark.
     """
     writer = (
         df.writeStream.foreachBatch(handler)
@@ -101,8 +126,80 @@ def run_batches(df: DataFrame, handler, checkpoint: str, output_mode: str = "upd
     )
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
+    with _ProgressLog(df.sparkSession) as log:
+        query = writer.start()
+        query.awaitTermination()
+        return log.reports(query.id)
+
+
+class _ProgressLog:
+    """Collects the progress reports of the streams started while it is open.
+
+    Reports reach listeners asynchronously; :meth:`reports` waits for the
+    query's termination event, which Spark posts after its last progress
+    report, so every report of the query has arrived when it returns.
+    """
+
+    def __init__(self, spark: SparkSession):
+        from pyspark.sql.streaming import StreamingQueryListener
+
+        log = self
+        self.spark = spark
+        self.progress: dict[str, dict[int, dict]] = {}
+        self.finished: set[str] = set()
+        self.changed = threading.Condition()
+
+        class Listener(StreamingQueryListener):
+            def onQueryStarted(self, event):
+                pass
+
+            def onQueryProgress(self, event):
+                p = event.progress
+                dropped = sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators)
+                with log.changed:
+                    log.progress.setdefault(str(p.id), {})[int(p.batchId)] = {
+                        "batch_id": int(p.batchId),
+                        "input_rows": int(p.numInputRows),
+                        "dropped_rows": dropped,
+                    }
+
+            def onQueryIdle(self, event):
+                pass
+
+            def onQueryTerminated(self, event):
+                with log.changed:
+                    log.finished.add(str(event.id))
+                    log.changed.notify_all()
+
+        self.listener = Listener()
+
+    def __enter__(self) -> "_ProgressLog":
+        self.spark.streams.addListener(self.listener)
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.spark.streams.removeListener(self.listener)
+
+    def reports(self, query_id, timeout: float = 60.0) -> list[dict]:
+        key = str(query_id)
+        with self.changed:
+            self.changed.wait_for(lambda: key in self.finished, timeout)
+            return [self.progress.get(key, {})[b] for b in sorted(self.progress.get(key, {}))]
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``table`` under ``batch_id=<id>``, replacing an earlier attempt.
+
+    A micro-batch replayed after a failure overwrites only its own folder,
+    so the table holds each batch's rows exactly once.
+    """
+    df.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows :func:`write_batch` wrote to ``table``, with their ``batch_id``."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(full).parquet(table)
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,0 +1,89 @@
+"""Windowed stream jobs whose results are kept as tables.
+
+Two shapes recur:
+
+* :func:`rank_closed_windows` ranks the counts of each window once the
+  window has closed.  The windowed count runs in append mode, so a
+  micro-batch hands over only windows the watermark has closed, each with
+  all of its keys; ranking inside the batch is then exact.  Each batch's
+  rankings go to their own ``batch_id=<id>`` folder of the job's table, so a
+  batch replayed after a failure replaces its own rows and the table holds
+  every window once.
+* :func:`record_progress` keeps each micro-batch's input and dropped row
+  counts (rows that arrived behind the watermark and were left out of
+  closed windows), so a job can report how much late data it lost.
+
+Both work with the replay of finite input described in
+:mod:`eventlens.streaming.runner`: the job's input is unioned with a flush
+source, and windows at or after :data:`~eventlens.streaming.runner.FLUSH_TIME`
+are never written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from eventlens.operators.ranking import leaders
+from eventlens.streaming.runner import before_flush, read_batches, replay_batches, write_batch
+
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("input_rows", T.LongType()),
+        T.StructField("dropped_rows", T.LongType()),
+    ]
+)
+
+
+def rank_closed_windows(
+    counts: DataFrame,
+    window_col: str,
+    key: str,
+    n: int,
+    root: str,
+    flush_row: tuple,
+    count_col: str = "cnt",
+    rank_col: str = "rnk",
+) -> DataFrame:
+    """Run the streaming windowed ``counts`` and keep the top ``n`` keys of every closed window.
+
+    ``counts`` has ``window_col``, ``key`` and ``count_col`` and reads the
+    flush source at ``{root}/flush`` (``flush_row`` follows its schema).
+    Ties go to the smaller key.  Returns the job's table:
+    ``window_col, key, count_col, rank_col``.
+    """
+    spark = counts.sparkSession
+    table = f"{root}/table"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        closed = before_flush(batch.select(window_col, key, count_col), window_col)
+        write_batch(leaders(closed, window_col, key, n, count_col, rank_col), table, batch_id)
+
+    reports = replay_batches(counts, handle, f"{root}/checkpoint", f"{root}/flush", flush_row)
+    record_progress(spark, f"{root}/progress", reports)
+    fields = {f.name: f for f in counts.schema.fields}
+    schema = T.StructType(
+        [fields[window_col], fields[key], fields[count_col], T.StructField(rank_col, T.IntegerType())]
+    )
+    return read_batches(spark, table, schema).select(window_col, key, count_col, rank_col)
+
+
+def record_progress(spark: SparkSession, folder: str, reports: list[dict]) -> None:
+    """Keep the per-batch reports of one run under ``folder`` (one sub-folder per run)."""
+    if not reports:
+        return
+    rows = [(r["batch_id"], r["input_rows"], r["dropped_rows"]) for r in reports]
+    first = min(r[0] for r in rows)
+    spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/first_batch={first}"
+    )
+
+
+def read_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """One report per micro-batch; a batch run twice (after a failure) is counted once."""
+    reports = spark.read.schema(PROGRESS_SCHEMA).parquet(folder)
+    return reports.groupBy("batch_id").agg(
+        F.max("input_rows").alias("input_rows"), F.max("dropped_rows").alias("dropped_rows")
+    )
