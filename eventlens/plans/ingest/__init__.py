@@ -39,11 +39,17 @@ BEHAVIOR_TOPIC = "hotitems"
 BEHAVIOR_COLUMNS = ["partition", "offset", "user_id", "item_id", "category_id", "behavior", "ts"]
 
 
-def _ingest(spark: SparkSession, folder: str, job: str, table: str, decode) -> DataFrame:
-    """Run the ingestion stream of ``table`` to its sink and return the sink's rows."""
+def _ingest(spark: SparkSession, folder: str, job: str, table: str, decode, stream: bool = False) -> DataFrame:
+    """Run the ingestion stream of ``table`` to its sink and return the sink's rows.
+
+    With ``stream`` the sink is returned as a stream of its committed files,
+    for jobs that continue from the ingested table.
+    """
     root = job_dir(spark, job, table_path(folder, table))
     decoded = decode(read_table_stream(spark, folder, table))
     run_to_sink(decoded, f"{root}/table", f"{root}/checkpoint", partition_by=["status"])
+    if stream:
+        return spark.readStream.schema(decoded.schema).parquet(f"{root}/table")
     return read_sink(spark, f"{root}/table", decoded.schema)
 
 
@@ -52,6 +58,11 @@ def ingested_behavior(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "behavior_ingest", "behavior_records", decode_behavior_records)
 
 
+def ingested_behavior_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`ingested_behavior` as a stream of the ingested table's committed files."""
+    return _ingest(spark, folder, "behavior_ingest", "behavior_records", decode_behavior_records, stream=True)
+
+
 def ingested_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """All decoded access lines of ``folder`` (valid and invalid), ingesting new ones first."""
     return _ingest(spark, folder, "access_log_ingest", "access_lines", decode_access_lines)

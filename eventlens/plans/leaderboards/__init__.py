@@ -137,6 +137,25 @@ def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
     return hot_items_stream_of(views, root)
 
 
+def hot_items_from_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most viewed items per sliding hour, from the raw topic records.
+
+    Two chained streams: ingestion decodes the ``behavior_records`` stream
+    into its table of typed rows and quarantine (see
+    :func:`eventlens.plans.ingest.ingested_behavior`), and the leaderboard
+    reads the typed rows of that table as a stream and ranks each window once
+    it closes.  Both are checkpointed, so a stopped run resumes with no
+    record or window lost or repeated.
+    """
+    from eventlens.plans.ingest import ingested_behavior_stream
+
+    root = job_dir(spark, "hot_items_from_topic", table_path(folder, "behavior_records"))
+    decoded = ingested_behavior_stream(spark, folder)
+    views = decoded.filter(F.col("status") == F.lit("valid"))
+    views = page_views(views.select("item_id", "behavior", "ts")).select("item_id", "ts")
+    return hot_items_stream_of(views, root)
+
+
 # ---------------------------------------------------------------------------
 # Leaderboards written as SQL over a registered view of page views.
 

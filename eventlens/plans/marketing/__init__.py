@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.behavior import drop_behavior
 from eventlens.operators.windows import sliding_count
-from eventlens.sources.tables import read_table
+from eventlens.functions.timeexpr import interval_text
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.sources.workspace import job_dir
+from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_source, read_sink, replay_to_sink
 
 WINDOW = "5 seconds"
 SLIDE = "1 second"
+#: How far behind the newest event time a streamed event may arrive and still count.
+STREAM_DISORDER = "10 seconds"
 
 
 def promotion_events(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -36,3 +41,22 @@ def marketing_total(spark: SparkSession, folder: str) -> DataFrame:
     """All events but uninstalls per sliding five seconds."""
     events = promotion_events(spark, folder)
     return sliding_count(events, [], WINDOW, SLIDE).select("window_start", "window_end", "cnt")
+
+
+def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`marketing_by_channel` on ``marketing_events`` read as a stream.
+
+    Each window's counts are appended once, when the watermark closes the
+    window, to a checkpointed table; a stopped run resumes with no row lost
+    or repeated.
+    """
+    root = job_dir(spark, "marketing_by_channel_stream", table_path(folder, "marketing_events"))
+    events = read_table_stream(spark, folder, "marketing_events", ["channel", "behavior", "ts"])
+    events = drop_behavior(events, "UNINSTALL")
+    flush = flush_source(spark, f"{root}/flush", events.schema)
+    stream = events.unionByName(flush).withWatermark("ts", interval_text(STREAM_DISORDER))
+    counts = sliding_count(stream, ["channel", "behavior"], WINDOW, SLIDE).select(
+        "window_start", "window_end", "channel", "behavior", "cnt"
+    )
+    replay_to_sink(counts, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", ("flush", "flush", FLUSH_TIME))
+    return before_flush(read_sink(spark, f"{root}/table", counts.schema), "window_start")

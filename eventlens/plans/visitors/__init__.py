@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.hashing import bitmap_offset
-from eventlens.functions.timeexpr import utc_date
 from eventlens.operators.behavior import page_views
 from eventlens.operators.visitors import (
     approx_distinct_per_window,
@@ -19,7 +19,21 @@ from eventlens.operators.visitors import (
     distinct_per_window,
     sliding_distinct_count,
 )
-from eventlens.sources.tables import read_table
+from eventlens.functions.timeexpr import interval_text, utc_date
+from eventlens.operators.windows import window_aggregate
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.sources.workspace import job_dir
+from eventlens.streaming.runner import (
+    FLUSH_TIME,
+    before_flush,
+    flush_source,
+    read_batches,
+    read_sink,
+    replay_to_sink,
+    run_batches,
+    write_batch,
+)
+from eventlens.streaming.windowed import latest_versions
 
 
 def _views(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -58,3 +72,77 @@ def item_unique_visitors_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct viewers of each item per UTC calendar day."""
     views = _views(spark, folder, "user_id", "item_id", "ts")
     return views.groupBy(utc_date("ts").alias("day"), "item_id").agg(F.count_distinct("user_id").alias("uv"))
+
+
+#: How far behind the newest event time a streamed view may arrive and still count.
+STREAM_DISORDER = "1 minute"
+
+
+def _view_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Page views ``user_id, ts`` of ``user_behavior`` read as a stream, with the job's flush source."""
+    events = read_table_stream(spark, folder, "user_behavior", ["user_id", "behavior", "ts"])
+    views = page_views(events).select("user_id", "ts")
+    flush = flush_source(spark, f"{root}/flush", views.schema)
+    return views.unionByName(flush).withWatermark("ts", interval_text(STREAM_DISORDER))
+
+
+def unique_visitors_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`unique_visitors_hourly` on ``user_behavior`` read as a stream, each hour emitted once.
+
+    Streams have no distinct aggregate, so the count is two chained stateful
+    aggregates: one row per hour and viewer, emitted when the hour closes,
+    then the number of those rows per hour.  The state is one entry per
+    viewer of each open hour.  Results go to a checkpointed table; a stopped
+    run resumes with no hour lost or repeated.
+    """
+    root = job_dir(spark, "unique_visitors_hourly_stream", table_path(folder, "user_behavior"))
+    views = _view_stream(spark, folder, root)
+    per_user = views.groupBy(F.window("ts", "1 hour").alias("hour"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = per_user.select(F.window_time("hour").alias("hour_time"), "user_id")
+    counts = window_aggregate(per_user, [], [F.count(F.lit(1)).alias("uv")], "1 hour", ts="hour_time")
+    replay_to_sink(counts, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", (-1, FLUSH_TIME))
+    return before_flush(read_sink(spark, f"{root}/table", counts.schema), "window_start")
+
+
+def running_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly bitmap unique visitors kept as a table that is updated while each hour is open.
+
+    The stream keeps, per open hour, the bitmap offsets already seen
+    (``dropDuplicates`` state, at most one entry per set bit) and hands each
+    micro-batch only the offsets new to their hour.  The batch adds their
+    number to the hour's latest count and appends the new count as a version
+    tagged with the batch id; the table's value for an hour is its latest
+    version, so a batch replayed after a failure rewrites its own versions
+    and changes nothing.  Returns ``window_end, uv``, equal to
+    :func:`unique_visitors_bitmap` once the whole input is read.
+    """
+    root = job_dir(spark, "running_unique_visitors", table_path(folder, "user_behavior"))
+    table = f"{root}/table"
+    events = read_table_stream(spark, folder, "user_behavior", ["user_id", "behavior", "ts"])
+    views = page_views(events).withWatermark("ts", interval_text(STREAM_DISORDER))
+    # Deduplicating on the window itself makes Spark judge lateness by the
+    # window's end and drop an hour's state once the watermark passes it.
+    offsets = views.select(F.window("ts", "1 hour").alias("hour"), bitmap_offset("user_id").alias("offset"))
+    new_offsets = offsets.dropDuplicates(["hour", "offset"])
+    schema = T.StructType([T.StructField("window_end", T.TimestampType()), T.StructField("uv", T.LongType())])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(F.col("hour.end").alias("window_end")).agg(F.count(F.lit(1)).alias("added"))
+        before = _kept_counts(spark, table, schema, batch_id)
+        updated = added.join(before, "window_end", "left").select(
+            "window_end", (F.coalesce(F.col("uv"), F.lit(0)) + F.col("added")).alias("uv")
+        )
+        write_batch(updated, table, batch_id)
+
+    # An empty version before the first batch, so the table exists from the start.
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{table}/batch_id=-1")
+    run_batches(new_offsets, handle, f"{root}/checkpoint", output_mode="update")
+    return _kept_counts(spark, table, schema)
+
+
+def _kept_counts(spark: SparkSession, table: str, schema: T.StructType, before_batch: int | None = None) -> DataFrame:
+    """Latest count per window end among the versions written before ``before_batch``."""
+    versions = read_batches(spark, table, schema)
+    if before_batch is not None:
+        versions = versions.filter(F.col("batch_id") < F.lit(before_batch))
+    return latest_versions(versions, ["window_end"]).select("window_end", "uv")

@@ -87,3 +87,13 @@ def read_progress(spark: SparkSession, folder: str) -> DataFrame:
     return reports.groupBy("batch_id").agg(
         F.max("input_rows").alias("input_rows"), F.max("dropped_rows").alias("dropped_rows")
     )
+
+
+def latest_versions(versions: DataFrame, keys: list[str], version_col: str = "batch_id") -> DataFrame:
+    """The rows of each key's latest version in a table of versioned rows.
+
+    A key may have several rows per version (a window's whole ranking, say);
+    all rows of its latest version are kept.
+    """
+    latest = versions.groupBy(*keys).agg(F.max(version_col).alias(version_col))
+    return versions.join(latest, [*keys, version_col], "left_semi")
