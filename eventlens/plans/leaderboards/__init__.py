@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.operators.behavior import page_views, purchases
 from eventlens.operators.heavy_hitters import frequent_items
@@ -17,8 +18,8 @@ from eventlens.operators.windows import sliding_count, tumbling_count
 from eventlens.functions.timeexpr import interval_text, utc_date
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.sources.workspace import job_dir
-from eventlens.streaming.runner import FLUSH_TIME, flush_source
-from eventlens.streaming.windowed import rank_closed_windows
+from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_batches, run_batches, write_batch
+from eventlens.streaming.windowed import latest_versions, rank_closed_windows
 
 
 def _behavior(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -156,6 +157,84 @@ def hot_items_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     return hot_items_stream_of(views, root)
 
 
+RANKING_SCHEMA = T.StructType(
+    [
+        T.StructField("item_id", T.LongType()),
+        T.StructField("icount", T.LongType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("row_num", T.LongType()),
+    ]
+)
+CHANGE_SCHEMA = T.StructType([*RANKING_SCHEMA.fields, T.StructField("is_insert", T.BooleanType())])
+
+
+def hot_items_changelog(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The hourly top ``n`` items of a stream kept as a change log of insertions and retractions.
+
+    The hourly item counts run in update mode, so each micro-batch hands
+    over only the counts it changed.  Counts only grow, so a window's new
+    top ``n`` lies among its previous top ``n`` and the items whose counts
+    changed; the batch ranks those, and writes the rows that left the
+    ranking as retractions (``is_insert`` false) and the rows that entered
+    it as insertions, tagged with the batch id.  Each batch also keeps the
+    new rankings of the windows it touched, as the version the next batch
+    starts from.  A batch replayed after a failure starts from the same
+    versions and rewrites the same rows.
+
+    Returns the folded change log (``item_id, icount, window_end,
+    row_num``): the rows inserted more often than retracted, which is the
+    ranking after the whole input.  The log itself is
+    :func:`hot_items_change_log`.
+    """
+    root = _changelog_root(spark, folder)
+    rankings, changes = f"{root}/rankings", f"{root}/changes"
+    events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"])
+    views = page_views(events).select("item_id", "ts").withWatermark("ts", interval_text(STREAM_DISORDER))
+    counts = views.groupBy(F.window("ts", "1 hour").alias("hour"), "item_id").agg(
+        F.count(F.lit(1)).alias("icount")
+    )
+    cols = [f.name for f in RANKING_SCHEMA.fields]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(F.col("hour.end").alias("window_end"), "item_id", "icount")
+        touched = changed.select("window_end").distinct()
+        kept = read_batches(spark, rankings, RANKING_SCHEMA).filter(F.col("batch_id") < F.lit(batch_id))
+        old = latest_versions(kept.join(touched, "window_end", "left_semi"), ["window_end"]).select(*cols)
+        old = old.persist()
+        candidates = (
+            old.select("window_end", "item_id", "icount")
+            .unionByName(changed)
+            .groupBy("window_end", "item_id")
+            .agg(F.max("icount").alias("icount"))
+        )
+        new = top_n(candidates, ["window_end"], [F.desc("icount"), F.asc("item_id")], n, "row_num", "bigint")
+        new = new.select(*cols).persist()
+        write_batch(new, rankings, batch_id)
+        log = old.exceptAll(new).withColumn("is_insert", F.lit(False)).unionByName(
+            new.exceptAll(old).withColumn("is_insert", F.lit(True))
+        )
+        write_batch(log, changes, batch_id)
+        old.unpersist()
+        new.unpersist()
+
+    # Empty versions before the first batch, so both tables exist from the start.
+    spark.createDataFrame([], RANKING_SCHEMA).write.mode("ignore").parquet(f"{rankings}/batch_id=-1")
+    spark.createDataFrame([], CHANGE_SCHEMA).write.mode("ignore").parquet(f"{changes}/batch_id=-1")
+    run_batches(counts, handle, f"{root}/checkpoint", output_mode="update")
+    log = hot_items_change_log(spark, folder)
+    folded = log.groupBy(*cols).agg(F.sum(F.when(F.col("is_insert"), 1).otherwise(-1)).alias("_net"))
+    return folded.filter(F.col("_net") > 0).select(*cols)
+
+
+def _changelog_root(spark: SparkSession, folder: str) -> str:
+    return job_dir(spark, "hot_items_changelog", table_path(folder, "user_behavior"))
+
+
+def hot_items_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log :func:`hot_items_changelog` wrote: ``item_id, icount, window_end, row_num, is_insert, batch_id``."""
+    return read_batches(spark, f"{_changelog_root(spark, folder)}/changes", CHANGE_SCHEMA)
+
+
 # ---------------------------------------------------------------------------
 # Leaderboards written as SQL over a registered view of page views.
 

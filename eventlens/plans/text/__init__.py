@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.operators.ranking import top_n
 from eventlens.operators.text import explode_tokens
@@ -63,3 +64,40 @@ def top_words_hourly(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     counts = tumbling_count(words, ["word"], "1 hour", ts="arrived_at")
     ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("word")], n)
     return ranked.select("window_end", "word", "cnt", "rnk")
+
+
+def word_count_totals(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
+    """Words counted per five-second window of the job's own clock, as lines arrive.
+
+    Each micro-batch stamps its tokens with the batch's processing time, and
+    the counts per processing-time window and word are appended to a
+    checkpointed table once the clock has moved past the window.  Which
+    window holds a token depends on when it was read; the per-word sums over
+    all windows do not, and are returned: ``word, cnt``.  The window counts
+    themselves are :func:`word_count_windows`.
+    """
+    root = _totals_root(spark, folder)
+    lines = read_table_stream(spark, folder, "text_lines", ["value"])
+    tokens = explode_tokens(lines, "value").select("word", F.current_timestamp().alias("read_at"))
+    flush = flush_source(spark, f"{root}/flush", tokens.schema)
+    stream = tokens.unionByName(flush).withWatermark("read_at", "0 seconds")
+    counts = tumbling_count(stream, ["word"], size, ts="read_at").select("window_start", "window_end", "word", "cnt")
+    replay_to_sink(counts, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", ("", FLUSH_TIME))
+    return word_count_windows(spark, folder).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+
+
+def _totals_root(spark: SparkSession, folder: str) -> str:
+    return job_dir(spark, "word_count_totals", table_path(folder, "text_lines"))
+
+
+def word_count_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The processing-time window counts :func:`word_count_totals` wrote: ``window_start, window_end, word, cnt``."""
+    schema = T.StructType(
+        [
+            T.StructField("window_start", T.TimestampType()),
+            T.StructField("window_end", T.TimestampType()),
+            T.StructField("word", T.StringType()),
+            T.StructField("cnt", T.LongType()),
+        ]
+    )
+    return before_flush(read_sink(spark, f"{_totals_root(spark, folder)}/table", schema), "window_start")

@@ -15,7 +15,11 @@ goes in only after the real input is done, so it never makes real rows late.
 It must pass every filter of the job so that it reaches the watermark, and
 outputs derived from it lie at or after :data:`FLUSH_TIME` and are removed
 when the sink is read.  Once flushed, a job's watermark stays in the far
-future; a continuous deployment runs :func:`run_to_sink` without the flush.
+future, so rows appended to its input afterwards are dropped as late: a
+flushed job's table is final for its input.  Jobs whose input keeps growing
+set the session option ``spark.eventlens.stream.finalFlush`` to ``false``;
+each run then emits only the windows and deadlines its input has closed and
+the next run carries on from the checkpoint.
 """
 
 from __future__ import annotations
@@ -28,6 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Session option that turns the final flush of a replay off (default on).
+FINAL_FLUSH_OPTION = "spark.eventlens.stream.finalFlush"
+
 #: Event time of the flush row: later than any real event, and within the
 #: range of nanosecond timestamps that pandas-based operators convert to.
 FLUSH_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
@@ -39,6 +46,11 @@ def flush_source(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return spark.readStream.schema(schema).parquet(folder)
 
 
+def final_flush_enabled(spark: SparkSession) -> bool:
+    """Whether replays end with the flush row (see :data:`FINAL_FLUSH_OPTION`)."""
+    return str(spark.conf.get(FINAL_FLUSH_OPTION, "true")).lower() != "false"
+
+
 def _flush(spark: SparkSession, folder: str, schema: T.StructType, row: tuple) -> None:
     """Append the flush row to ``folder`` unless an earlier run already did."""
     if spark.read.schema(schema).parquet(folder).limit(1).count() == 0:
@@ -60,6 +72,8 @@ def replay_to_sink(
     """
     spark = df.sparkSession
     run_to_sink(df, path, checkpoint, partition_by)
+    if not final_flush_enabled(spark):
+        return
     schema = spark.read.parquet(flush_folder).schema
     _flush(spark, flush_folder, schema, flush_row)
     run_to_sink(df, path, checkpoint, partition_by)
@@ -102,6 +116,8 @@ def replay_batches(
     """
     spark = df.sparkSession
     reports = run_batches(df, handler, checkpoint, output_mode)
+    if not final_flush_enabled(spark):
+        return reports
     schema = spark.read.parquet(flush_folder).schema
     _flush(spark, flush_folder, schema, flush_row)
     return reports + run_batches(df, handler, checkpoint, output_mode)

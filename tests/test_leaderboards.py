@@ -18,6 +18,9 @@ ORACLE_JOBS = [
     "hot_items_per_category_hourly",
     "top_bought_items_daily",
     "behavior_counts_hourly",
+    "hot_items_stream",
+    "hot_items_changelog",
+    "hot_items_from_topic",
 ]
 
 
