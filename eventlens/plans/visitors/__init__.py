@@ -27,13 +27,11 @@ from eventlens.streaming.runner import (
     FLUSH_TIME,
     before_flush,
     flush_source,
-    read_batches,
     read_sink,
     replay_to_sink,
     run_batches,
-    write_batch,
 )
-from eventlens.streaming.windowed import latest_versions
+from eventlens.sources.sinks import read_latest, upsert_latest
 
 
 def _views(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -128,21 +126,11 @@ def running_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = batch.groupBy(F.col("hour.end").alias("window_end")).agg(F.count(F.lit(1)).alias("added"))
-        before = _kept_counts(spark, table, schema, batch_id)
+        before = read_latest(spark, table, schema, ["window_end"], before_batch=batch_id)
         updated = added.join(before, "window_end", "left").select(
             "window_end", (F.coalesce(F.col("uv"), F.lit(0)) + F.col("added")).alias("uv")
         )
-        write_batch(updated, table, batch_id)
+        upsert_latest(updated, table, batch_id)
 
-    # An empty version before the first batch, so the table exists from the start.
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{table}/batch_id=-1")
     run_batches(new_offsets, handle, f"{root}/checkpoint", output_mode="update")
-    return _kept_counts(spark, table, schema)
-
-
-def _kept_counts(spark: SparkSession, table: str, schema: T.StructType, before_batch: int | None = None) -> DataFrame:
-    """Latest count per window end among the versions written before ``before_batch``."""
-    versions = read_batches(spark, table, schema)
-    if before_batch is not None:
-        versions = versions.filter(F.col("batch_id") < F.lit(before_batch))
-    return latest_versions(versions, ["window_end"]).select("window_end", "uv")
+    return read_latest(spark, table, schema, ["window_end"])

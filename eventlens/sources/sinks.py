@@ -9,9 +9,11 @@ single pass over the result, and readers of one kind prune the others.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.sources.workspace import job_dir
 
@@ -47,3 +49,32 @@ def routed(spark: SparkSession, df: DataFrame, job: str, source: str, column: st
     path = f"{job_dir(spark, job, source)}/runs/{uuid.uuid4().hex}"
     route_by_status(df, path, column)
     return read_routes(spark, path, df.schema, column)
+
+
+def upsert_latest(updates: DataFrame, table: str, batch_id: int) -> None:
+    """Store ``updates`` (one row per key) as the version of micro-batch ``batch_id`` in ``table``.
+
+    A table of versions keeps the latest value per key without rewriting
+    older rows: each batch writes only its own ``batch_id=<id>`` folder, so a
+    batch replayed after a failure replaces exactly its own rows.  Read the
+    current values with :func:`read_latest`.
+    """
+    updates.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+
+
+def read_latest(
+    spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str], before_batch: int | None = None
+) -> DataFrame:
+    """The latest value per key in a table written by :func:`upsert_latest`.
+
+    With ``before_batch``, only versions of earlier batches count, which is
+    what a batch builds its update from.  An empty table is created when
+    none exists yet.
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{table}/batch_id=-1")
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    versions = spark.read.schema(full).parquet(table)
+    if before_batch is not None:
+        versions = versions.filter(F.col("batch_id") < F.lit(before_batch))
+    latest = versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(latest, [*keys, "batch_id"], "left_semi").select(*schema.names)
