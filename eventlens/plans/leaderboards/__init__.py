@@ -14,6 +14,7 @@ from eventlens.operators.behavior import page_views, purchases
 from eventlens.operators.heavy_hitters import frequent_items
 from eventlens.operators.ranking import leaders, top_n
 from eventlens.operators.reports import leaderboard_report
+from eventlens.operators.sliding_top import sliding_leaders
 from eventlens.operators.windows import sliding_count, tumbling_count
 from eventlens.functions.timeexpr import interval_text, utc_date
 from eventlens.sources.tables import read_table, read_table_stream, table_path
@@ -29,10 +30,12 @@ def _behavior(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 def hot_items(views: DataFrame, size: str = "1 hour", slide: str = "5 minutes", n: int = 3) -> DataFrame:
     """Most viewed items per sliding window: ``window_end, item_id, cnt, rnk``.
 
-    Ties go to the smaller item id.
+    Ties go to the smaller item id.  Items that provably cannot reach a
+    window's top ``n`` are not counted in that window (see
+    :mod:`eventlens.operators.sliding_top`), which spares most of the
+    per-window copies of a long tail of rarely viewed items.
     """
-    counts = sliding_count(views, ["item_id"], size, slide)
-    return leaders(counts, "window_end", "item_id", n)
+    return sliding_leaders(views, "item_id", size, slide, n)
 
 
 def item_view_counts_sliding(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +61,7 @@ def hot_categories_sliding(spark: SparkSession, folder: str) -> DataFrame:
     """The three most viewed categories per sliding hour (null categories left out)."""
     views = page_views(_behavior(spark, folder, "category_id", "behavior", "ts"))
     views = views.filter(F.col("category_id").isNotNull())
-    counts = sliding_count(views, ["category_id"], "1 hour", "5 minutes")
-    return leaders(counts, "window_end", "category_id", 3)
+    return sliding_leaders(views, "category_id", "1 hour", "5 minutes", 3)
 
 
 def hot_items_hourly(spark: SparkSession, folder: str) -> DataFrame:
