@@ -130,7 +130,15 @@ def _keyed_stream_job(
     flush = flush_source(spark, f"{root}/flush", events.schema)
     stream = prepare(events.unionByName(flush)).withWatermark(feed.ts, interval_text(disorder))
     out = apply_rule(stream, feed, rule_factory, output, time_outputs)
-    replay_to_sink(out, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", flush_row, partition_by)
+    replay_to_sink(
+        out,
+        f"{root}/table",
+        f"{root}/checkpoint",
+        f"{root}/flush",
+        flush_row,
+        partition_by,
+        inputs=[table_path(folder, table)],
+    )
     return read_sink(spark, f"{root}/table", out.schema)
 
 

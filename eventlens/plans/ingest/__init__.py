@@ -58,6 +58,11 @@ def ingested_behavior(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "behavior_ingest", "behavior_records", decode_behavior_records)
 
 
+def ingested_behavior_path(spark: SparkSession, folder: str) -> str:
+    """Location of the ingested table of ``folder``'s topic records."""
+    return f"{job_dir(spark, 'behavior_ingest', table_path(folder, 'behavior_records'))}/table"
+
+
 def ingested_behavior_stream(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`ingested_behavior` as a stream of the ingested table's committed files."""
     return _ingest(spark, folder, "behavior_ingest", "behavior_records", decode_behavior_records, stream=True)

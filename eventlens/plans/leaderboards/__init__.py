@@ -114,14 +114,15 @@ STREAM_DISORDER = "1 minute"
 
 
 def hot_items_stream_of(
-    views: DataFrame, root: str, disorder: str = STREAM_DISORDER, n: int = 3
+    views: DataFrame, root: str, inputs: list[str], disorder: str = STREAM_DISORDER, n: int = 3
 ) -> DataFrame:
     """Rank the ``n`` most viewed items of every sliding hour of a stream of views.
 
     ``views`` is a stream of ``item_id, ts`` page views.  Each window is
     ranked once, when the watermark (newest time less ``disorder``) closes
     it, and kept in a checkpointed table under ``root``; a stopped run
-    resumes there with no window lost or repeated.  Returns the table:
+    resumes there with no window lost or repeated.  ``inputs`` are the
+    tables ``views`` reads.  Returns the table:
     ``window_end, item_id, cnt, rnk``.
     """
     spark = views.sparkSession
@@ -129,7 +130,7 @@ def hot_items_stream_of(
     stream = views.unionByName(flush).withWatermark("ts", interval_text(disorder))
     counts = sliding_count(stream, ["item_id"], "1 hour", "5 minutes")
     flush_row = tuple(-1 if f.name == "item_id" else FLUSH_TIME for f in views.schema.fields)
-    return rank_closed_windows(counts, "window_end", "item_id", n, root, flush_row)
+    return rank_closed_windows(counts, "window_end", "item_id", n, root, flush_row, inputs=inputs)
 
 
 def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +138,7 @@ def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "hot_items_stream", table_path(folder, "user_behavior"))
     events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"])
     views = page_views(events).select("item_id", "ts")
-    return hot_items_stream_of(views, root)
+    return hot_items_stream_of(views, root, [table_path(folder, "user_behavior")])
 
 
 def hot_items_from_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,13 +151,13 @@ def hot_items_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     it closes.  Both are checkpointed, so a stopped run resumes with no
     record or window lost or repeated.
     """
-    from eventlens.plans.ingest import ingested_behavior_stream
+    from eventlens.plans.ingest import ingested_behavior_path, ingested_behavior_stream
 
     root = job_dir(spark, "hot_items_from_topic", table_path(folder, "behavior_records"))
     decoded = ingested_behavior_stream(spark, folder)
     views = decoded.filter(F.col("status") == F.lit("valid"))
     views = page_views(views.select("item_id", "behavior", "ts")).select("item_id", "ts")
-    return hot_items_stream_of(views, root)
+    return hot_items_stream_of(views, root, [ingested_behavior_path(spark, folder)])
 
 
 RANKING_SCHEMA = T.StructType(

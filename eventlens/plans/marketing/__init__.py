@@ -58,5 +58,12 @@ def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
     counts = sliding_count(stream, ["channel", "behavior"], WINDOW, SLIDE).select(
         "window_start", "window_end", "channel", "behavior", "cnt"
     )
-    replay_to_sink(counts, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", ("flush", "flush", FLUSH_TIME))
+    replay_to_sink(
+        counts,
+        f"{root}/table",
+        f"{root}/checkpoint",
+        f"{root}/flush",
+        ("flush", "flush", FLUSH_TIME),
+        inputs=[table_path(folder, "marketing_events")],
+    )
     return before_flush(read_sink(spark, f"{root}/table", counts.schema), "window_start")

@@ -173,5 +173,13 @@ def order_pay_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
         output,
         ["order_ts", "pay_ts"],
     )
-    replay_to_sink(out, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", ("", "flush", FLUSH_TIME), ["status"])
+    replay_to_sink(
+        out,
+        f"{root}/table",
+        f"{root}/checkpoint",
+        f"{root}/flush",
+        ("", "flush", FLUSH_TIME),
+        ["status"],
+        inputs=[table_path(folder, "order_events"), table_path(folder, "pay_events")],
+    )
     return read_sink(spark, f"{root}/table", out.schema)

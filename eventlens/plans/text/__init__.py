@@ -53,7 +53,14 @@ def word_count_windowed(spark: SparkSession, folder: str, size: str = "5 seconds
     flush = flush_source(spark, f"{root}/flush", lines.schema)
     stream = lines.unionByName(flush).withWatermark("arrived_at", "1 millisecond")
     counts = word_counts(stream, size)
-    replay_to_sink(counts, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", (FLUSH_TIME, "flush"))
+    replay_to_sink(
+        counts,
+        f"{root}/table",
+        f"{root}/checkpoint",
+        f"{root}/flush",
+        (FLUSH_TIME, "flush"),
+        inputs=[table_path(folder, "text_lines")],
+    )
     return before_flush(read_sink(spark, f"{root}/table", counts.schema), "window_start")
 
 
@@ -82,7 +89,14 @@ def word_count_totals(spark: SparkSession, folder: str, size: str = "5 seconds")
     flush = flush_source(spark, f"{root}/flush", tokens.schema)
     stream = tokens.unionByName(flush).withWatermark("read_at", "0 seconds")
     counts = tumbling_count(stream, ["word"], size, ts="read_at").select("window_start", "window_end", "word", "cnt")
-    replay_to_sink(counts, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", ("", FLUSH_TIME))
+    replay_to_sink(
+        counts,
+        f"{root}/table",
+        f"{root}/checkpoint",
+        f"{root}/flush",
+        ("", FLUSH_TIME),
+        inputs=[table_path(folder, "text_lines")],
+    )
     return word_count_windows(spark, folder).groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 

@@ -98,7 +98,14 @@ def unique_visitors_hourly_stream(spark: SparkSession, folder: str) -> DataFrame
     per_user = views.groupBy(F.window("ts", "1 hour").alias("hour"), "user_id").agg(F.count(F.lit(1)).alias("n"))
     per_user = per_user.select(F.window_time("hour").alias("hour_time"), "user_id")
     counts = window_aggregate(per_user, [], [F.count(F.lit(1)).alias("uv")], "1 hour", ts="hour_time")
-    replay_to_sink(counts, f"{root}/table", f"{root}/checkpoint", f"{root}/flush", (-1, FLUSH_TIME))
+    replay_to_sink(
+        counts,
+        f"{root}/table",
+        f"{root}/checkpoint",
+        f"{root}/flush",
+        (-1, FLUSH_TIME),
+        inputs=[table_path(folder, "user_behavior")],
+    )
     return before_flush(read_sink(spark, f"{root}/table", counts.schema), "window_start")
 
 

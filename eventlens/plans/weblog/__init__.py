@@ -79,7 +79,9 @@ def hot_urls_stream(spark: SparkSession, folder: str) -> DataFrame:
     flush = flush_source(spark, f"{root}/flush", events.schema)
     stream = events.unionByName(flush).withWatermark("ts", interval_text(URL_STREAM_DISORDER))
     counts = sliding_count(stream, ["url"], URL_WINDOW, URL_SLIDE)
-    return rank_closed_windows(counts, "window_end", "url", 5, root, ("", FLUSH_TIME))
+    return rank_closed_windows(
+        counts, "window_end", "url", 5, root, ("", FLUSH_TIME), inputs=[table_path(folder, "access_lines")]
+    )
 
 
 def hot_urls_stream_dropped(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,9 @@ It must pass every filter of the job so that it reaches the watermark, and
 outputs derived from it lie at or after :data:`FLUSH_TIME` and are removed
 when the sink is read.  Once flushed, a job's watermark stays in the far
 future, so rows appended to its input afterwards are dropped as late: a
-flushed job's table is final for its input.  Jobs whose input keeps growing
+flushed job's table is final for its input; each flush records the input's
+files, and a later run over changed input stops with an error rather than
+lose the new rows (see :func:`check_input_unchanged`).  Jobs whose input keeps growing
 set the session option ``spark.eventlens.stream.finalFlush`` to ``false``;
 each run then emits only the windows and deadlines its input has closed and
 the next run carries on from the checkpoint.
@@ -28,6 +30,7 @@ import datetime as dt
 import threading
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,12 +54,51 @@ def final_flush_enabled(spark: SparkSession) -> bool:
     return str(spark.conf.get(FINAL_FLUSH_OPTION, "true")).lower() != "false"
 
 
-def _flush(spark: SparkSession, folder: str, schema: T.StructType, row: tuple) -> None:
-    """Append the flush row to ``folder`` unless an earlier run already did."""
+def _flush(spark: SparkSession, folder: str, schema: T.StructType, row: tuple, inputs: Sequence[str]) -> None:
+    """Append the flush row to ``folder`` unless an earlier run already did, recording the input files."""
     if spark.read.schema(schema).parquet(folder).limit(1).count() == 0:
+        listing = spark.createDataFrame([(f,) for f in _input_files(spark, inputs)], "file string")
+        listing.coalesce(1).write.mode("overwrite").parquet(_listing_path(folder))
         spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
 
 
+def _listing_path(flush_folder: str) -> str:
+    return f"{flush_folder.rstrip('/')}_input"
+
+
+def _input_files(spark: SparkSession, inputs: Sequence[str]) -> list[str]:
+    files: set[str] = set()
+    for path in inputs:
+        files.update(spark.read.parquet(path).inputFiles())
+    return sorted(files)
+
+
+def _flushed(spark: SparkSession, flush_folder: str) -> bool:
+    try:
+        return spark.read.parquet(flush_folder).limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
+def check_input_unchanged(spark: SparkSession, flush_folder: str, inputs: Sequence[str]) -> None:
+    """Stop a run of a flushed job whose input files changed since the flush.
+
+    The flush left the job's watermark in the far future, so new rows would
+    be dropped as late.  The error names the ways on: a new checkpoint folder
+    (``spark.checkpoint.dir``) to recompute from the whole input, or
+    ``spark.eventlens.stream.finalFlush=false`` for growing input.
+    """
+    if not inputs or not _flushed(spark, flush_folder):
+        return
+    recorded = sorted(r.file for r in spark.read.parquet(_listing_path(flush_folder)).collect())
+    if recorded != _input_files(spark, inputs):
+        raise RuntimeError(
+            f"the stream job at {flush_folder.rsplit('/', 1)[0]} was finalised over earlier input; its "
+            "watermark would drop the new rows.  Use a new spark.checkpoint.dir to recompute from the "
+            f"whole input, and set {FINAL_FLUSH_OPTION}=false for input that keeps growing."
+        )
+
+
 def replay_to_sink(
     df: DataFrame,
     path: str,
@@ -64,18 +106,21 @@ def replay_to_sink(
     flush_folder: str,
     flush_row: tuple,
     partition_by: Sequence[str] = (),
+    inputs: Sequence[str] = (),
 ) -> None:
     """Run ``df`` over all input available now, then flush its watermark and run again.
 
     ``df`` reads the :func:`flush_source` at ``flush_folder`` besides its
-    real input; ``flush_row`` follows that source's schema.
+    real input; ``flush_row`` follows that source's schema.  ``inputs`` are
+    the tables ``df`` reads, checked with :func:`check_input_unchanged`.
     """
     spark = df.sparkSession
+    check_input_unchanged(spark, flush_folder, inputs)
     run_to_sink(df, path, checkpoint, partition_by)
     if not final_flush_enabled(spark):
         return
     schema = spark.read.parquet(flush_folder).schema
-    _flush(spark, flush_folder, schema, flush_row)
+    _flush(spark, flush_folder, schema, flush_row, inputs)
     run_to_sink(df, path, checkpoint, partition_by)
 
 
@@ -109,17 +154,19 @@ def replay_batches(
     flush_folder: str,
     flush_row: tuple,
     output_mode: str = "append",
+    inputs: Sequence[str] = (),
 ) -> list[dict]:
     """:func:`replay_to_sink` for a job that writes each micro-batch itself.
 
     Returns the progress reports of both runs (see :func:`run_batches`).
     """
     spark = df.sparkSession
+    check_input_unchanged(spark, flush_folder, inputs)
     reports = run_batches(df, handler, checkpoint, output_mode)
     if not final_flush_enabled(spark):
         return reports
     schema = spark.read.parquet(flush_folder).schema
-    _flush(spark, flush_folder, schema, flush_row)
+    _flush(spark, flush_folder, schema, flush_row, inputs)
     return reports + run_batches(df, handler, checkpoint, output_mode)
 
 

@@ -21,6 +21,8 @@ are never written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,11 +48,13 @@ def rank_closed_windows(
     flush_row: tuple,
     count_col: str = "cnt",
     rank_col: str = "rnk",
+    inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Run the streaming windowed ``counts`` and keep the top ``n`` keys of every closed window.
 
     ``counts`` has ``window_col``, ``key`` and ``count_col`` and reads the
-    flush source at ``{root}/flush`` (``flush_row`` follows its schema).
+    flush source at ``{root}/flush`` (``flush_row`` follows its schema) and
+    the tables ``inputs``.
     Ties go to the smaller key.  Returns the job's table:
     ``window_col, key, count_col, rank_col``.
     """
@@ -61,7 +65,7 @@ def rank_closed_windows(
         closed = before_flush(batch.select(window_col, key, count_col), window_col)
         write_batch(leaders(closed, window_col, key, n, count_col, rank_col), table, batch_id)
 
-    reports = replay_batches(counts, handle, f"{root}/checkpoint", f"{root}/flush", flush_row)
+    reports = replay_batches(counts, handle, f"{root}/checkpoint", f"{root}/flush", flush_row, inputs=inputs)
     record_progress(spark, f"{root}/progress", reports)
     fields = {f.name: f for f in counts.schema.fields}
     schema = T.StructType(

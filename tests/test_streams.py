@@ -133,3 +133,16 @@ def test_url_stream_drops_and_counts_late_lines(spark, tmp_path, one_file_per_ba
     assert total.dropped_rows == 1 and total.input_rows == 24
     keys = ranked.groupBy("window_end", "rnk").count()
     assert keys.filter("count > 1").count() == 0
+
+
+def test_finalised_job_refuses_new_input(spark, sf0001, tmp_path, one_file_per_batch):
+    chunks = _time_ordered_chunks(sf0001)
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    table_dir = folder / "user_behavior.parquet"
+    _append(table_dir, chunks[:2], 0)
+    first = leaderboards.hot_items_stream(spark, str(folder)).count()
+    assert leaderboards.hot_items_stream(spark, str(folder)).count() == first
+    _append(table_dir, chunks[2:], 2)
+    with pytest.raises(RuntimeError, match="finalised over earlier input"):
+        leaderboards.hot_items_stream(spark, str(folder))
