@@ -17,7 +17,7 @@ from eventlens.operators.reports import leaderboard_report
 from eventlens.operators.sliding_top import sliding_leaders
 from eventlens.operators.windows import sliding_count, tumbling_count
 from eventlens.functions.timeexpr import interval_text, utc_date
-from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.sources.tables import event_view, read_table, read_table_stream, table_path
 from eventlens.sources.workspace import job_dir
 from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_batches, run_batches, write_batch
 from eventlens.streaming.windowed import latest_versions, rank_closed_windows
@@ -275,8 +275,8 @@ WHERE row_num <= {n}
 def register_page_views(spark: SparkSession, folder: str, name: str = PAGE_VIEWS_VIEW) -> str:
     """Register page views (``user_id, item_id, category_id, ts``) as a temp view."""
     views = page_views(_behavior(spark, folder, "user_id", "item_id", "category_id", "behavior", "ts"))
-    views.select("user_id", "item_id", "category_id", "ts").createOrReplaceTempView(name)
-    return name
+    columns = {c: c for c in ("user_id", "item_id", "category_id", "ts")}
+    return event_view(views, name, columns, "ts")
 
 
 def hot_items_sql_hop(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:

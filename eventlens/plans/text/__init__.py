@@ -19,6 +19,7 @@ from eventlens.operators.windows import tumbling_count
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.sources.workspace import job_dir
 from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_source, read_sink, replay_to_sink
+from eventlens.streaming.watermarks import watermark_ascending, with_processing_time
 
 
 def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -51,7 +52,7 @@ def word_count_windowed(spark: SparkSession, folder: str, size: str = "5 seconds
     root = job_dir(spark, "word_count_windowed", table_path(folder, "text_lines"))
     lines = read_table_stream(spark, folder, "text_lines", ["arrived_at", "value"])
     flush = flush_source(spark, f"{root}/flush", lines.schema)
-    stream = lines.unionByName(flush).withWatermark("arrived_at", "1 millisecond")
+    stream = watermark_ascending(lines.unionByName(flush), "arrived_at")
     counts = word_counts(stream, size)
     replay_to_sink(
         counts,
@@ -85,7 +86,7 @@ def word_count_totals(spark: SparkSession, folder: str, size: str = "5 seconds")
     """
     root = _totals_root(spark, folder)
     lines = read_table_stream(spark, folder, "text_lines", ["value"])
-    tokens = explode_tokens(lines, "value").select("word", F.current_timestamp().alias("read_at"))
+    tokens = with_processing_time(explode_tokens(lines, "value").select("word"), "read_at")
     flush = flush_source(spark, f"{root}/flush", tokens.schema)
     stream = tokens.unionByName(flush).withWatermark("read_at", "0 seconds")
     counts = tumbling_count(stream, ["word"], size, ts="read_at").select("window_start", "window_end", "word", "cnt")

@@ -15,10 +15,10 @@ from eventlens.operators.ingest import decode_access_lines, valid_rows
 from eventlens.operators.ranking import leaders
 from eventlens.operators.reports import leaderboard_report
 from eventlens.operators.windows import sliding_count, tumbling_count
-from eventlens.functions.timeexpr import interval_text
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.sources.workspace import job_dir
 from eventlens.streaming.runner import FLUSH_TIME, flush_source
+from eventlens.streaming.watermarks import watermark_bounded
 from eventlens.streaming.windowed import rank_closed_windows, read_progress
 
 #: Sliding window of the URL leaderboard: ten minutes, a new window every five seconds.
@@ -77,7 +77,7 @@ def hot_urls_stream(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table_stream(spark, folder, "access_lines", ["value"])
     events = valid_rows(decode_access_lines(lines)).select("url", "ts")
     flush = flush_source(spark, f"{root}/flush", events.schema)
-    stream = events.unionByName(flush).withWatermark("ts", interval_text(URL_STREAM_DISORDER))
+    stream = watermark_bounded(events.unionByName(flush), "ts", URL_STREAM_DISORDER)
     counts = sliding_count(stream, ["url"], URL_WINDOW, URL_SLIDE)
     return rank_closed_windows(
         counts, "window_end", "url", 5, root, ("", FLUSH_TIME), inputs=[table_path(folder, "access_lines")]

@@ -126,3 +126,19 @@ def read_table_stream(
     if columns is not None:
         df = df.select(*columns)
     return df
+
+
+def event_view(df: DataFrame, name: str, columns: dict[str, str], time_col: str) -> str:
+    """Register ``df`` as temporary view ``name`` for SQL over events.
+
+    ``columns`` maps each output name to an input column; the column named
+    ``time_col`` is cast to a timestamp so that SQL ``window()`` groups on it.
+    Returns the view name.
+    """
+    from pyspark.sql import functions as F
+
+    cols = [
+        (F.col(src).cast("timestamp") if out == time_col else F.col(src)).alias(out) for out, src in columns.items()
+    ]
+    df.select(*cols).createOrReplaceTempView(name)
+    return name
