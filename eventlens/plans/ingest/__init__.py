@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.functions.parsing import encode_behavior_line
 from eventlens.functions.timeexpr import epoch_us, floor_to
