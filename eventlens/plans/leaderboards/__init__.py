@@ -20,7 +20,7 @@ from eventlens.functions.timeexpr import interval_text, utc_date
 from eventlens.sources.tables import event_view, read_table, read_table_stream, table_path
 from eventlens.sources.workspace import job_dir
 from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_batches, run_batches, write_batch
-from eventlens.streaming.windowed import latest_versions, rank_closed_windows
+from eventlens.streaming.windowed import latest_versions, rank_sliding_windows
 
 
 def _behavior(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -128,9 +128,8 @@ def hot_items_stream_of(
     spark = views.sparkSession
     flush = flush_source(spark, f"{root}/flush", views.schema)
     stream = views.unionByName(flush).withWatermark("ts", interval_text(disorder))
-    counts = sliding_count(stream, ["item_id"], "1 hour", "5 minutes")
     flush_row = tuple(-1 if f.name == "item_id" else FLUSH_TIME for f in views.schema.fields)
-    return rank_closed_windows(counts, "window_end", "item_id", n, root, flush_row, inputs=inputs)
+    return rank_sliding_windows(stream, "item_id", "1 hour", "5 minutes", n, root, flush_row, inputs=inputs)
 
 
 def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:

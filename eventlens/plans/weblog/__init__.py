@@ -19,7 +19,7 @@ from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.sources.workspace import job_dir
 from eventlens.streaming.runner import FLUSH_TIME, flush_source
 from eventlens.streaming.watermarks import watermark_bounded
-from eventlens.streaming.windowed import rank_closed_windows, read_progress
+from eventlens.streaming.windowed import rank_sliding_windows, read_progress
 
 #: Sliding window of the URL leaderboard: ten minutes, a new window every five seconds.
 URL_WINDOW = "10 minutes"
@@ -78,9 +78,8 @@ def hot_urls_stream(spark: SparkSession, folder: str) -> DataFrame:
     events = valid_rows(decode_access_lines(lines)).select("url", "ts")
     flush = flush_source(spark, f"{root}/flush", events.schema)
     stream = watermark_bounded(events.unionByName(flush), "ts", URL_STREAM_DISORDER)
-    counts = sliding_count(stream, ["url"], URL_WINDOW, URL_SLIDE)
-    return rank_closed_windows(
-        counts, "window_end", "url", 5, root, ("", FLUSH_TIME), inputs=[table_path(folder, "access_lines")]
+    return rank_sliding_windows(
+        stream, "url", URL_WINDOW, URL_SLIDE, 5, root, ("", FLUSH_TIME), inputs=[table_path(folder, "access_lines")]
     )
 
 

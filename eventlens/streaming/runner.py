@@ -54,12 +54,15 @@ def final_flush_enabled(spark: SparkSession) -> bool:
     return str(spark.conf.get(FINAL_FLUSH_OPTION, "true")).lower() != "false"
 
 
-def _flush(spark: SparkSession, folder: str, schema: T.StructType, row: tuple, inputs: Sequence[str]) -> None:
-    """Append the flush row to ``folder`` unless an earlier run already did, recording the input files."""
+def _flush(
+    spark: SparkSession, folder: str, schema: T.StructType, row: tuple | list[tuple], inputs: Sequence[str]
+) -> None:
+    """Append the flush row (or rows) to ``folder`` unless an earlier run already did, recording the input files."""
     if spark.read.schema(schema).parquet(folder).limit(1).count() == 0:
         listing = spark.createDataFrame([(f,) for f in _input_files(spark, inputs)], "file string")
         listing.coalesce(1).write.mode("overwrite").parquet(_listing_path(folder))
-        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
+        rows = row if isinstance(row, list) else [row]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
 def _listing_path(flush_folder: str) -> str:
@@ -104,7 +107,7 @@ def replay_to_sink(
     path: str,
     checkpoint: str,
     flush_folder: str,
-    flush_row: tuple,
+    flush_row: tuple | list[tuple],
     partition_by: Sequence[str] = (),
     inputs: Sequence[str] = (),
 ) -> None:
@@ -152,7 +155,7 @@ def replay_batches(
     handler,
     checkpoint: str,
     flush_folder: str,
-    flush_row: tuple,
+    flush_row: tuple | list[tuple],
     output_mode: str = "append",
     inputs: Sequence[str] = (),
 ) -> list[dict]:

@@ -1,6 +1,6 @@
 """Windowed stream jobs whose results are kept as tables.
 
-Two shapes recur:
+Three shapes recur:
 
 * :func:`rank_closed_windows` ranks the counts of each window once the
   window has closed.  The windowed count runs in append mode, so a
@@ -9,6 +9,9 @@ Two shapes recur:
   rankings go to their own ``batch_id=<id>`` folder of the job's table, so a
   batch replayed after a failure replaces its own rows and the table holds
   every window once.
+* :func:`rank_sliding_windows` does the same for sliding windows without
+  holding any window in state: closed slide-long panes go to a table, and
+  each window is summed from it once its last pane has closed.
 * :func:`record_progress` keeps each micro-batch's input and dropped row
   counts (rows that arrived behind the watermark and were left out of
   closed windows), so a job can report how much late data it lost.
@@ -21,14 +24,16 @@ are never written.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.functions.timeexpr import duration_us, epoch_us, floor_to, from_epoch_us, interval_text
 from eventlens.operators.ranking import leaders
-from eventlens.streaming.runner import before_flush, read_batches, replay_batches, write_batch
+from eventlens.streaming.runner import FLUSH_TIME, before_flush, read_batches, replay_batches, write_batch
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -101,3 +106,92 @@ def latest_versions(versions: DataFrame, keys: list[str], version_col: str = "ba
     """
     latest = versions.groupBy(*keys).agg(F.max(version_col).alias(version_col))
     return versions.join(latest, [*keys, version_col], "left_semi")
+
+
+def rank_sliding_windows(
+    events: DataFrame,
+    key: str,
+    size: str,
+    slide: str,
+    n: int,
+    root: str,
+    flush_row: tuple,
+    inputs: Sequence[str] = (),
+    ts: str = "ts",
+) -> DataFrame:
+    """Keep the top ``n`` keys of every sliding window of a stream, each window ranked once it closes.
+
+    ``events`` is a stream with a watermark on ``ts`` that reads the flush
+    source at ``{root}/flush``.  Its flush adds ``flush_row`` and a copy a day
+    later, so that the pane at :data:`~eventlens.streaming.runner.FLUSH_TIME`
+    closes too and every real window ends before it.  The only streaming state is the count per
+    key of each open slide-long pane; a window is not held in state at all.
+    Each micro-batch appends the panes it closed to the job's pane table and
+    ranks the windows whose panes are now all closed: those ending after the
+    last pane closed by earlier batches and at most one slide after the last
+    pane it closed.  Their counts are summed from the pane table, reading only
+    the panes those windows cover (Parquet statistics skip older files).  A
+    replayed batch rewrites its own panes and rankings.  Returns the job's
+    table: ``window_end, key, cnt, rnk``; ties go to the smaller key.
+    """
+    spark = events.sparkSession
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    if size_us % slide_us:
+        raise ValueError("size must be a whole number of slides")
+    per = size_us // slide_us
+    pane_table, table = f"{root}/panes", f"{root}/table"
+
+    closed_panes = events.groupBy(F.window(ts, interval_text(slide)).alias("_pane"), key).agg(
+        F.count(F.lit(1)).alias("pc")
+    )
+    closed_panes = closed_panes.select(
+        floor_to(epoch_us(F.col("_pane.start")), slide_us).alias("pane"), key, "pc"
+    )
+    pane_schema = closed_panes.schema
+    spark.createDataFrame([], pane_schema).write.mode("ignore").parquet(f"{pane_table}/batch_id=-1")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, pane_table, batch_id)
+        stored = read_batches(spark, pane_table, pane_schema)
+        bounds = stored.filter(F.col("batch_id") <= F.lit(batch_id)).agg(
+            F.max(F.when(F.col("batch_id") < F.lit(batch_id), F.col("pane"))).alias("before"),
+            F.max(F.when(F.col("batch_id") == F.lit(batch_id), F.col("pane"))).alias("now"),
+            F.min("pane").alias("lowest"),
+        ).first()
+        if bounds is None or bounds["now"] is None:
+            write_batch(_empty_ranking(spark, pane_schema, key), table, batch_id)
+            return
+        # Windows ending at panes first_end..last_end (exclusive ends) close now.
+        first_end = bounds["lowest"] + 1 if bounds["before"] is None else bounds["before"] + 2
+        last_end = bounds["now"] + 1
+        covered = stored.filter(
+            (F.col("pane") >= F.lit(first_end - per)) & (F.col("pane") <= F.lit(last_end - 1))
+        )
+        lo = F.greatest(F.col("pane") + F.lit(1), F.lit(first_end))
+        hi = F.least(F.col("pane") + F.lit(per), F.lit(last_end))
+        spread = covered.filter(lo <= hi).select(F.explode(F.sequence(lo, hi)).alias("end"), key, "pc")
+        counts = spread.groupBy("end", key).agg(F.sum("pc").alias("cnt"))
+        counts = counts.select(from_epoch_us(F.col("end") * F.lit(slide_us)).alias("window_end"), key, "cnt")
+        write_batch(leaders(before_flush(counts, "window_end"), "window_end", key, n), table, batch_id)
+
+    later = tuple(FLUSH_TIME + dt.timedelta(days=1) if v == FLUSH_TIME else v for v in flush_row)
+    reports = replay_batches(
+        closed_panes, handle, f"{root}/checkpoint", f"{root}/flush", [flush_row, later], inputs=inputs
+    )
+    record_progress(spark, f"{root}/progress", reports)
+    return read_batches(spark, table, _ranking_schema(pane_schema, key)).select("window_end", key, "cnt", "rnk")
+
+
+def _ranking_schema(pane_schema: T.StructType, key: str) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("window_end", T.TimestampType()),
+            pane_schema[key],
+            T.StructField("cnt", T.LongType()),
+            T.StructField("rnk", T.IntegerType()),
+        ]
+    )
+
+
+def _empty_ranking(spark: SparkSession, pane_schema: T.StructType, key: str) -> DataFrame:
+    return spark.createDataFrame([], _ranking_schema(pane_schema, key))

@@ -129,8 +129,8 @@ def test_url_stream_drops_and_counts_late_lines(spark, tmp_path, one_file_per_ba
     urls = {r.url for r in ranked.select("url").distinct().collect()}
     assert urls == {"/a", "/b"}
     total = hot_urls_stream_dropped(spark, str(folder)).filter(F.col("batch_id").isNull()).first()
-    # 23 lines plus the flush row that closes the last windows.
-    assert total.dropped_rows == 1 and total.input_rows == 24
+    # 23 lines plus the two flush rows that close the last windows.
+    assert total.dropped_rows == 1 and total.input_rows == 25
     keys = ranked.groupBy("window_end", "rnk").count()
     assert keys.filter("count > 1").count() == 0
 
