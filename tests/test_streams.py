@@ -146,3 +146,26 @@ def test_finalised_job_refuses_new_input(spark, sf0001, tmp_path, one_file_per_b
     _append(table_dir, chunks[2:], 2)
     with pytest.raises(RuntimeError, match="finalised over earlier input"):
         leaderboards.hot_items_stream(spark, str(folder))
+
+
+def test_ranking_closed_tumbling_windows(spark, sf0001, tmp_path, one_file_per_batch):
+    from eventlens.functions.timeexpr import interval_text
+    from eventlens.operators.ranking import leaders
+    from eventlens.operators.windows import tumbling_count
+    from eventlens.sources.tables import read_table_stream
+    from eventlens.streaming.runner import FLUSH_TIME, flush_source
+    from eventlens.streaming.windowed import rank_closed_windows
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    _append(folder / "user_behavior.parquet", _time_ordered_chunks(sf0001, parts=3), 0)
+    root = str(tmp_path / "job")
+    views = read_table_stream(spark, str(folder), "user_behavior", ["item_id", "behavior", "ts"])
+    views = views.filter("behavior = 'pv'").select("item_id", "ts")
+    flush = flush_source(spark, f"{root}/flush", views.schema)
+    stream = views.unionByName(flush).withWatermark("ts", interval_text("1 minute"))
+    counts = tumbling_count(stream, ["item_id"], "1 hour")
+    got = rank_closed_windows(counts, "window_end", "item_id", 5, root, (-1, FLUSH_TIME))
+    batch = spark.read.parquet(f"{folder}/user_behavior.parquet").filter("behavior = 'pv'")
+    want = leaders(tumbling_count(batch, ["item_id"], "1 hour"), "window_end", "item_id", 5)
+    _same(spark, got, want)
