@@ -6,7 +6,8 @@ shared storage every executor can reach.  When neither is set the session's
 warehouse folder is used.  Each job gets its own folder
 per input, named by a digest of the input's location, so runs over different
 inputs never share state and a rerun over the same input resumes from its
-checkpoint instead of starting again.
+checkpoint instead of starting again.  The folders sit under a layout
+version, so checkpoints of an older plan are never resumed by a newer one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+#: Version of the jobs' state and table layout.  A stream cannot resume from
+#: a checkpoint written by a different plan, so a change to a job's plan
+#: raises this and the job starts a fresh folder.
+LAYOUT_VERSION = 2
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write under."""
@@ -29,4 +35,4 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder of job ``job`` over input ``source``."""
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{work_root(spark)}/eventlens/{job}/{digest}"
+    return f"{work_root(spark)}/eventlens/v{LAYOUT_VERSION}/{job}/{digest}"
