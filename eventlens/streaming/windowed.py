@@ -129,8 +129,9 @@ def rank_sliding_windows(
     Each micro-batch appends the panes it closed to the job's pane table and
     ranks the windows whose panes are now all closed: those ending after the
     last pane closed by earlier batches and at most one slide after the last
-    pane it closed.  Their counts are summed from the pane table, reading only
-    the panes those windows cover (Parquet statistics skip older files).  A
+    pane it closed, found from a table of one row of pane bounds per batch.
+    Their counts are summed from the pane table, reading only the panes those
+    windows cover (Parquet statistics skip older files).  A
     replayed batch rewrites its own panes and rankings.  Returns the job's
     table: ``window_end, key, cnt, rnk``; ties go to the smaller key.
     """
@@ -150,17 +151,26 @@ def rank_sliding_windows(
     pane_schema = closed_panes.schema
     spark.createDataFrame([], pane_schema).write.mode("ignore").parquet(f"{pane_table}/batch_id=-1")
 
+    bounds_table = f"{root}/pane_bounds"
+    spark.createDataFrame([], BOUNDS_SCHEMA).write.mode("ignore").parquet(f"{bounds_table}/batch_id=-1")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, pane_table, batch_id)
-        stored = read_batches(spark, pane_table, pane_schema)
-        bounds = stored.filter(F.col("batch_id") <= F.lit(batch_id)).agg(
-            F.max(F.when(F.col("batch_id") < F.lit(batch_id), F.col("pane"))).alias("before"),
-            F.max(F.when(F.col("batch_id") == F.lit(batch_id), F.col("pane"))).alias("now"),
-            F.min("pane").alias("lowest"),
+        # One row per batch: the lowest and highest pane it closed.
+        own = spark.read.parquet(f"{pane_table}/batch_id={int(batch_id)}").agg(
+            F.min("pane").alias("lowest"), F.max("pane").alias("highest")
+        )
+        write_batch(own, bounds_table, batch_id)
+        earlier = read_batches(spark, bounds_table, BOUNDS_SCHEMA).filter(F.col("batch_id") <= F.lit(batch_id))
+        bounds = earlier.agg(
+            F.max(F.when(F.col("batch_id") < F.lit(batch_id), F.col("highest"))).alias("before"),
+            F.max(F.when(F.col("batch_id") == F.lit(batch_id), F.col("highest"))).alias("now"),
+            F.min("lowest").alias("lowest"),
         ).first()
         if bounds is None or bounds["now"] is None:
             write_batch(_empty_ranking(spark, pane_schema, key), table, batch_id)
             return
+        stored = read_batches(spark, pane_table, pane_schema)
         # Windows ending at panes first_end..last_end (exclusive ends) close now.
         first_end = bounds["lowest"] + 1 if bounds["before"] is None else bounds["before"] + 2
         last_end = bounds["now"] + 1
@@ -182,6 +192,9 @@ def rank_sliding_windows(
     return read_batches(spark, table, _ranking_schema(pane_schema, key)).select("window_end", key, "cnt", "rnk")
 
 
+BOUNDS_SCHEMA = T.StructType([T.StructField("lowest", T.LongType()), T.StructField("highest", T.LongType())])
+
+
 def _ranking_schema(pane_schema: T.StructType, key: str) -> T.StructType:
     return T.StructType(
         [
