@@ -26,10 +26,9 @@ from eventlens.operators.patterns import (
 )
 from eventlens.sources.sinks import routed
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.sources.workspace import job_dir
 from eventlens.streaming.keyed import Feed, apply_rule
 from eventlens.streaming.rules import ConsecutiveFailureRule, LoginFailureRule, NextEventRule, UnansweredRule
-from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_sink, replay_to_sink
+from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_sink, replay_root, replay_to_sink
 
 #: How long after a user's first failure the login alert waits for a success.
 LOGIN_DEADLINE = "5 seconds"
@@ -125,7 +124,7 @@ def _keyed_stream_job(
     partition_by: tuple[str, ...] = (),
     disorder: str = STREAM_DISORDER,
 ) -> DataFrame:
-    root = job_dir(spark, job, table_path(folder, table))
+    root = replay_root(spark, job, [table_path(folder, table)])
     events = read_table_stream(spark, folder, table, columns)
     flush = flush_source(spark, f"{root}/flush", events.schema)
     stream = prepare(events.unionByName(flush)).withWatermark(feed.ts, interval_text(disorder))

@@ -19,7 +19,7 @@ from eventlens.operators.windows import sliding_count, tumbling_count
 from eventlens.functions.timeexpr import interval_text, utc_date
 from eventlens.sources.tables import event_view, read_table, read_table_stream, table_path
 from eventlens.sources.workspace import job_dir
-from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_batches, run_batches, write_batch
+from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_batches, replay_root, run_batches, write_batch
 from eventlens.streaming.windowed import latest_versions, rank_sliding_windows
 
 
@@ -134,7 +134,7 @@ def hot_items_stream_of(
 
 def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`hot_items_sliding` on ``user_behavior`` read as a stream, each window ranked once it closes."""
-    root = job_dir(spark, "hot_items_stream", table_path(folder, "user_behavior"))
+    root = replay_root(spark, "hot_items_stream", [table_path(folder, "user_behavior")])
     events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"])
     views = page_views(events).select("item_id", "ts")
     return hot_items_stream_of(views, root, [table_path(folder, "user_behavior")])
@@ -152,8 +152,8 @@ def hot_items_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     """
     from eventlens.plans.ingest import ingested_behavior_path, ingested_behavior_stream
 
-    root = job_dir(spark, "hot_items_from_topic", table_path(folder, "behavior_records"))
     decoded = ingested_behavior_stream(spark, folder)
+    root = replay_root(spark, "hot_items_from_topic", [ingested_behavior_path(spark, folder)])
     views = decoded.filter(F.col("status") == F.lit("valid"))
     views = page_views(views.select("item_id", "behavior", "ts")).select("item_id", "ts")
     return hot_items_stream_of(views, root, [ingested_behavior_path(spark, folder)])

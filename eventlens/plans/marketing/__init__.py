@@ -13,8 +13,7 @@ from eventlens.operators.behavior import drop_behavior
 from eventlens.operators.windows import sliding_count
 from eventlens.functions.timeexpr import interval_text
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.sources.workspace import job_dir
-from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_source, read_sink, replay_to_sink
+from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_source, read_sink, replay_root, replay_to_sink
 
 WINDOW = "5 seconds"
 SLIDE = "1 second"
@@ -50,7 +49,7 @@ def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
     window, to a checkpointed table; a stopped run resumes with no row lost
     or repeated.
     """
-    root = job_dir(spark, "marketing_by_channel_stream", table_path(folder, "marketing_events"))
+    root = replay_root(spark, "marketing_by_channel_stream", [table_path(folder, "marketing_events")])
     events = read_table_stream(spark, folder, "marketing_events", ["channel", "behavior", "ts"])
     events = drop_behavior(events, "UNINSTALL")
     flush = flush_source(spark, f"{root}/flush", events.schema)

@@ -26,7 +26,7 @@ from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.sources.workspace import job_dir
 from eventlens.streaming.keyed import Feed, apply_rule
 from eventlens.streaming.rules import ReconcileRule
-from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_sink, replay_to_sink, run_to_sink
+from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_sink, replay_root, replay_to_sink, run_to_sink
 
 #: How far apart an order payment and its confirmation may be.
 TOLERANCE = "5 seconds"
@@ -152,7 +152,9 @@ def order_pay_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
     ``status=matched``, ``status=unmatched_order`` and
     ``status=unmatched_pay`` of the job's table.
     """
-    root = job_dir(spark, "order_pay_reconcile_stream", table_path(folder, "order_events"))
+    root = replay_root(
+        spark, "order_pay_reconcile_stream", [table_path(folder, "order_events"), table_path(folder, "pay_events")]
+    )
     orders, pays = _stream_sides(spark, folder)
     sides = orders.select("order_id", F.lit("order").alias("side"), F.col("order_ts").alias("ts")).unionByName(
         pays.select("order_id", F.lit("pay").alias("side"), F.col("pay_ts").alias("ts"))

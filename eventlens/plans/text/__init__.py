@@ -17,8 +17,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.text import explode_tokens
 from eventlens.operators.windows import tumbling_count
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.sources.workspace import job_dir
-from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_source, read_sink, replay_to_sink
+from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_source, read_sink, replay_root, replay_to_sink
 from eventlens.streaming.watermarks import watermark_ascending, with_processing_time
 
 
@@ -49,7 +48,7 @@ def word_count_windowed(spark: SparkSession, folder: str, size: str = "5 seconds
     closes the last windows of the replay.  The counts land in a checkpointed table, so a stopped run
     resumes and a rerun over the same input adds nothing.
     """
-    root = job_dir(spark, "word_count_windowed", table_path(folder, "text_lines"))
+    root = replay_root(spark, "word_count_windowed", [table_path(folder, "text_lines")])
     lines = read_table_stream(spark, folder, "text_lines", ["arrived_at", "value"])
     flush = flush_source(spark, f"{root}/flush", lines.schema)
     stream = watermark_ascending(lines.unionByName(flush), "arrived_at")
@@ -102,7 +101,7 @@ def word_count_totals(spark: SparkSession, folder: str, size: str = "5 seconds")
 
 
 def _totals_root(spark: SparkSession, folder: str) -> str:
-    return job_dir(spark, "word_count_totals", table_path(folder, "text_lines"))
+    return replay_root(spark, "word_count_totals", [table_path(folder, "text_lines")])
 
 
 def word_count_windows(spark: SparkSession, folder: str) -> DataFrame:

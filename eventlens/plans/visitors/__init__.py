@@ -28,6 +28,7 @@ from eventlens.streaming.runner import (
     before_flush,
     flush_source,
     read_sink,
+    replay_root,
     replay_to_sink,
     run_batches,
 )
@@ -93,7 +94,7 @@ def unique_visitors_hourly_stream(spark: SparkSession, folder: str) -> DataFrame
     viewer of each open hour.  Results go to a checkpointed table; a stopped
     run resumes with no hour lost or repeated.
     """
-    root = job_dir(spark, "unique_visitors_hourly_stream", table_path(folder, "user_behavior"))
+    root = replay_root(spark, "unique_visitors_hourly_stream", [table_path(folder, "user_behavior")])
     views = _view_stream(spark, folder, root)
     per_user = views.groupBy(F.window("ts", "1 hour").alias("hour"), "user_id").agg(F.count(F.lit(1)).alias("n"))
     per_user = per_user.select(F.window_time("hour").alias("hour_time"), "user_id")

@@ -16,8 +16,7 @@ from eventlens.operators.ranking import leaders
 from eventlens.operators.reports import leaderboard_report
 from eventlens.operators.windows import sliding_count, tumbling_count
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.sources.workspace import job_dir
-from eventlens.streaming.runner import FLUSH_TIME, flush_source
+from eventlens.streaming.runner import FLUSH_TIME, flush_source, replay_root
 from eventlens.streaming.watermarks import watermark_bounded
 from eventlens.streaming.windowed import rank_sliding_windows, read_progress
 
@@ -61,7 +60,7 @@ URL_STREAM_DISORDER = "1 second"
 
 
 def _hot_urls_stream_root(spark: SparkSession, folder: str) -> str:
-    return job_dir(spark, "hot_urls_stream", table_path(folder, "access_lines"))
+    return replay_root(spark, "hot_urls_stream", [table_path(folder, "access_lines")])
 
 
 def hot_urls_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,10 @@ It must pass every filter of the job so that it reaches the watermark, and
 outputs derived from it lie at or after :data:`FLUSH_TIME` and are removed
 when the sink is read.  Once flushed, a job's watermark stays in the far
 future, so rows appended to its input afterwards are dropped as late: a
-flushed job's table is final for its input; each flush records the input's
-files, and a later run over changed input stops with an error rather than
-lose the new rows (see :func:`check_input_unchanged`).  Jobs whose input keeps growing
+flushed job's table is final for its input.  Each flush records the
+input's files; a later run over changed input starts a new generation of the
+job's folder (see :func:`replay_root`) and recomputes over the whole input,
+so the result still covers every row.  Jobs whose input keeps growing
 set the session option ``spark.eventlens.stream.finalFlush`` to ``false``;
 each run then emits only the windows and deadlines its input has closed and
 the next run carries on from the checkpoint.
@@ -83,13 +84,42 @@ def _flushed(spark: SparkSession, flush_folder: str) -> bool:
         return False
 
 
+def replay_root(spark: SparkSession, job: str, inputs: Sequence[str]) -> str:
+    """Folder of replayed stream job ``job`` over the tables ``inputs``.
+
+    Generations ``gen=0, 1, ...`` sit under the job's folder (see
+    :func:`eventlens.sources.workspace.job_dir`).  The first generation that
+    is not yet flushed, or was flushed over exactly the current input files,
+    is used: a stopped run resumes there, and a finished one is read back.
+    When every generation was flushed over other files, the next one starts
+    and the stream recomputes over the whole input, since a flushed
+    watermark would drop the new rows.
+    """
+    from eventlens.sources.workspace import job_dir
+
+    base = job_dir(spark, job, ",".join(inputs))
+    current: list[str] | None = None
+    generation = 0
+    while True:
+        root = f"{base}/gen={generation}"
+        flush_folder = f"{root}/flush"
+        if not _flushed(spark, flush_folder):
+            return root
+        if current is None:
+            current = _input_files(spark, inputs)
+        recorded = sorted(r.file for r in spark.read.parquet(_listing_path(flush_folder)).collect())
+        if recorded == current:
+            return root
+        generation += 1
+
+
 def check_input_unchanged(spark: SparkSession, flush_folder: str, inputs: Sequence[str]) -> None:
     """Stop a run of a flushed job whose input files changed since the flush.
 
     The flush left the job's watermark in the far future, so new rows would
-    be dropped as late.  The error names the ways on: a new checkpoint folder
-    (``spark.checkpoint.dir``) to recompute from the whole input, or
-    ``spark.eventlens.stream.finalFlush=false`` for growing input.
+    be dropped as late.  :func:`replay_root` picks a fresh generation for
+    changed input, so this only fires when the input changes between picking
+    the folder and running the stream.
     """
     if not inputs or not _flushed(spark, flush_folder):
         return

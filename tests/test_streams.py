@@ -135,17 +135,19 @@ def test_url_stream_drops_and_counts_late_lines(spark, tmp_path, one_file_per_ba
     assert keys.filter("count > 1").count() == 0
 
 
-def test_finalised_job_refuses_new_input(spark, sf0001, tmp_path, one_file_per_batch):
+def test_finished_job_recomputes_over_appended_input(spark, sf0001, tmp_path, one_file_per_batch):
     chunks = _time_ordered_chunks(sf0001)
     folder = tmp_path / "tables"
     folder.mkdir()
     table_dir = folder / "user_behavior.parquet"
     _append(table_dir, chunks[:2], 0)
-    first = leaderboards.hot_items_stream(spark, str(folder)).count()
-    assert leaderboards.hot_items_stream(spark, str(folder)).count() == first
+    first = leaderboards.hot_items_stream(spark, str(folder))
+    _same(spark, first, leaderboards.hot_items_sliding(spark, str(folder)))
     _append(table_dir, chunks[2:], 2)
-    with pytest.raises(RuntimeError, match="finalised over earlier input"):
-        leaderboards.hot_items_stream(spark, str(folder))
+    again = leaderboards.hot_items_stream(spark, str(folder))
+    _same(spark, again, leaderboards.hot_items_sliding(spark, str(folder)))
+    # A rerun over the same input reads the same generation back.
+    _same(spark, leaderboards.hot_items_stream(spark, str(folder)), leaderboards.hot_items_sliding(spark, str(folder)))
 
 
 def test_ranking_closed_tumbling_windows(spark, sf0001, tmp_path, one_file_per_batch):
