@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.sources.workspace import work_root
@@ -26,3 +27,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(spark, purpose)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The storage that ``uri`` lies on and its path there, for tasks that read or write plain files."""
+    path = uri.removeprefix("file:")
+    if path != uri or "://" not in uri:
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    return fs.FileSystem.from_uri(uri)

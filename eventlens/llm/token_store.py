@@ -21,14 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlens.llm import tokens
-from eventlens.llm.scratch import new_folder, written
+from eventlens.llm.scratch import file_system, new_folder, written
 
 MAGIC = b"ELTK"
 #: Every so many numbers, the position of their bit is kept.
@@ -89,15 +88,11 @@ class EliasFano:
         return [self.low.tobytes(), self.high.tobytes(), self.samples.tobytes()]
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
-
-
 class ShardFile:
     """Reads one shard file; only the footer and the boundaries are loaded at once."""
 
     def __init__(self, uri: str) -> None:
-        files, path = _file_system(uri)
+        files, path = file_system(uri)
         self.file = files.open_input_file(path)
         size = self.file.size()
         tail = self.file.read_at(8, size - 8)
@@ -147,7 +142,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, folder:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
-        files, root = _file_system(folder)
+        files, root = file_system(folder)
         name = f"ids-{shard:06d}-{uuid.uuid4().hex}.bin"
         doc_ids, ends, out = [], [np.zeros(1, dtype=np.int64)], None
         for batch in batches:
