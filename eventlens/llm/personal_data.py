@@ -132,24 +132,30 @@ def _neighbours(found: DataFrame, reach: int) -> DataFrame:
 def _revealing(documents: DataFrame, found: DataFrame, limits: Disclosure) -> DataFrame:
     """Spans of revealing terms: ``doc_id``, ``text_key`` and ``terms``, an array of spans."""
     near = written(_neighbours(found, limits.reach), "neighbours")
+    total = F.lit(float(documents.count()))
     together = near.groupBy("value", "term").agg(F.countDistinct("surroundings").alias("together"))
     values = near.groupBy("value").agg(F.countDistinct("surroundings").alias("value_count"))
-    pairs = written(together.where(F.col("together") >= limits.support).join(values, "value"), "pairs")
+    beside = near.groupBy("term").agg(F.countDistinct("doc_id").alias("beside"))
+
+    def share(count: str) -> Column:
+        """Mutual information of term and value over the value's information, with the term in ``count`` texts."""
+        shared = F.log(F.col("together") * total / (F.col(count) * F.col("value_count")))
+        return shared / F.log(total / F.col("value_count"))
+
+    # A term is in at least as many texts as stand beside a value, and its share falls with that number: most terms
+    # are out before the corpus is searched for them.
+    pairs = together.where(F.col("together") >= limits.support).join(values, "value").join(beside, "term")
+    pairs = written(pairs.where(share("beside") >= limits.generalise), "pairs")
+    if pairs.isEmpty():
+        return near.limit(0).select("doc_id", "text_key", F.array().cast(_SPAN).alias("terms"))
     terms = pairs.select("term").distinct()
+    lower = F.lower(F.col("text").cast("string"))
     words = documents.select(
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term")
+        F.explode(F.array_distinct(F.regexp_extract_all(lower, F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term")
     )
-    few = pairs.count()
-    if few == 0:
-        return near.limit(0).select("doc_id", "text_key", F.array().cast(_SPAN).alias("terms"))
-    if few <= limits.broadcast_rows:
-        counts = words.join(F.broadcast(terms), "term").groupBy("term").count()
-    else:
-        counts = words.groupBy("term").count().join(terms, "term")
-    total = documents.count()
-    information = F.log(F.lit(float(total)) / F.col("value_count"))
-    shared = F.log(F.col("together") * F.lit(float(total)) / (F.col("count") * F.col("value_count")))
-    scored = pairs.join(counts, "term").withColumn("share", shared / information)
+    # Counted first, so that the join meets each word once and not once for every text.
+    counts = words.groupBy("term").count().join(terms, "term")
+    scored = pairs.join(counts, "term").withColumn("share", share("count"))
     chosen = scored.where(F.col("share") >= limits.generalise).select("value", "term", "share")
     kind = F.when(F.col("share") >= limits.remove, F.lit(REMOVED)).otherwise(F.lit(GENERALISED))
     span = F.struct("start", kind.alias("kind"), "end", F.col("term").alias("found"))
