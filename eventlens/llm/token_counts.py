@@ -57,7 +57,8 @@ def count_tokens(files: DataFrame, end_id: int, width: int = 2, block_ids: int =
                 )
 
     found = written(
-        blocks.repartition("path", "block").mapInArrow(search, "path string, n_ids long, block long, ends array<long>")
+        blocks.repartition(-(-max(1, blocks.count()) // 4))  # the rows are small, the blocks behind them are not
+        .mapInArrow(search, "path string, n_ids long, block long, ends array<long>")
         .withColumns({"n_ends": F.size("ends"), "last_end": F.element_at("ends", F.when(F.size("ends") > 0, -1))}),
         "document_ends",
     )

@@ -212,7 +212,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     return (
         placed.select("file", "first")
-        .repartition(F.col("file"))
+        .repartition(max(1, files.count()))  # the rows are few and small, the files behind them aren't
         .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
     )
 

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from eventlens.llm import words
 
-#: Slots of the cache, and ids it holds before it starts again; about 100 MB.
+#: Slots of the cache, and ids it holds before it starts again; about 70 MB.
 CACHE_SLOTS = 1 << 21
 CACHE_IDS = 1 << 23
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text scanned at once; a longer text is scanned alone.
-SCAN_BYTES = 1 << 20
+SCAN_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
@@ -193,3 +193,4 @@ def scan(
             )
             row = stop
         base += n
+    pa.default_memory_pool().release_unused()
