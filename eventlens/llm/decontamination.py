@@ -46,26 +46,36 @@ class Match:
     items_per_pass: int = 20_000
 
 
-def simhashes(texts: words.Texts, hashes: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of every window of ``size`` words (at most 255) in the whole slice.
+class SimHashes:
+    """SimHash of every window of words in a slice, for any window of at most 255 words.
 
     Words of under four bytes carry no weight.  Eight counters share a 64-bit
     number, one byte each, and a window's counts are the difference of two
-    running sums: the bytes can't overflow into each other.
+    running sums: the bytes can't overflow into each other.  The sums are made
+    once for all window lengths.
     """
-    n = max(0, len(hashes) - size + 1)
-    heavy = texts.ends - texts.starts >= 4
-    weights = np.concatenate([[0], np.cumsum(heavy)])
-    # Added to a counter, it sets the top bit when more than half of the weighted words have the bit.
-    lift = (127 - (weights[size:][:n] - weights[:n]) // 2).astype(np.uint64) * _LANES
-    hashes = np.where(heavy, hashes, np.uint64(0))
-    out = np.zeros(n, dtype=np.uint64)
-    total = np.zeros(len(hashes) + 1, dtype=np.uint64)
-    for k in range(8):
-        np.cumsum((hashes >> np.uint64(k)) & _LANES, out=total[1:])
-        counts = total[size:][:n] - total[:n] + lift
-        out |= ((counts >> np.uint64(7)) & _LANES) << np.uint64(k)
-    return out
+
+    def __init__(self, texts: words.Texts, hashes: np.ndarray) -> None:
+        heavy = texts.ends - texts.starts >= 4
+        self.weights = np.concatenate([[0], np.cumsum(heavy)])
+        hashes = np.where(heavy, hashes, np.uint64(0))
+        self.sums = np.zeros((8, len(hashes) + 1), dtype=np.uint64)
+        for k in range(8):
+            np.cumsum((hashes >> np.uint64(k)) & _LANES, out=self.sums[k, 1:])
+
+    def windows(self, size: int) -> np.ndarray:
+        n = max(0, len(self.weights) - size)
+        # Added to a counter, it sets the top bit when more than half of the weighted words have the bit.
+        lift = (127 - (self.weights[size:][:n] - self.weights[:n]) // 2).astype(np.uint64) * _LANES
+        out = np.zeros(n, dtype=np.uint64)
+        tops = _LANES << np.uint64(7)
+        for k in range(8):
+            counts = self.sums[k, size:][:n] - self.sums[k, :n]
+            counts += lift
+            counts &= tops
+            counts >>= np.uint64(7 - k)
+            out |= counts
+        return out
 
 
 class MultiIndex:
@@ -136,7 +146,7 @@ class _Items:
             # Shorter than the item, so that a change near one end leaves the window at the other end as it was.
             size = n if exact else min(-(-4 * shortest // 5), match.longest_window)
             hashes = texts.word_hashes()
-            prints = simhashes(texts, hashes, size)
+            prints = SimHashes(texts, hashes).windows(size)
             for offset in sorted({0, n - size}):
                 classes[size, exact].append((prints[offset], len(self.ids), offset))
             self.ids.append(item_id)
@@ -153,8 +163,9 @@ class _Items:
         hashes, bounds, match = texts.word_hashes(), texts.word_offsets, self.match
         owners = np.repeat(np.arange(texts.n), texts.n_words)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        sums = SimHashes(texts, hashes)
         for size, index, items, offsets in self.classes:
-            prints = simhashes(texts, hashes, size)
+            prints = sums.windows(size)
             inside = np.flatnonzero(owners[: len(prints)] == owners[size - 1 :][: len(prints)])
             pairs = index.search(prints[inside])
             for at, entry in zip(inside[pairs[:, 0]].tolist(), pairs[:, 1].tolist(), strict=True):
