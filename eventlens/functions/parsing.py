@@ -13,7 +13,7 @@ whole-stage code generation and costs one pass over the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The whitespace characters a word split breaks at: space, tab, line feed,
@@ -46,7 +46,8 @@ def split_fields(text: Column | str, separator: str) -> Column:
     and a string of separators only gives an empty array; null stays null.
     """
     text = _col(text)
-    trimmed = F.regexp_replace(text, f"{separator}+\\z", "")
+    plain = separator in (",", " ")  # not a pattern, and trimmed without one
+    trimmed = F.rtrim(text, F.lit(separator)) if plain else F.regexp_replace(text, f"{separator}+\\z", "")
     return (
         F.when(text == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))
@@ -64,77 +65,92 @@ def _integer(field: Column, kind: str) -> Column:
     return F.when(field.rlike(INTEGER_TEXT), field.try_cast(kind))
 
 
-def decode_behavior_line(text: Column | str) -> list[Column]:
-    """Columns decoded from a ``user_id,item_id,category_id,behavior,seconds`` line.
+def _with_fields(df: DataFrame, column: str, separator: str) -> DataFrame:
+    """``df`` with the fields of each line in ``_fields``.
 
-    Returns ``user_id, item_id, category_id, behavior, ts, reason``.  A line
-    is valid when it has at least five comma-separated fields, fields 1, 2
-    and 5 are 64-bit and field 3 a 32-bit integer (optional sign, digits
-    only), and the seconds fit a timestamp; ``reason`` is then null.  Field 4
-    is kept verbatim and fields after the fifth are ignored.  On an invalid
-    line every decoded column is null and ``reason`` says what is wrong.
+    The array goes through ``explode`` of a single element, below which Spark
+    pushes no filter: a filter on decoded values would split the line again.
     """
-    fields = split_fields(text, ",")
+    return df.select("*", F.explode(F.array(split_fields(column, separator))).alias("_fields"))
 
-    def get(i: int) -> Column:
-        return F.get(fields, i)
 
-    user_id = _integer(get(0), "bigint")
-    item_id = _integer(get(1), "bigint")
-    category_id = _integer(get(2), "int")
-    seconds = _integer(get(4), "bigint")
+def decode_behavior_lines(df: DataFrame, column: str) -> DataFrame:
+    """Decode the ``user_id,item_id,category_id,behavior,seconds`` lines in ``column``.
+
+    Adds ``user_id, item_id, category_id, behavior, ts, reason`` to ``df``.  A
+    line is valid when it has at least five comma-separated fields, fields 1, 2
+    and 5 are 64-bit and field 3 a 32-bit integer (optional sign, digits only),
+    and the seconds fit a timestamp; ``reason`` is then null.  Field 4 is kept
+    verbatim and fields after the fifth are ignored.  On an invalid line every
+    decoded column is null and ``reason`` says what is wrong.
+
+    The fields and then the parsed values are columns of their own, so that
+    each line is split once however many columns are read from it.
+    """
+    text = F.col(column)
+    split = _with_fields(df, column, ",")
+    parsed = split.select(
+        "*",
+        _integer(F.get("_fields", 0), "bigint").alias("_user"),
+        _integer(F.get("_fields", 1), "bigint").alias("_item"),
+        _integer(F.get("_fields", 2), "int").alias("_category"),
+        _integer(F.get("_fields", 4), "bigint").alias("_seconds"),
+    )
+    in_range = F.col("_seconds").between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     reason = (
-        F.when(_col(text).isNull(), F.lit("no value"))
-        .when(F.size(fields) < 5, F.lit("fewer than five fields"))
-        .when(user_id.isNull(), F.lit("user_id is not a 64-bit integer"))
-        .when(item_id.isNull(), F.lit("item_id is not a 64-bit integer"))
-        .when(category_id.isNull(), F.lit("category_id is not a 32-bit integer"))
-        .when(seconds.isNull(), F.lit("time is not whole seconds"))
-        .when(F.abs(seconds) > F.lit(MAX_EPOCH_SECONDS), F.lit("time out of range"))
+        F.when(text.isNull(), F.lit("no value"))
+        .when(F.size("_fields") < 5, F.lit("fewer than five fields"))
+        .when(F.col("_user").isNull(), F.lit("user_id is not a 64-bit integer"))
+        .when(F.col("_item").isNull(), F.lit("item_id is not a 64-bit integer"))
+        .when(F.col("_category").isNull(), F.lit("category_id is not a 32-bit integer"))
+        .when(F.col("_seconds").isNull(), F.lit("time is not whole seconds"))
+        .when(~in_range, F.lit("time out of range"))
+    )
+    judged = parsed.select("*", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    return judged.select(
+        *df.columns,
+        F.when(valid, F.col("_user")).alias("user_id"),
+        F.when(valid, F.col("_item")).alias("item_id"),
+        F.when(valid, F.col("_category")).alias("category_id"),
+        F.when(valid, F.get("_fields", 3)).alias("behavior"),
+        F.when(valid & in_range, F.timestamp_seconds("_seconds")).alias("ts"),
+        "reason",
     )
-    valid = reason.isNull()
-    return [
-        F.when(valid, user_id).alias("user_id"),
-        F.when(valid, item_id).alias("item_id"),
-        F.when(valid, category_id).alias("category_id"),
-        F.when(valid, get(3)).alias("behavior"),
-        F.when(valid, F.timestamp_seconds(seconds)).alias("ts"),
-        reason.alias("reason"),
-    ]
-
-
-def decode_access_line(text: Column | str) -> list[Column]:
-    """Columns decoded from an ``IP - USER dd/MM/yyyy:HH:mm:ss ZONE METHOD URL`` line.
-
-    Returns ``ip, user_id, ts, method, url, reason``.  The line is split at
-    each single space (trailing empty fields dropped); it is valid with at
+
+
+def decode_access_log(df: DataFrame, column: str) -> DataFrame:
+    """Decode the ``IP - USER dd/MM/yyyy:HH:mm:ss ZONE METHOD URL`` lines in ``column``.
+
+    Adds ``ip, user_id, ts, method, url, reason`` to ``df``.  The line is split
+    at each single space (trailing empty fields dropped); it is valid with at
     least seven fields and a field 3 that is exactly ``dd/MM/yyyy:HH:mm:ss``
     naming a real calendar time, read as UTC.  Field 4 (the zone) and fields
     after 6 are ignored.  Fields are kept verbatim.  On an invalid line every
     decoded column is null and ``reason`` says what is wrong.
     """
-    fields = split_fields(text, " ")
-
-    def get(i: int) -> Column:
-        return F.get(fields, i)
-
-    when = get(3)
+    text = F.col(column)
+    split = _with_fields(df, column, " ")
+    when = F.get("_fields", 3)
     ts = F.try_to_timestamp(F.concat(when, F.lit(" +0000")), F.lit(f"{LOG_TIME_PATTERN} xx"))
+    parsed = split.select("*", F.when(when.rlike(LOG_TIME_TEXT), ts).alias("_time"))
     reason = (
-        F.when(_col(text).isNull(), F.lit("no line"))
-        .when(F.size(fields) < 7, F.lit("fewer than seven fields"))
+        F.when(text.isNull(), F.lit("no line"))
+        .when(F.size("_fields") < 7, F.lit("fewer than seven fields"))
         .when(~when.rlike(LOG_TIME_TEXT), F.lit(f"time is not {LOG_TIME_PATTERN}"))
-        .when(ts.isNull(), F.lit("no such calendar time"))
+        .when(F.col("_time").isNull(), F.lit("no such calendar time"))
+    )
+    judged = parsed.select("*", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    return judged.select(
+        *df.columns,
+        F.when(valid, F.get("_fields", 0)).alias("ip"),
+        F.when(valid, F.get("_fields", 2)).alias("user_id"),
+        F.when(valid, F.col("_time")).alias("ts"),
+        F.when(valid, F.get("_fields", 5)).alias("method"),
+        F.when(valid, F.get("_fields", 6)).alias("url"),
+        "reason",
     )
-    valid = reason.isNull()
-    return [
-        F.when(valid, get(0)).alias("ip"),
-        F.when(valid, get(2)).alias("user_id"),
-        F.when(valid, ts).alias("ts"),
-        F.when(valid, get(5)).alias("method"),
-        F.when(valid, get(6)).alias("url"),
-        reason.alias("reason"),
-    ]
 
 
 def encode_behavior_line(

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 
 def _shrink(summary: pd.DataFrame, group: str, k: int) -> pd.DataFrame:
@@ -81,10 +82,10 @@ def frequent_items(
     rows = df.select(F.col(group).alias("_group"), F.col(item).cast("long").alias("_item"))
     summaries = rows.mapInPandas(lambda it: _summarise(it, k), schema)
     merged = summaries.groupBy("_group", "_item", "_total").agg(F.sum("c").alias("c"))
-    totals = merged.filter("_total").select("_group", F.col("c").alias("_n"))
-    counters = merged.filter(~F.col("_total")).drop("_total")
+    # Few rows are left, so a window hands each group's total on; a join would run the summaries twice.
+    total = F.max(F.when(F.col("_total"), F.col("c"))).over(Window.partitionBy("_group"))
     cutoff = (F.lit(support) - F.lit(1.0 / (k + 1))) * F.col("_n")
-    found = counters.join(totals, "_group").filter(F.col("c") >= cutoff)
+    found = merged.withColumn("_n", total).filter(~F.col("_total") & (F.col("c") >= cutoff))
     return found.select(
         F.col("_group").alias(group), F.col("_item").alias(item), F.col("c").cast("long").alias("est_cnt")
     )

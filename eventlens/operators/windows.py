@@ -137,25 +137,3 @@ def pane_sum(panes: DataFrame, pane_col: str, value_col: str, per_window: int, s
         *keys,
         value_col,
     )
-
-
-def window_apply(
-    df: DataFrame,
-    keys: Sequence[str],
-    fn,
-    schema,
-    size: str,
-    slide: str | None = None,
-    ts: str = "ts",
-) -> DataFrame:
-    """Call ``fn`` on all rows of each key and window, as one pandas DataFrame.
-
-    ``fn`` gets the rows with ``window_start``, ``window_end`` and the key
-    columns and returns rows of ``schema``.  It is the general per-window
-    callback for logic no built-in aggregate states; each group is held in
-    one task's memory, so it suits windows of bounded size, and the jobs of
-    this library use :func:`window_aggregate` instead.
-    """
-    win = F.window(ts, interval_text(size), interval_text(slide) if slide else None)
-    rows = window_bounds(df.select(win.alias("window"), *df.columns))
-    return rows.groupBy("window_start", "window_end", *keys).applyInPandas(fn, schema)

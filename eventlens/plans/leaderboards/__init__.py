@@ -6,6 +6,8 @@ read ``user_behavior`` (``user_id, item_id, category_id, behavior, ts``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from eventlens.operators.reports import leaderboard_report
 from eventlens.operators.sliding_top import sliding_leaders
 from eventlens.operators.windows import sliding_count, tumbling_count
 from eventlens.functions.timeexpr import interval_text, utc_date
+from eventlens.sources.sinks import write_result
 from eventlens.sources.tables import event_view, read_table, read_table_stream, table_path
 from eventlens.sources.workspace import job_dir
 from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_batches, replay_root, run_batches, write_batch
@@ -53,8 +56,15 @@ def hot_items_sliding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_items_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sliding window's top three items as one readable text block."""
-    return leaderboard_report(hot_items_sliding(spark, folder), "item_id", "item", count_label="views")
+    """Each sliding window's top three items as one readable text block.
+
+    The reports are written to a new labelled table of the job, one row per
+    window, and returned from there.
+    """
+    report = leaderboard_report(hot_items_sliding(spark, folder), "item_id", "item", count_label="views")
+    path = f"{job_dir(spark, 'hot_items_report', table_path(folder, 'user_behavior'))}/runs/{uuid.uuid4().hex}"
+    write_result(report, path, label="hot items")
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def hot_categories_sliding(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,3 +142,27 @@ def running_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
     run_batches(new_offsets, handle, f"{root}/checkpoint", output_mode="update")
     return read_latest(spark, table, schema, ["window_end"])
+
+
+def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """For each viewed item, how many of its viewers later put it in the cart, and how many bought it.
+
+    A viewer counts when the last such event is not before the first view, so
+    one row per item and user is enough, whatever the number of events.
+    """
+    events = read_table(spark, folder, "user_behavior", ["user_id", "item_id", "behavior", "ts"])
+
+    def when(behavior: str):
+        return F.when(F.col("behavior") == behavior, F.col("ts"))
+
+    pairs = (
+        events.filter(F.col("behavior").isin("pv", "cart", "buy"))
+        .groupBy("item_id", "user_id")
+        .agg(F.min(when("pv")).alias("viewed"), F.max(when("cart")).alias("carted"), F.max(when("buy")).alias("bought"))
+        .filter("viewed is not null")
+    )
+    return pairs.groupBy("item_id").agg(
+        F.count("*").alias("viewers"),
+        F.count_if(F.col("carted") >= F.col("viewed")).alias("carted"),
+        F.count_if(F.col("bought") >= F.col("viewed")).alias("bought"),
+    )

@@ -32,9 +32,10 @@ def route_by_status(df: DataFrame, path: str, column: str = "status") -> None:
 def read_routes(spark: SparkSession, path: str, schema, column: str = "status", *values: str) -> DataFrame:
     """Rows of a routed table, all of them or only those of the given ``values``.
 
-    The columns come back in the order of ``schema``.
+    The columns come back in the order of ``schema``, also when the table was
+    written from no rows and so holds no file.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.schema(schema).parquet(path)
     if values:
         df = df.filter(F.col(column).isin(*values))
     return df.select(*[f.name for f in schema.fields])

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.operators.ingest import decode_behavior_records
-from eventlens.operators.windows import sliding_count, window_apply
+from eventlens.operators.ingest import decode_access_lines, decode_behavior_records, valid_rows
 from eventlens.sources.feeds import read_lines, read_topic
-from eventlens.sources.sinks import read_latest, upsert_latest
+from eventlens.sources.sinks import read_latest, routed, upsert_latest
 
 
 def test_read_lines_batch_and_stream(spark, tmp_path):
@@ -54,15 +52,22 @@ def test_upsert_keeps_the_latest_version_and_replays_are_harmless(spark, tmp_pat
     assert before == {"a": 1, "b": 1}
 
 
-def test_window_apply_matches_window_count(spark):
-    base = dt.datetime(2024, 1, 1)
-    rows = [(k, base + dt.timedelta(seconds=s)) for k, s in [("x", 0), ("x", 3), ("y", 4), ("x", 7), ("y", 12)]]
-    df = spark.createDataFrame(rows, "k string, ts timestamp")
-    schema = "window_end timestamp, k string, cnt long"
+def test_routes_of_an_empty_result_read_back(spark):
+    empty = spark.createDataFrame([], "k string, status string")
+    assert routed(spark, empty, "empty_routes", "nowhere").collect() == []
 
-    def count_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"window_end": pdf["window_end"].iloc[:1], "k": pdf["k"].iloc[:1], "cnt": [len(pdf)]})
 
-    got = window_apply(df, ["k"], count_rows, schema, "10 seconds", "5 seconds")
-    want = sliding_count(df, ["k"], "10 seconds", "5 seconds").select("window_end", "k", "cnt")
-    assert sorted(got.collect()) == sorted(want.collect())
+def test_extreme_seconds_are_quarantined(spark):
+    seconds = ("-9223372036854775808", "9223372036854775807", "5")
+    rows = [(0, i, None, bytearray(f"1,2,3,pv,{s}", "ascii")) for i, s in enumerate(seconds)]
+    records = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
+    found = {r.offset: r.reason for r in decode_behavior_records(records).collect()}
+    assert found == {0: "time out of range", 1: "time out of range", 2: None}
+
+
+def test_a_filter_on_decoded_values_splits_each_line_once(spark):
+    lines = spark.createDataFrame([("1.1.1.1 - u1 01/01/2024:00:00:00 +0000 GET /",)], "value string")
+    views = valid_rows(decode_access_lines(lines)).select("url", "ts")
+    assert views.count() == 1
+    plan = views._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") <= 2

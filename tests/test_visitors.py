@@ -16,6 +16,7 @@ ORACLE_JOBS = [
     "unique_visitors_sliding",
     "unique_visitors_bitmap_sliding",
     "item_unique_visitors_daily",
+    "item_conversion",
     "unique_visitors_hourly_stream",
     "running_unique_visitors",
 ]
