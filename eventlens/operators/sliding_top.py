@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.timeexpr import duration_us, epoch_us, floor_to, from_epoch_us
 from eventlens.operators.ranking import leaders
+from eventlens.operators.windows import row_count, within_time_range
 
 
 def _floor_div(c: Column, step: int) -> Column:
@@ -58,6 +59,7 @@ def sliding_leaders(
     count_col: str = "cnt",
     rank_col: str = "rnk",
     blocks_per_window: int = 2,
+    weight: str | None = None,
 ) -> DataFrame:
     """Top ``n`` values of ``key`` per sliding window by row count, ties to the smaller key.
 
@@ -65,7 +67,8 @@ def sliding_leaders(
     :func:`eventlens.operators.ranking.leaders` over
     :func:`eventlens.operators.windows.sliding_count`.  ``size`` must be a
     whole number of slides; ``blocks_per_window`` (``m``) is lowered until it
-    divides the number of slides per window.
+    divides the number of slides per window.  With ``weight`` each row counts
+    that many times.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us != 0:
@@ -76,9 +79,8 @@ def sliding_leaders(
         m -= 1
     per = per_window // m
 
-    panes = df.groupBy(floor_to(epoch_us(ts), slide_us).alias("pane"), F.col(key)).agg(
-        F.count(F.lit(1)).alias("pc")
-    )
+    kept = df.filter(within_time_range(ts, 2 * size_us))
+    panes = kept.groupBy(floor_to(epoch_us(ts), slide_us).alias("pane"), F.col(key)).agg(row_count(weight).alias("pc"))
     panes = panes.withColumn("block", _floor_div(F.col("pane"), per))
 
     # Upper bound per key and group: its count over blocks g - m to g.

@@ -23,6 +23,32 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.timeexpr import duration_us, epoch_us, floor_to, from_epoch_us, interval_text
 
+_LATEST_US = 2**63 - 1
+
+
+def within_time_range(ts: str, size_us: int) -> Column:
+    """Whether every window of ``size_us`` around ``ts`` begins and ends at a time that a timestamp can hold."""
+    return epoch_us(ts).between(-_LATEST_US + size_us, _LATEST_US - size_us)
+
+
+def row_count(weight: str | None) -> Column:
+    """Number of rows, or the sum of ``weight`` where each row stands for so many."""
+    return F.count(F.lit(1)) if weight is None else F.sum(weight)
+
+
+def pane_counts(df: DataFrame, keys: Sequence[str | Column], length: str, ts: str = "ts") -> DataFrame:
+    """Rows per key and stretch of ``length``: ``ts`` (its start), keys and ``n``.
+
+    Counts of several parts of a table can be put together and handed to the
+    window counts below with ``weight="n"``, for windows that begin and end
+    where such a stretch does.
+    """
+    length_us = duration_us(length)
+    kept = df.filter(within_time_range(ts, length_us))
+    pane = kept.groupBy(floor_to(epoch_us(ts), length_us).alias("_pane"), *_keys(keys)).agg(F.count("*").alias("n"))
+    rest = [c for c in pane.columns if c != "_pane"]
+    return pane.select(from_epoch_us(F.col("_pane") * F.lit(length_us)).alias("ts"), *rest)
+
 
 def _keys(keys: Sequence[str | Column]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
@@ -63,13 +89,19 @@ def tumbling_count(
     size: str = "1 hour",
     ts: str = "ts",
     count_col: str = "cnt",
+    weight: str | None = None,
 ) -> DataFrame:
-    """Rows per key and tumbling window: ``window_start, window_end, keys, cnt``."""
+    """Rows per key and tumbling window: ``window_start, window_end, keys, cnt``.
+
+    With ``weight`` each row counts that many times.  Windows that reach past
+    the first or last time that a timestamp can hold are left out.
+    """
     if df.isStreaming:
         return window_aggregate(df, keys, [F.count(F.lit(1)).alias(count_col)], size, None, ts)
     size_us = duration_us(size)
     slot = floor_to(epoch_us(ts), size_us).alias("_slot")
-    counted = df.groupBy(slot, *_keys(keys)).agg(F.count(F.lit(1)).alias(count_col))
+    kept = df.filter(within_time_range(ts, size_us))
+    counted = kept.groupBy(slot, *_keys(keys)).agg(row_count(weight).alias(count_col))
     rest = [c for c in counted.columns if c != "_slot"]
     return counted.select(
         from_epoch_us(F.col("_slot") * F.lit(size_us)).alias("window_start"),
@@ -85,16 +117,18 @@ def sliding_count(
     slide: str = "5 minutes",
     ts: str = "ts",
     count_col: str = "cnt",
+    weight: str | None = None,
 ) -> DataFrame:
     """Rows per key and sliding window: ``window_start, window_end, keys, cnt``.
 
-    A row falls in ``size / slide`` windows.  Batch input is counted per pane
+    With ``weight`` each row of a batch counts that many times.  A row falls
+    in ``size / slide`` windows.  Batch input is counted per pane
     first (see the module notes); the pane form needs ``size`` to be a whole
     number of slides and falls back to ``window()`` otherwise.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us != 0:
-        return window_aggregate(df, keys, [F.count(F.lit(1)).alias(count_col)], size, slide, ts)
+        return window_aggregate(df, keys, [row_count(weight).alias(count_col)], size, slide, ts)
     if df.isStreaming:
         panes = df.groupBy(F.window(ts, interval_text(slide)).alias("_pane"), *_keys(keys)).agg(
             F.count(F.lit(1)).alias(count_col)
@@ -105,9 +139,9 @@ def sliding_count(
             panes, rest, [F.sum(count_col).alias(count_col)], size, slide, ts="_pane_time"
         )
     return pane_sum(
-        df.groupBy(floor_to(epoch_us(ts), slide_us).alias("_pane"), *_keys(keys)).agg(
-            F.count(F.lit(1)).alias(count_col)
-        ),
+        df.filter(within_time_range(ts, size_us + slide_us))
+        .groupBy(floor_to(epoch_us(ts), slide_us).alias("_pane"), *_keys(keys))
+        .agg(row_count(weight).alias(count_col)),
         "_pane",
         count_col,
         size_us // slide_us,

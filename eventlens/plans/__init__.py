@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("leaderboards", "visitors", "marketing", "alerts", "payments", "ingest", "text", "weblog")
+_PACKAGES = ("leaderboards", "visitors", "marketing", "alerts", "payments", "ingest", "text", "weblog", "operations")
 
 #: Jobs whose final result equals another job's: stream forms of batch jobs,
 #: and tables a stream keeps up to date.
@@ -20,12 +20,15 @@ SAME_RESULT_AS = {
     "hot_items_changelog": "hot_items_hourly",
     "hot_urls_stream": "hot_urls",
     "marketing_by_channel_stream": "marketing_by_channel",
+    "marketing_total_stream": "marketing_total",
     "unique_visitors_hourly_stream": "unique_visitors_hourly",
+    "unique_visitors_bitmap_stream": "unique_visitors_bitmap",
     "login_failure_alerts_stream": "login_failure_alerts",
     "consecutive_login_failures_stream": "consecutive_login_failures",
     "order_timeout_pattern_stream": "order_timeout_pattern",
     "unpaid_orders_stream": "unpaid_orders",
     "order_pay_interval_join_stream": "order_pay_interval_join",
+    "order_pay_window_join_stream": "order_pay_window_join",
     "order_pay_reconcile_stream": "order_pay_reconcile",
 }
 

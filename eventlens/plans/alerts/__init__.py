@@ -136,7 +136,6 @@ def _keyed_stream_job(
         f"{root}/flush",
         flush_row,
         partition_by,
-        inputs=[table_path(folder, table)],
     )
     return read_sink(spark, f"{root}/table", out.schema)
 

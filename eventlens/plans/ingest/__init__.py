@@ -29,8 +29,8 @@ from eventlens.operators.ingest import (
 )
 from eventlens.operators.lateness import late_rows
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.sources.workspace import job_dir
 from eventlens.streaming.runner import read_sink, run_to_sink
+from eventlens.streaming.summaries import appended_root
 
 #: Topic the behaviour feed is published to.
 BEHAVIOR_TOPIC = "hotitems"
@@ -44,8 +44,8 @@ def _ingest(spark: SparkSession, folder: str, job: str, table: str, decode, stre
     With ``stream`` the sink is returned as a stream of its committed files,
     for jobs that continue from the ingested table.
     """
-    root = job_dir(spark, job, table_path(folder, table))
-    decoded = decode(read_table_stream(spark, folder, table))
+    root = appended_root(spark, job, [table_path(folder, table)])
+    decoded = decode(read_table_stream(spark, folder, table, any_order=True))
     run_to_sink(decoded, f"{root}/table", f"{root}/checkpoint", partition_by=["status"])
     if stream:
         return spark.readStream.schema(decoded.schema).parquet(f"{root}/table")
@@ -57,11 +57,6 @@ def ingested_behavior(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "behavior_ingest", "behavior_records", decode_behavior_records)
 
 
-def ingested_behavior_path(spark: SparkSession, folder: str) -> str:
-    """Location of the ingested table of ``folder``'s topic records."""
-    return f"{job_dir(spark, 'behavior_ingest', table_path(folder, 'behavior_records'))}/table"
-
-
 def ingested_behavior_stream(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`ingested_behavior` as a stream of the ingested table's committed files."""
     return _ingest(spark, folder, "behavior_ingest", "behavior_records", decode_behavior_records, stream=True)

@@ -8,22 +8,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.operators.behavior import page_views, purchases
 from eventlens.operators.heavy_hitters import frequent_items
 from eventlens.operators.ranking import leaders, top_n
+from eventlens.operators.ranking_changes import ranking_changes
 from eventlens.operators.reports import leaderboard_report
 from eventlens.operators.sliding_top import sliding_leaders
-from eventlens.operators.windows import sliding_count, tumbling_count
-from eventlens.functions.timeexpr import interval_text, utc_date
-from eventlens.sources.sinks import write_result
+from eventlens.operators.windows import pane_counts, sliding_count, tumbling_count
+from eventlens.functions.timeexpr import utc_date
+from eventlens.sources.sinks import write_result, written_report
 from eventlens.sources.tables import event_view, read_table, read_table_stream, table_path
-from eventlens.sources.workspace import job_dir
-from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_batches, replay_root, run_batches, write_batch
-from eventlens.streaming.windowed import latest_versions, rank_sliding_windows
+from eventlens.streaming.summaries import appended_root, settled, summarised
 
 
 def _behavior(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -62,9 +60,7 @@ def hot_items_report(spark: SparkSession, folder: str) -> DataFrame:
     window, and returned from there.
     """
     report = leaderboard_report(hot_items_sliding(spark, folder), "item_id", "item", count_label="views")
-    path = f"{job_dir(spark, 'hot_items_report', table_path(folder, 'user_behavior'))}/runs/{uuid.uuid4().hex}"
-    write_result(report, path, label="hot items")
-    return spark.read.schema(report.schema).parquet(path)
+    return written_report(report, "hot_items_report", table_path(folder, "user_behavior"), "hot items")
 
 
 def hot_categories_sliding(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,35 +115,32 @@ def approx_hot_items_daily(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Leaderboards on the behaviour table read as a stream.
 
-#: How far behind the newest event time a view may arrive and still count.
+#: How long a window waits for late views where the input keeps growing.
 STREAM_DISORDER = "1 minute"
 
 
-def hot_items_stream_of(
-    views: DataFrame, root: str, inputs: list[str], disorder: str = STREAM_DISORDER, n: int = 3
-) -> DataFrame:
-    """Rank the ``n`` most viewed items of every sliding hour of a stream of views.
+def _hot_items_of_stream(views: DataFrame, root: str) -> DataFrame:
+    """The three most viewed items per sliding hour of a stream of ``item_id, ts`` page views."""
+    panes = summarised(views, lambda batch: pane_counts(batch, ["item_id"], "5 minutes"), root)
+    ranked = sliding_leaders(panes, "item_id", "1 hour", "5 minutes", 3, weight="n")
+    return settled(ranked, panes, root, STREAM_DISORDER)
 
-    ``views`` is a stream of ``item_id, ts`` page views.  Each window is
-    ranked once, when the watermark (newest time less ``disorder``) closes
-    it, and kept in a checkpointed table under ``root``; a stopped run
-    resumes there with no window lost or repeated.  ``inputs`` are the
-    tables ``views`` reads.  Returns the table:
-    ``window_end, item_id, cnt, rnk``.
+
+def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`hot_items_sliding` on ``user_behavior`` read as a stream that can stop and resume.
+
+    Every micro-batch keeps its view counts per item and five minutes, and the
+    windows are ranked from those of all batches.
     """
-    spark = views.sparkSession
-    flush = flush_source(spark, f"{root}/flush", views.schema)
-    stream = views.unionByName(flush).withWatermark("ts", interval_text(disorder))
-    flush_row = tuple(-1 if f.name == "item_id" else FLUSH_TIME for f in views.schema.fields)
-    return rank_sliding_windows(stream, "item_id", "1 hour", "5 minutes", n, root, flush_row, inputs=inputs)
+    root = appended_root(spark, "hot_items_stream", [table_path(folder, "user_behavior")])
+    events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"], any_order=True)
+    return _hot_items_of_stream(page_views(events).select("item_id", "ts"), root)
 
 
-def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`hot_items_sliding` on ``user_behavior`` read as a stream, each window ranked once it closes."""
-    root = replay_root(spark, "hot_items_stream", [table_path(folder, "user_behavior")])
-    events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"])
-    views = page_views(events).select("item_id", "ts")
-    return hot_items_stream_of(views, root, [table_path(folder, "user_behavior")])
+def hot_items_report_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`hot_items_report` of the windows that :func:`hot_items_stream` ranks."""
+    report = leaderboard_report(hot_items_stream(spark, folder), "item_id", "item", count_label="views")
+    return written_report(report, "hot_items_report_stream", table_path(folder, "user_behavior"), "hot items")
 
 
 def hot_items_from_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,95 +149,65 @@ def hot_items_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     Two chained streams: ingestion decodes the ``behavior_records`` stream
     into its table of typed rows and quarantine (see
     :func:`eventlens.plans.ingest.ingested_behavior`), and the leaderboard
-    reads the typed rows of that table as a stream and ranks each window once
-    it closes.  Both are checkpointed, so a stopped run resumes with no
-    record or window lost or repeated.
+    reads the typed rows of that table as a stream.  Both are checkpointed, so
+    a stopped run resumes with no record or window lost or repeated.
     """
-    from eventlens.plans.ingest import ingested_behavior_path, ingested_behavior_stream
-
-    decoded = ingested_behavior_stream(spark, folder)
-    root = replay_root(spark, "hot_items_from_topic", [ingested_behavior_path(spark, folder)])
-    views = decoded.filter(F.col("status") == F.lit("valid"))
-    views = page_views(views.select("item_id", "behavior", "ts")).select("item_id", "ts")
-    return hot_items_stream_of(views, root, [ingested_behavior_path(spark, folder)])
-
-
-RANKING_SCHEMA = T.StructType(
-    [
-        T.StructField("item_id", T.LongType()),
-        T.StructField("icount", T.LongType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("row_num", T.LongType()),
-    ]
-)
-CHANGE_SCHEMA = T.StructType([*RANKING_SCHEMA.fields, T.StructField("is_insert", T.BooleanType())])
+    from eventlens.plans.ingest import ingested_behavior_stream
+
+    root = appended_root(spark, "hot_items_from_topic", [table_path(folder, "behavior_records")])
+    decoded = ingested_behavior_stream(spark, folder).filter(F.col("status") == F.lit("valid"))
+    return _hot_items_of_stream(page_views(decoded).select("item_id", "ts"), root)
 
 
 def hot_items_changelog(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """The hourly top ``n`` items of a stream kept as a change log of insertions and retractions.
-
-    The hourly item counts run in update mode, so each micro-batch hands
-    over only the counts it changed.  Counts only grow, so a window's new
-    top ``n`` lies among its previous top ``n`` and the items whose counts
-    changed; the batch ranks those, and writes the rows that left the
-    ranking as retractions (``is_insert`` false) and the rows that entered
-    it as insertions, tagged with the batch id.  Each batch also keeps the
-    new rankings of the windows it touched, as the version the next batch
-    starts from.  A batch replayed after a failure starts from the same
-    versions and rewrites the same rows.
-
-    Returns the folded change log (``item_id, icount, window_end,
-    row_num``): the rows inserted more often than retracted, which is the
-    ranking after the whole input.  The log itself is
-    :func:`hot_items_change_log`.
+    """The hourly top ``n`` items of a stream, folded from the changes that each micro-batch made.
+
+    Returns ``item_id, icount, window_end, row_num``: the rows inserted more
+    often than retracted, which is the ranking after the whole input.
     """
-    root = _changelog_root(spark, folder)
-    rankings, changes = f"{root}/rankings", f"{root}/changes"
-    events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"])
-    views = page_views(events).select("item_id", "ts").withWatermark("ts", interval_text(STREAM_DISORDER))
-    counts = views.groupBy(F.window("ts", "1 hour").alias("hour"), "item_id").agg(
-        F.count(F.lit(1)).alias("icount")
+    log = hot_items_batch_changes(spark, folder, n)
+    folded = log.groupBy("item_id", "icount", "window_end", "row_num").agg(
+        F.sum(F.when(F.col("is_insert"), 1).otherwise(-1)).alias("_net")
+    )
+    return folded.filter("_net > 0").drop("_net")
+
+
+def hot_items_batch_changes(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Insertions and retractions of the hourly top ``n`` items, micro-batch by micro-batch."""
+    root = appended_root(spark, "hot_items_changelog", [table_path(folder, "user_behavior")])
+    events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"], any_order=True)
+    hours = summarised(page_views(events), lambda batch: pane_counts(batch, ["item_id"], "1 hour"), root)
+    counts = tumbling_count(hours, ["item_id", "batch_id"], "1 hour", weight="n")
+    return _kept_changes(ranking_changes(counts, "item_id", n), root)
+
+
+def hot_items_change_log(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Insertions and retractions of the hourly top ``n`` items, hand-over by hand-over of ``behavior_deliveries``.
+
+    Returns ``batch_id, is_insert, item_id, icount, window_end, row_num``;
+    ``batch_id`` numbers the hand-overs from 0, also those that change nothing.
+    """
+    root = appended_root(spark, "hot_items_change_log", [table_path(folder, "behavior_deliveries")])
+    events = read_table_stream(
+        spark, folder, "behavior_deliveries", ["delivered_at", "item_id", "behavior", "ts"], any_order=True
+    )
+    views = events.withColumn("item_id", F.when(F.col("behavior") == "pv", F.col("item_id")))
+    hours = summarised(
+        views, lambda batch: pane_counts(batch, ["delivered_at", "item_id"], "1 hour"), root
     )
-    cols = [f.name for f in RANKING_SCHEMA.fields]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(F.col("hour.end").alias("window_end"), "item_id", "icount")
-        touched = changed.select("window_end").distinct()
-        kept = read_batches(spark, rankings, RANKING_SCHEMA).filter(F.col("batch_id") < F.lit(batch_id))
-        old = latest_versions(kept.join(touched, "window_end", "left_semi"), ["window_end"]).select(*cols)
-        old = old.persist()
-        candidates = (
-            old.select("window_end", "item_id", "icount")
-            .unionByName(changed)
-            .groupBy("window_end", "item_id")
-            .agg(F.max("icount").alias("icount"))
-        )
-        new = top_n(candidates, ["window_end"], [F.desc("icount"), F.asc("item_id")], n, "row_num", "bigint")
-        new = new.select(*cols).persist()
-        write_batch(new, rankings, batch_id)
-        log = old.exceptAll(new).withColumn("is_insert", F.lit(False)).unionByName(
-            new.exceptAll(old).withColumn("is_insert", F.lit(True))
-        )
-        write_batch(log, changes, batch_id)
-        old.unpersist()
-        new.unpersist()
-
-    # Empty versions before the first batch, so both tables exist from the start.
-    spark.createDataFrame([], RANKING_SCHEMA).write.mode("ignore").parquet(f"{rankings}/batch_id=-1")
-    spark.createDataFrame([], CHANGE_SCHEMA).write.mode("ignore").parquet(f"{changes}/batch_id=-1")
-    run_batches(counts, handle, f"{root}/checkpoint", output_mode="update")
-    log = hot_items_change_log(spark, folder)
-    folded = log.groupBy(*cols).agg(F.sum(F.when(F.col("is_insert"), 1).otherwise(-1)).alias("_net"))
-    return folded.filter(F.col("_net") > 0).select(*cols)
-
-
-def _changelog_root(spark: SparkSession, folder: str) -> str:
-    return job_dir(spark, "hot_items_changelog", table_path(folder, "user_behavior"))
-
-
-def hot_items_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The change log :func:`hot_items_changelog` wrote: ``item_id, icount, window_end, row_num, is_insert, batch_id``."""
-    return read_batches(spark, f"{_changelog_root(spark, folder)}/changes", CHANGE_SCHEMA)
+    # One row per hand-over.
+    numbers = hours.select("delivered_at").distinct()
+    numbers = numbers.withColumn("batch_id", F.row_number().over(Window.orderBy("delivered_at")).cast("long") - 1)
+    counts = tumbling_count(hours.filter("item_id is not null"), ["item_id", "delivered_at"], "1 hour", weight="n")
+    changes = ranking_changes(counts, "item_id", n, "delivered_at").join(numbers, "delivered_at")
+    return _kept_changes(changes, root)
+
+
+def _kept_changes(changes: DataFrame, root: str) -> DataFrame:
+    path = f"{root}/changes/{uuid.uuid4().hex}"
+    out = changes.select("batch_id", "is_insert", "item_id", "icount", "window_end", "row_num")
+    write_result(out, path)
+    return out.sparkSession.read.schema(out.schema).parquet(path)
 
 
 # ---------------------------------------------------------------------------

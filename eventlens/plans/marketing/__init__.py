@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.behavior import drop_behavior
-from eventlens.operators.windows import sliding_count
-from eventlens.functions.timeexpr import interval_text
+from eventlens.operators.windows import pane_counts, sliding_count
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_source, read_sink, replay_root, replay_to_sink
+from eventlens.streaming.summaries import appended_root, settled, summarised
 
 WINDOW = "5 seconds"
 SLIDE = "1 second"
-#: How far behind the newest event time a streamed event may arrive and still count.
+#: How long a window waits for late events where the input keeps growing.
 STREAM_DISORDER = "10 seconds"
 
 
@@ -42,27 +41,20 @@ def marketing_total(spark: SparkSession, folder: str) -> DataFrame:
     return sliding_count(events, [], WINDOW, SLIDE).select("window_start", "window_end", "cnt")
 
 
+def _streamed(spark: SparkSession, folder: str, job: str, keys: list[str]) -> DataFrame:
+    """Promotion events read as a stream, counted per second in every micro-batch and then per window."""
+    root = appended_root(spark, job, [table_path(folder, "marketing_events")])
+    events = read_table_stream(spark, folder, "marketing_events", ["channel", "behavior", "ts"], any_order=True)
+    seconds = summarised(drop_behavior(events, "UNINSTALL"), lambda batch: pane_counts(batch, keys, SLIDE), root)
+    counts = sliding_count(seconds, keys, WINDOW, SLIDE, weight="n").select("window_start", "window_end", *keys, "cnt")
+    return settled(counts, seconds, root, STREAM_DISORDER)
+
+
 def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`marketing_by_channel` on ``marketing_events`` read as a stream.
-
-    Each window's counts are appended once, when the watermark closes the
-    window, to a checkpointed table; a stopped run resumes with no row lost
-    or repeated.
-    """
-    root = replay_root(spark, "marketing_by_channel_stream", [table_path(folder, "marketing_events")])
-    events = read_table_stream(spark, folder, "marketing_events", ["channel", "behavior", "ts"])
-    events = drop_behavior(events, "UNINSTALL")
-    flush = flush_source(spark, f"{root}/flush", events.schema)
-    stream = events.unionByName(flush).withWatermark("ts", interval_text(STREAM_DISORDER))
-    counts = sliding_count(stream, ["channel", "behavior"], WINDOW, SLIDE).select(
-        "window_start", "window_end", "channel", "behavior", "cnt"
-    )
-    replay_to_sink(
-        counts,
-        f"{root}/table",
-        f"{root}/checkpoint",
-        f"{root}/flush",
-        ("flush", "flush", FLUSH_TIME),
-        inputs=[table_path(folder, "marketing_events")],
-    )
-    return before_flush(read_sink(spark, f"{root}/table", counts.schema), "window_start")
+    """:func:`marketing_by_channel` on ``marketing_events`` read as a stream that can stop and resume."""
+    return _streamed(spark, folder, "marketing_by_channel_stream", ["channel", "behavior"])
+
+
+def marketing_total_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`marketing_total` on ``marketing_events`` read as a stream that can stop and resume."""
+    return _streamed(spark, folder, "marketing_total_stream", [])

@@ -14,19 +14,19 @@ The order side is ``order_events`` rows whose ``event_type`` is exactly
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions.timeexpr import duration_us, interval_text, utc_date
+from eventlens.functions.timeexpr import duration_us, epoch_us, from_epoch_us, interval_text, utc_date
 from eventlens.operators.joins import earliest_per_key, interval_join, reconcile, window_join
 from eventlens.operators.windows import tumbling_count
 from eventlens.sources.sinks import routed
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.sources.workspace import job_dir
 from eventlens.streaming.keyed import Feed, apply_rule
 from eventlens.streaming.rules import ReconcileRule
 from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_sink, replay_root, replay_to_sink, run_to_sink
+from eventlens.streaming.watermarks import watermark_bounded
 
 #: How far apart an order payment and its confirmation may be.
 TOLERANCE = "5 seconds"
@@ -101,6 +101,43 @@ def order_event_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return tumbling_count(events, ["event_type"], "1 hour").select("window_end", "event_type", "cnt")
 
 
+def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order of either feed: when it was created, paid, cancelled and confirmed, and how it was paid.
+
+    Each time is the earliest of its kind, and ``pay_channel`` belongs to the
+    earliest confirmation.  Both feeds are one table before the grouping, so
+    each order is combined map-side and shuffled once.
+    """
+    orders = read_table(spark, folder, "order_events", ["order_id", "event_type", "ts"])
+    pays = read_table(spark, folder, "pay_events", ["order_id", "pay_channel", "ts"])
+    # Nulls come first in the order of structs, so a flag puts a known channel before none.
+    confirmation = F.struct("ts", F.col("pay_channel").isNull().alias("unknown"), "pay_channel")
+    both = orders.unionByName(
+        pays.select("order_id", "ts", confirmation.alias("confirmation")), allowMissingColumns=True
+    )
+
+    def first(event_type: str) -> Column:
+        return F.min(F.when(F.col("event_type") == event_type, F.col("ts")))
+
+    return (
+        both.groupBy("order_id")
+        .agg(
+            first("create").alias("created_at"),
+            first("pay").alias("paid_at"),
+            first("cancel").alias("cancelled_at"),
+            F.min("confirmation").alias("confirmation"),
+        )
+        .select(
+            "order_id",
+            "created_at",
+            "paid_at",
+            "cancelled_at",
+            F.col("confirmation.ts").alias("confirmed_at"),
+            "confirmation.pay_channel",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same joins on the two tables read as streams.
 
@@ -125,11 +162,11 @@ def order_pay_interval_join_stream(spark: SparkSession, folder: str) -> DataFram
     a row from state once the other side's watermark is more than five
     seconds past it.  Each pair is appended once, as soon as both rows are in.
     """
-    root = job_dir(spark, "order_pay_interval_join_stream", table_path(folder, "order_events"))
+    inputs = [table_path(folder, "order_events"), table_path(folder, "pay_events")]
+    root = replay_root(spark, "order_pay_interval_join_stream", inputs)
     orders, pays = _stream_sides(spark, folder)
-    disorder = interval_text(STREAM_DISORDER)
-    left = orders.withWatermark("order_ts", disorder)
-    right = pays.withColumnRenamed("order_id", "_pay_order_id").withWatermark("pay_ts", disorder)
+    left = watermark_bounded(orders, "order_ts", STREAM_DISORDER)
+    right = watermark_bounded(pays.withColumnRenamed("order_id", "_pay_order_id"), "pay_ts", STREAM_DISORDER)
     reach = interval_text(TOLERANCE)
     cond = (
         (F.col("order_id") == F.col("_pay_order_id"))
@@ -141,6 +178,28 @@ def order_pay_interval_join_stream(spark: SparkSession, folder: str) -> DataFram
     return read_sink(spark, f"{root}/table", pairs.schema)
 
 
+def order_pay_window_join_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`order_pay_window_join` with both tables read as streams.
+
+    The window is part of the join key, so Spark drops both sides' rows of a
+    window from state once the watermark has closed it.
+    """
+    inputs = [table_path(folder, "order_events"), table_path(folder, "pay_events")]
+    root = replay_root(spark, "order_pay_window_join_stream", inputs)
+    orders, pays = _stream_sides(spark, folder)
+    left = watermark_bounded(orders, "order_ts", STREAM_DISORDER)
+    right = watermark_bounded(pays, "pay_ts", STREAM_DISORDER)
+    # A side may have one event-time column, the window; the exact times are made plain ones.
+    left = left.select("order_id", F.window("order_ts", TOLERANCE), from_epoch_us(epoch_us("order_ts")).alias("order_ts"))
+    right = right.select(
+        "order_id", F.window("pay_ts", TOLERANCE), from_epoch_us(epoch_us("pay_ts")).alias("pay_ts"), "pay_channel"
+    )
+    pairs = left.join(right, ["order_id", "window"])
+    pairs = pairs.select("order_id", F.col("window.end").alias("window_end"), "order_ts", "pay_ts", "pay_channel")
+    run_to_sink(pairs, f"{root}/table", f"{root}/checkpoint")
+    return read_sink(spark, f"{root}/table", pairs.schema)
+
+
 def order_pay_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`order_pay_reconcile` with both tables read as streams.
 
@@ -182,6 +241,5 @@ def order_pay_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/flush",
         ("", "flush", FLUSH_TIME),
         ["status"],
-        inputs=[table_path(folder, "order_events"), table_path(folder, "pay_events")],
     )
     return read_sink(spark, f"{root}/table", out.schema)

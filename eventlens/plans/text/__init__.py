@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.operators.ranking import top_n
 from eventlens.operators.text import explode_tokens
-from eventlens.operators.windows import tumbling_count
+from eventlens.operators.windows import pane_counts, tumbling_count
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming.runner import FLUSH_TIME, before_flush, flush_source, read_sink, replay_root, replay_to_sink
-from eventlens.streaming.watermarks import watermark_ascending, with_processing_time
+from eventlens.streaming.summaries import appended_root, settled, summarised
+from eventlens.streaming.watermarks import with_processing_time
 
 
 def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -30,38 +29,23 @@ def explode_words(spark: SparkSession, folder: str) -> DataFrame:
     return explode_tokens(_lines(spark, folder, "line_id", "value"), "value", keep=["line_id"])
 
 
-def word_counts(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
-    """Tokens per word and tumbling window of ``arrived_at``: ``window_start, window_end, word, cnt``.
-
-    Works on batch and streaming lines; a stream needs a watermark on
-    ``arrived_at``, and each window is then emitted once when it closes.
-    """
-    words = explode_tokens(lines.select("arrived_at", "value"), "value", keep=["arrived_at"])
-    return tumbling_count(words, ["word"], size, ts="arrived_at").select("window_start", "window_end", "word", "cnt")
+def _streamed_words(spark: SparkSession, folder: str, job: str, size: str, clock: bool) -> DataFrame:
+    """Words per window of ``size``, by the time of receipt or by the job's own clock, on the feed read as a stream."""
+    root = appended_root(spark, job, [table_path(folder, "text_lines")])
+    lines = read_table_stream(spark, folder, "text_lines", ["arrived_at", "value"], any_order=True)
+    lines = lines.withColumnRenamed("arrived_at", "ts")
+    if clock:
+        lines = with_processing_time(lines, "ts")
+    words = summarised(
+        lines, lambda batch: pane_counts(explode_tokens(batch, "value", keep=["ts"]), ["word"], size), root
+    )
+    counts = tumbling_count(words, ["word"], size, weight="n").select("window_start", "window_end", "word", "cnt")
+    return settled(counts, words, root, "0 seconds")
 
 
 def word_count_windowed(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
-    """Words per five-second window of receive time, counted on the feed read as a stream.
-
-    Receive times rise with arrival, so the watermark trails the newest time
-    by one millisecond; a far-future flush line, added after the real lines,
-    closes the last windows of the replay.  The counts land in a checkpointed table, so a stopped run
-    resumes and a rerun over the same input adds nothing.
-    """
-    root = replay_root(spark, "word_count_windowed", [table_path(folder, "text_lines")])
-    lines = read_table_stream(spark, folder, "text_lines", ["arrived_at", "value"])
-    flush = flush_source(spark, f"{root}/flush", lines.schema)
-    stream = watermark_ascending(lines.unionByName(flush), "arrived_at")
-    counts = word_counts(stream, size)
-    replay_to_sink(
-        counts,
-        f"{root}/table",
-        f"{root}/checkpoint",
-        f"{root}/flush",
-        (FLUSH_TIME, "flush"),
-        inputs=[table_path(folder, "text_lines")],
-    )
-    return before_flush(read_sink(spark, f"{root}/table", counts.schema), "window_start")
+    """Words per five-second window of receive time, counted on the feed read as a stream."""
+    return _streamed_words(spark, folder, "word_count_windowed", size, clock=False)
 
 
 def top_words_hourly(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -73,45 +57,16 @@ def top_words_hourly(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     return ranked.select("window_end", "word", "cnt", "rnk")
 
 
-def word_count_totals(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
-    """Words counted per five-second window of the job's own clock, as lines arrive.
-
-    Each micro-batch stamps its tokens with the batch's processing time, and
-    the counts per processing-time window and word are appended to a
-    checkpointed table once the clock has moved past the window.  Which
-    window holds a token depends on when it was read; the per-word sums over
-    all windows do not, and are returned: ``word, cnt``.  The window counts
-    themselves are :func:`word_count_windows`.
-    """
-    root = _totals_root(spark, folder)
-    lines = read_table_stream(spark, folder, "text_lines", ["value"])
-    tokens = with_processing_time(explode_tokens(lines, "value").select("word"), "read_at")
-    flush = flush_source(spark, f"{root}/flush", tokens.schema)
-    stream = tokens.unionByName(flush).withWatermark("read_at", "0 seconds")
-    counts = tumbling_count(stream, ["word"], size, ts="read_at").select("window_start", "window_end", "word", "cnt")
-    replay_to_sink(
-        counts,
-        f"{root}/table",
-        f"{root}/checkpoint",
-        f"{root}/flush",
-        ("", FLUSH_TIME),
-        inputs=[table_path(folder, "text_lines")],
-    )
-    return word_count_windows(spark, folder).groupBy("word").agg(F.sum("cnt").alias("cnt"))
-
+def word_count_windows(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
+    """Words per five-second window of the job's own clock, as lines arrive.
 
-def _totals_root(spark: SparkSession, folder: str) -> str:
-    return replay_root(spark, "word_count_totals", [table_path(folder, "text_lines")])
+    Each micro-batch stamps its tokens with the time at which it reads them, so
+    which window holds a token depends on when it was read.  Every token counts
+    in one window.  A later run over the same feed adds only new lines.
+    """
+    return _streamed_words(spark, folder, "word_count_windows", size, clock=True)
 
 
-def word_count_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The processing-time window counts :func:`word_count_totals` wrote: ``window_start, window_end, word, cnt``."""
-    schema = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampType()),
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("word", T.StringType()),
-            T.StructField("cnt", T.LongType()),
-        ]
-    )
-    return before_flush(read_sink(spark, f"{_totals_root(spark, folder)}/table", schema), "window_start")
+def word_count_totals(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
+    """Each word's number over all windows of :func:`word_count_windows`: ``word, cnt``."""
+    return word_count_windows(spark, folder, size).groupBy("word").agg(F.sum("cnt").alias("cnt"))

@@ -7,7 +7,7 @@ window and can only undercount (two users may share a bit).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,20 +19,15 @@ from eventlens.operators.visitors import (
     distinct_per_window,
     sliding_distinct_count,
 )
-from eventlens.functions.timeexpr import interval_text, utc_date
-from eventlens.operators.windows import window_aggregate
+from eventlens.functions.timeexpr import duration_us, floor_to, utc_date
+from eventlens.operators.windows import pane_counts
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.sources.workspace import job_dir
-from eventlens.streaming.runner import (
-    FLUSH_TIME,
-    before_flush,
-    flush_source,
-    read_sink,
-    replay_root,
-    replay_to_sink,
-    run_batches,
-)
 from eventlens.sources.sinks import read_latest, upsert_latest
+from eventlens.streaming.runner import read_batches, run_batches, write_batch
+from eventlens.streaming.summaries import appended_root, settled, summarised
+
+#: A visit ends when nothing more happens for this long.
+VISIT_GAP = "30 minutes"
 
 
 def _views(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -73,74 +68,55 @@ def item_unique_visitors_daily(spark: SparkSession, folder: str) -> DataFrame:
     return views.groupBy(utc_date("ts").alias("day"), "item_id").agg(F.count_distinct("user_id").alias("uv"))
 
 
-#: How far behind the newest event time a streamed view may arrive and still count.
+#: How long an hour waits for late views where the input keeps growing.
 STREAM_DISORDER = "1 minute"
 
 
-def _view_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Page views ``user_id, ts`` of ``user_behavior`` read as a stream, with the job's flush source."""
-    events = read_table_stream(spark, folder, "user_behavior", ["user_id", "behavior", "ts"])
-    views = page_views(events).select("user_id", "ts")
-    flush = flush_source(spark, f"{root}/flush", views.schema)
-    return views.unionByName(flush).withWatermark("ts", interval_text(STREAM_DISORDER))
+def _view_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views ``ts, user_id, offset`` of ``user_behavior`` read as a stream; ``offset`` is the user's bit."""
+    events = read_table_stream(spark, folder, "user_behavior", ["user_id", "behavior", "ts"], any_order=True)
+    return page_views(events).select("ts", "user_id", bitmap_offset("user_id").alias("offset"))
+
+
+def _streamed_visitors(spark: SparkSession, folder: str, job: str, who: str) -> DataFrame:
+    """Each micro-batch keeps the distinct ``who`` of every hour; an hour counts those of all batches."""
+    root = appended_root(spark, job, [table_path(folder, "user_behavior")])
+    seen = summarised(_view_stream(spark, folder), lambda batch: pane_counts(batch, [who], "1 hour"), root)
+    return settled(distinct_per_window(seen, who, "1 hour"), seen, root, STREAM_DISORDER)
 
 
 def unique_visitors_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`unique_visitors_hourly` on ``user_behavior`` read as a stream, each hour emitted once.
+    """:func:`unique_visitors_hourly` on ``user_behavior`` read as a stream that can stop and resume."""
+    return _streamed_visitors(spark, folder, "unique_visitors_hourly_stream", "user_id")
 
-    Streams have no distinct aggregate, so the count is two chained stateful
-    aggregates: one row per hour and viewer, emitted when the hour closes,
-    then the number of those rows per hour.  The state is one entry per
-    viewer of each open hour.  Results go to a checkpointed table; a stopped
-    run resumes with no hour lost or repeated.
-    """
-    root = replay_root(spark, "unique_visitors_hourly_stream", [table_path(folder, "user_behavior")])
-    views = _view_stream(spark, folder, root)
-    per_user = views.groupBy(F.window("ts", "1 hour").alias("hour"), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    per_user = per_user.select(F.window_time("hour").alias("hour_time"), "user_id")
-    counts = window_aggregate(per_user, [], [F.count(F.lit(1)).alias("uv")], "1 hour", ts="hour_time")
-    replay_to_sink(
-        counts,
-        f"{root}/table",
-        f"{root}/checkpoint",
-        f"{root}/flush",
-        (-1, FLUSH_TIME),
-        inputs=[table_path(folder, "user_behavior")],
-    )
-    return before_flush(read_sink(spark, f"{root}/table", counts.schema), "window_start")
+
+def unique_visitors_bitmap_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`unique_visitors_bitmap` on ``user_behavior`` read as a stream that can stop and resume."""
+    return _streamed_visitors(spark, folder, "unique_visitors_bitmap_stream", "offset")
 
 
 def running_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly bitmap unique visitors kept as a table that is updated while each hour is open.
 
-    The stream keeps, per open hour, the bitmap offsets already seen
-    (``dropDuplicates`` state, at most one entry per set bit) and hands each
-    micro-batch only the offsets new to their hour.  The batch adds their
-    number to the hour's latest count and appends the new count as a version
-    tagged with the batch id; the table's value for an hour is its latest
-    version, so a batch replayed after a failure rewrites its own versions
-    and changes nothing.  Returns ``window_end, uv``, equal to
-    :func:`unique_visitors_bitmap` once the whole input is read.
+    Each micro-batch adds the bitmap offsets it saw, counts anew the hours that
+    it touched and appends the counts as a version tagged with the batch id.
+    The table's value for an hour is its latest version.  A batch replayed after
+    a failure rewrites its own offsets and versions.  Returns ``window_end,
+    uv``, equal to :func:`unique_visitors_bitmap` once the whole input is read.
     """
-    root = job_dir(spark, "running_unique_visitors", table_path(folder, "user_behavior"))
-    table = f"{root}/table"
-    events = read_table_stream(spark, folder, "user_behavior", ["user_id", "behavior", "ts"])
-    views = page_views(events).withWatermark("ts", interval_text(STREAM_DISORDER))
-    # Deduplicating on the window itself makes Spark judge lateness by the
-    # window's end and drop an hour's state once the watermark passes it.
-    offsets = views.select(F.window("ts", "1 hour").alias("hour"), bitmap_offset("user_id").alias("offset"))
-    new_offsets = offsets.dropDuplicates(["hour", "offset"])
+    root = appended_root(spark, "running_unique_visitors", [table_path(folder, "user_behavior")])
+    table, seen = f"{root}/table", f"{root}/offsets"
     schema = T.StructType([T.StructField("window_end", T.TimestampType()), T.StructField("uv", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy(F.col("hour.end").alias("window_end")).agg(F.count(F.lit(1)).alias("added"))
-        before = read_latest(spark, table, schema, ["window_end"], before_batch=batch_id)
-        updated = added.join(before, "window_end", "left").select(
-            "window_end", (F.coalesce(F.col("uv"), F.lit(0)) + F.col("added")).alias("uv")
-        )
-        upsert_latest(updated, table, batch_id)
-
-    run_batches(new_offsets, handle, f"{root}/checkpoint", output_mode="update")
+        own = pane_counts(batch, ["offset"], "1 hour")
+        write_batch(own, seen, batch_id)
+        offsets = read_batches(spark, seen, own.schema).filter(F.col("batch_id") <= batch_id)
+        touched = offsets.filter(F.col("batch_id") == batch_id).select("ts").distinct()
+        counts = distinct_per_window(offsets.join(touched, "ts", "left_semi"), "offset", "1 hour")
+        upsert_latest(counts.select("window_end", "uv"), table, batch_id)
+
+    run_batches(_view_stream(spark, folder), handle, f"{root}/checkpoint")
     return read_latest(spark, table, schema, ["window_end"])
 
 
@@ -166,3 +142,39 @@ def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("carted") >= F.col("viewed")).alias("carted"),
         F.count_if(F.col("bought") >= F.col("viewed")).alias("bought"),
     )
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each user: behaviour events with at most thirty minutes between one and the next.
+
+    Events of the same half hour always share a visit, so visits are cut over
+    one row per user and active half hour, and a busy user's events are never
+    sorted in one task.
+    """
+    events = read_table(spark, folder, "user_behavior", ["user_id", "item_id", "behavior", "ts"])
+    half_hour = floor_to(F.unix_micros("ts"), duration_us(VISIT_GAP)).alias("half_hour")
+    cells = events.groupBy("user_id", half_hour, "item_id").agg(
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
+        F.count("*").alias("events"),
+        F.count_if(F.col("behavior") == "pv").alias("page_views"),
+        F.count_if(F.col("behavior") == "buy").alias("purchases"),
+    )
+    active = cells.groupBy("user_id", "half_hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("half_hour")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begins = F.when(F.coalesce(gap > duration_us(VISIT_GAP), F.lit(True)), F.col("first"))
+    visits = active.withColumn("begins", begins).select(
+        "user_id", "half_hour", F.last("begins", ignorenulls=True).over(in_order).alias("session_start")
+    )
+    return (
+        cells.join(visits, ["user_id", "half_hour"])
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("last").alias("session_end"),
+            F.sum("events").alias("events"),
+            F.sum("page_views").alias("page_views"),
+            F.sum("purchases").alias("purchases"),
+            F.count_distinct("item_id").alias("items"),
+        )
+    )

@@ -8,17 +8,17 @@ query strings matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.timeexpr import duration_us, floor_to
 from eventlens.operators.ingest import decode_access_lines, valid_rows
 from eventlens.operators.ranking import leaders
 from eventlens.operators.reports import leaderboard_report
-from eventlens.operators.windows import sliding_count, tumbling_count
+from eventlens.operators.windows import pane_counts, sliding_count, tumbling_count
+from eventlens.sources.sinks import written_report
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming.runner import FLUSH_TIME, flush_source, replay_root
-from eventlens.streaming.watermarks import watermark_bounded
-from eventlens.streaming.windowed import rank_sliding_windows, read_progress
+from eventlens.streaming.summaries import appended_root, settled, summarised
 
 #: Sliding window of the URL leaderboard: ten minutes, a new window every five seconds.
 URL_WINDOW = "10 minutes"
@@ -54,44 +54,68 @@ def hot_ips_per_minute(spark: SparkSession, folder: str, n: int = 5) -> DataFram
     return leaders(counts, "window_end", "ip", n)
 
 
-
-#: Event-time disorder the URL stream tolerates; rows further behind are dropped.
+#: How long a window waits for late lines where the log keeps growing.
 URL_STREAM_DISORDER = "1 second"
 
 
-def _hot_urls_stream_root(spark: SparkSession, folder: str) -> str:
-    return replay_root(spark, "hot_urls_stream", [table_path(folder, "access_lines")])
-
-
 def hot_urls_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`hot_urls` on ``access_lines`` read as a stream, tolerating one second of disorder.
+    """:func:`hot_urls` on ``access_lines`` read as a stream that can stop and resume.
 
-    Each ten-minute window is ranked once, when the watermark (newest time
-    less one second) closes it, and kept in a checkpointed table; a stopped
-    run resumes with no window lost or repeated.  Lines that arrive behind
-    the watermark are left out of their closed windows and counted per
-    micro-batch (see :func:`hot_urls_stream_dropped`).
+    Every micro-batch keeps its request counts per URL and five seconds, and
+    the windows are ranked from those of all batches.
     """
-    root = _hot_urls_stream_root(spark, folder)
-    lines = read_table_stream(spark, folder, "access_lines", ["value"])
-    events = valid_rows(decode_access_lines(lines)).select("url", "ts")
-    flush = flush_source(spark, f"{root}/flush", events.schema)
-    stream = watermark_bounded(events.unionByName(flush), "ts", URL_STREAM_DISORDER)
-    return rank_sliding_windows(
-        stream, "url", URL_WINDOW, URL_SLIDE, 5, root, ("", FLUSH_TIME), inputs=[table_path(folder, "access_lines")]
-    )
+    root = appended_root(spark, "hot_urls_stream", [table_path(folder, "access_lines")])
+    events = valid_rows(decode_access_lines(read_table_stream(spark, folder, "access_lines", ["value"], any_order=True)))
+    panes = summarised(events.select("url", "ts"), lambda batch: pane_counts(batch, ["url"], URL_SLIDE), root)
+    counts = sliding_count(panes, ["url"], URL_WINDOW, URL_SLIDE, weight="n")
+    return settled(leaders(counts, "window_end", "url", 5), panes, root, URL_STREAM_DISORDER)
+
+
+def hot_urls_report_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`hot_urls_report` of the windows that :func:`hot_urls_stream` ranks."""
+    report = leaderboard_report(hot_urls_stream(spark, folder), "url", "url", count_label="requests")
+    return written_report(report, "hot_urls_report_stream", table_path(folder, "access_lines"), "hot urls")
 
 
 def hot_urls_stream_dropped(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows :func:`hot_urls_stream` dropped as too late, per micro-batch and in total.
+    """Lines of each hand-over of ``access_deliveries`` that come too late for windows that close after one second.
 
-    Returns ``batch_id, input_rows, dropped_rows`` with a last row of
-    ``batch_id`` null holding the totals.
+    A hand-over's watermark is the newest time of all earlier ones less a
+    second, and windows that end by then are closed.  Returns ``batch_id,
+    watermark, dropped`` (lines with all windows closed), ``partly_dropped``
+    (with some) and ``dropped_total`` (``dropped`` up to this hand-over).
     """
-    per_batch = read_progress(spark, f"{_hot_urls_stream_root(spark, folder)}/progress")
-    total = per_batch.agg(
-        F.lit(None).cast("bigint").alias("batch_id"),
-        F.sum("input_rows").alias("input_rows"),
-        F.sum("dropped_rows").alias("dropped_rows"),
+    root = appended_root(spark, "hot_urls_stream_dropped", [table_path(folder, "access_deliveries")])
+    lines = decode_access_lines(
+        read_table_stream(spark, folder, "access_deliveries", ["delivered_at", "value"], any_order=True)
+    )
+
+    def late_counts(batch: DataFrame) -> DataFrame:
+        # The end of the first window that holds a line.  Lines without a time keep their hand-over in the result.
+        first_end = (floor_to(F.unix_micros("ts"), duration_us(URL_SLIDE)) + 1) * duration_us(URL_SLIDE)
+        grouped = batch.groupBy("delivered_at", first_end.alias("first_end"))
+        return grouped.agg(F.count("ts").alias("n"), F.max(F.unix_micros("ts")).alias("newest"))
+
+    counts = summarised(lines.select("delivered_at", "ts"), late_counts, root)
+    # One row per hand-over.
+    in_order = Window.orderBy("delivered_at")
+    batches = counts.groupBy("delivered_at").agg(F.max("newest").alias("newest"))
+    batches = batches.select(
+        "delivered_at",
+        (F.row_number().over(in_order) - 1).cast("long").alias("batch_id"),
+        (F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) - 1_000_000).alias("closed"),
+    )
+    last_end = F.col("first_end") + (duration_us(URL_WINDOW) - duration_us(URL_SLIDE))
+    all_closed = last_end <= F.col("closed")
+    some_closed = (F.col("first_end") <= F.col("closed")) & ~all_closed
+
+    def lines_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    per_batch = (
+        counts.drop("batch_id")
+        .join(batches, "delivered_at")
+        .groupBy("batch_id", F.timestamp_micros("closed").alias("watermark"))
+        .agg(lines_where(all_closed).alias("dropped"), lines_where(some_closed).alias("partly_dropped"))
     )
-    return per_batch.unionByName(total)
+    return per_batch.withColumn("dropped_total", F.sum("dropped").over(Window.orderBy("batch_id")))

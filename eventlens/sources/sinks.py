@@ -24,6 +24,13 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", label: str | No
     out.write.format(fmt).mode("errorifexists").save(path)
 
 
+def written_report(report: DataFrame, job: str, source: str, label: str) -> DataFrame:
+    """Write the reports of one run of ``job`` to a new labelled table and return them from there."""
+    path = f"{job_dir(report.sparkSession, job, source)}/runs/{uuid.uuid4().hex}"
+    write_result(report, path, label=label)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
 def route_by_status(df: DataFrame, path: str, column: str = "status") -> None:
     """Write ``df`` to a new table at ``path`` with one sub-folder per ``column`` value."""
     df.write.mode("errorifexists").partitionBy(column).parquet(path)

@@ -65,6 +65,19 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("ts", T.TimestampType()),
         ]
     ),
+    "behavior_deliveries": T.StructType(
+        [
+            T.StructField("delivered_at", T.TimestampType()),
+            T.StructField("user_id", T.LongType()),
+            T.StructField("item_id", T.LongType()),
+            T.StructField("category_id", T.IntegerType()),
+            T.StructField("behavior", T.StringType()),
+            T.StructField("ts", T.TimestampType()),
+        ]
+    ),
+    "access_deliveries": T.StructType(
+        [T.StructField("delivered_at", T.TimestampType()), T.StructField("value", T.StringType())]
+    ),
     "text_lines": T.StructType(
         [
             T.StructField("line_id", T.LongType()),
@@ -100,29 +113,22 @@ def read_table_stream(
     name: str,
     columns: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
+    any_order: bool = False,
 ) -> DataFrame:
     """Read table ``name`` from ``folder`` as a stream of appended files.
 
-    A table is a directory of Parquet files or one Parquet file.  A file
-    stream watches a directory, so a single-file table is read by watching
-    its folder with a filter on its file name.  ``max_files_per_trigger``
-    (or the session setting ``spark.eventlens.maxFilesPerTrigger``) caps the
-    files per micro-batch, which bounds the size of each batch when a
-    backlog is replayed.
+    ``max_files_per_trigger`` (or the session setting
+    ``spark.eventlens.maxFilesPerTrigger``) caps the files per micro-batch.  A
+    job whose result does not depend on how the files fall into batches sets
+    ``any_order``; its batches then hold at most 1000 files where no cap is set.
     """
-    import os
-
-    path = table_path(folder, name)
-    if max_files_per_trigger is None:
-        configured = spark.conf.get("spark.eventlens.maxFilesPerTrigger", None)
-        max_files_per_trigger = int(configured) if configured else None
+    configured = spark.conf.get("spark.eventlens.maxFilesPerTrigger", "1000" if any_order else None)
+    per_batch = max_files_per_trigger or configured
     reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
-        df = reader.parquet(path)
-    else:
-        df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    if per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", per_batch)
+    # As a pattern, the name fits a folder of Parquet files as well as a single file.
+    df = reader.parquet(table_path(folder, name).removesuffix(".parquet") + "[.]parquet")
     if columns is not None:
         df = df.select(*columns)
     return df

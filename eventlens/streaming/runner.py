@@ -16,26 +16,27 @@ It must pass every filter of the job so that it reaches the watermark, and
 outputs derived from it lie at or after :data:`FLUSH_TIME` and are removed
 when the sink is read.  Once flushed, a job's watermark stays in the far
 future, so rows appended to its input afterwards are dropped as late: a
-flushed job's table is final for its input.  Each flush records the
-input's files; a later run over changed input starts a new generation of the
-job's folder (see :func:`replay_root`) and recomputes over the whole input,
-so the result still covers every row.  Jobs whose input keeps growing
+flushed job's table is final for its input.  Changed input therefore has a
+folder of its own (see :func:`replay_root`) and is computed anew, so the result
+still covers every row.  Jobs whose input keeps growing
 set the session option ``spark.eventlens.stream.finalFlush`` to ``false``;
 each run then emits only the windows and deadlines its input has closed and
 the next run carries on from the checkpoint.
+
+Counts don't need any of this: see :mod:`eventlens.streaming.summaries`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.sources.workspace import job_dir
+
 #: Session option that turns the final flush of a replay off (default on).
 FINAL_FLUSH_OPTION = "spark.eventlens.stream.finalFlush"
 
@@ -55,81 +56,24 @@ def final_flush_enabled(spark: SparkSession) -> bool:
     return str(spark.conf.get(FINAL_FLUSH_OPTION, "true")).lower() != "false"
 
 
-def _flush(
-    spark: SparkSession, folder: str, schema: T.StructType, row: tuple | list[tuple], inputs: Sequence[str]
-) -> None:
-    """Append the flush row (or rows) to ``folder`` unless an earlier run already did, recording the input files."""
-    if spark.read.schema(schema).parquet(folder).limit(1).count() == 0:
-        listing = spark.createDataFrame([(f,) for f in _input_files(spark, inputs)], "file string")
-        listing.coalesce(1).write.mode("overwrite").parquet(_listing_path(folder))
-        rows = row if isinstance(row, list) else [row]
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
-
-
-def _listing_path(flush_folder: str) -> str:
-    return f"{flush_folder.rstrip('/')}_input"
-
-
-def _input_files(spark: SparkSession, inputs: Sequence[str]) -> list[str]:
-    files: set[str] = set()
-    for path in inputs:
-        files.update(spark.read.parquet(path).inputFiles())
-    return sorted(files)
-
-
-def _flushed(spark: SparkSession, flush_folder: str) -> bool:
-    try:
-        return spark.read.parquet(flush_folder).limit(1).count() > 0
-    except AnalysisException:
-        return False
+def input_files(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
+    """Location, time of change and size of every file of the tables ``inputs``; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(inputs))
+    return files.select("path", "modificationTime", "length")
 
 
 def replay_root(spark: SparkSession, job: str, inputs: Sequence[str]) -> str:
     """Folder of replayed stream job ``job`` over the tables ``inputs``.
 
-    Generations ``gen=0, 1, ...`` sit under the job's folder (see
-    :func:`eventlens.sources.workspace.job_dir`).  The first generation that
-    is not yet flushed, or was flushed over exactly the current input files,
-    is used: a stopped run resumes there, and a finished one is read back.
-    When every generation was flushed over other files, the next one starts
-    and the stream recomputes over the whole input, since a flushed
-    watermark would drop the new rows.
-    """
-    from eventlens.sources.workspace import job_dir
-
-    base = job_dir(spark, job, ",".join(inputs))
-    current: list[str] | None = None
-    generation = 0
-    while True:
-        root = f"{base}/gen={generation}"
-        flush_folder = f"{root}/flush"
-        if not _flushed(spark, flush_folder):
-            return root
-        if current is None:
-            current = _input_files(spark, inputs)
-        recorded = sorted(r.file for r in spark.read.parquet(_listing_path(flush_folder)).collect())
-        if recorded == current:
-            return root
-        generation += 1
-
-
-def check_input_unchanged(spark: SparkSession, flush_folder: str, inputs: Sequence[str]) -> None:
-    """Stop a run of a flushed job whose input files changed since the flush.
-
-    The flush left the job's watermark in the far future, so new rows would
-    be dropped as late.  :func:`replay_root` picks a fresh generation for
-    changed input, so this only fires when the input changes between picking
-    the folder and running the stream.
+    The folder is named by the input's files as they are now, so a stopped run
+    resumes there, a finished one is read back, and input with a new or a
+    replaced file is computed anew.  Input that keeps growing has one folder.
     """
-    if not inputs or not _flushed(spark, flush_folder):
-        return
-    recorded = sorted(r.file for r in spark.read.parquet(_listing_path(flush_folder)).collect())
-    if recorded != _input_files(spark, inputs):
-        raise RuntimeError(
-            f"the stream job at {flush_folder.rsplit('/', 1)[0]} was finalised over earlier input; its "
-            "watermark would drop the new rows.  Use a new spark.checkpoint.dir to recompute from the "
-            f"whole input, and set {FINAL_FLUSH_OPTION}=false for input that keeps growing."
-        )
+    version = ""
+    if final_flush_enabled(spark):
+        seen = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+        version = "{}-{}".format(*input_files(spark, inputs).agg(F.count("*"), F.sum(seen)).first())
+    return job_dir(spark, job, ",".join([*inputs, version]))
 
 
 def replay_to_sink(
@@ -137,23 +81,21 @@ def replay_to_sink(
     path: str,
     checkpoint: str,
     flush_folder: str,
-    flush_row: tuple | list[tuple],
+    flush_row: tuple,
     partition_by: Sequence[str] = (),
-    inputs: Sequence[str] = (),
 ) -> None:
     """Run ``df`` over all input available now, then flush its watermark and run again.
 
     ``df`` reads the :func:`flush_source` at ``flush_folder`` besides its
-    real input; ``flush_row`` follows that source's schema.  ``inputs`` are
-    the tables ``df`` reads, checked with :func:`check_input_unchanged`.
+    real input; ``flush_row`` follows that source's schema.
     """
     spark = df.sparkSession
-    check_input_unchanged(spark, flush_folder, inputs)
     run_to_sink(df, path, checkpoint, partition_by)
     if not final_flush_enabled(spark):
         return
-    schema = spark.read.parquet(flush_folder).schema
-    _flush(spark, flush_folder, schema, flush_row, inputs)
+    flush = spark.read.parquet(flush_folder)
+    if flush.isEmpty():
+        spark.createDataFrame([flush_row], flush.schema).coalesce(1).write.mode("append").parquet(flush_folder)
     run_to_sink(df, path, checkpoint, partition_by)
 
 
@@ -180,107 +122,14 @@ def run_to_sink(
     query.awaitTermination()
 
 
-def replay_batches(
-    df: DataFrame,
-    handler,
-    checkpoint: str,
-    flush_folder: str,
-    flush_row: tuple | list[tuple],
-    output_mode: str = "append",
-    inputs: Sequence[str] = (),
-) -> list[dict]:
-    """:func:`replay_to_sink` for a job that writes each micro-batch itself.
-
-    Returns the progress reports of both runs (see :func:`run_batches`).
-    """
-    spark = df.sparkSession
-    check_input_unchanged(spark, flush_folder, inputs)
-    reports = run_batches(df, handler, checkpoint, output_mode)
-    if not final_flush_enabled(spark):
-        return reports
-    schema = spark.read.parquet(flush_folder).schema
-    _flush(spark, flush_folder, schema, flush_row, inputs)
-    return reports + run_batches(df, handler, checkpoint, output_mode)
-
-
-def run_batches(
-    df: DataFrame, handler, checkpoint: str, output_mode: str = "update", name: str | None = None
-) -> list[dict]:
-    """Run streaming ``df`` over all input available now, calling ``handler(batch, batch_id)``.
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Run ``stream`` over all input available now, calling ``handler(batch, batch_id)``.
 
     ``handler`` must be idempotent per ``batch_id``: a micro-batch replayed
-    after a failure is handed over again with the same id.  Returns the
-    progress report of each micro-batch of this run as
-    ``{"batch_id", "input_rows", "dropped_rows"}``, where ``dropped_rows``
-    counts the rows the stateful operators dropped as behind the watermark.
+    after a failure is handed over again with the same id.
     """
-    writer = (
-        df.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .outputMode(output_mode)
-        .trigger(availableNow=True)
-    )
-    if name:
-        writer = writer.queryName(name)
-    with _ProgressLog(df.sparkSession) as log:
-        query = writer.start()
-        query.awaitTermination()
-        return log.reports(query.id)
-
-
-class _ProgressLog:
-    """Collects the progress reports of the streams started while it is open.
-
-    Reports reach listeners asynchronously; :meth:`reports` waits for the
-    query's termination event, which Spark posts after its last progress
-    report, so every report of the query has arrived when it returns.
-    """
-
-    def __init__(self, spark: SparkSession):
-        from pyspark.sql.streaming import StreamingQueryListener
-
-        log = self
-        self.spark = spark
-        self.progress: dict[str, dict[int, dict]] = {}
-        self.finished: set[str] = set()
-        self.changed = threading.Condition()
-
-        class Listener(StreamingQueryListener):
-            def onQueryStarted(self, event):
-                pass
-
-            def onQueryProgress(self, event):
-                p = event.progress
-                dropped = sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators)
-                with log.changed:
-                    log.progress.setdefault(str(p.id), {})[int(p.batchId)] = {
-                        "batch_id": int(p.batchId),
-                        "input_rows": int(p.numInputRows),
-                        "dropped_rows": dropped,
-                    }
-
-            def onQueryIdle(self, event):
-                pass
-
-            def onQueryTerminated(self, event):
-                with log.changed:
-                    log.finished.add(str(event.id))
-                    log.changed.notify_all()
-
-        self.listener = Listener()
-
-    def __enter__(self) -> "_ProgressLog":
-        self.spark.streams.addListener(self.listener)
-        return self
-
-    def __exit__(self, *exc) -> None:
-        self.spark.streams.removeListener(self.listener)
-
-    def reports(self, query_id, timeout: float = 60.0) -> list[dict]:
-        key = str(query_id)
-        with self.changed:
-            self.changed.wait_for(lambda: key in self.finished, timeout)
-            return [self.progress.get(key, {})[b] for b in sorted(self.progress.get(key, {}))]
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:

@@ -1,0 +1,72 @@
+"""Streams that keep a summary of every micro-batch and settle windows from all of them.
+
+Counts and distinct values can be taken of each micro-batch alone and put
+together later.  So a stream needs no state and no watermark for them: each
+batch writes its own summary, and a job's result is made of all summaries.  No
+row is ever too late, whatever the order of the files, the size of the batches
+or a broken clock's date.  A batch that is replayed after a failure replaces
+its own summary, so a stopped run resumes with nothing lost or counted twice.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.functions.timeexpr import duration_us, epoch_us
+from eventlens.sources.workspace import job_dir
+from eventlens.streaming.runner import final_flush_enabled, input_files, read_batches, run_batches, write_batch
+
+_FILES = "path string, modificationTime timestamp, length long"
+
+
+def appended_root(spark: SparkSession, job: str, inputs: Sequence[str]) -> str:
+    """Folder of a job over tables to which files may be added in any order.
+
+    The folder keeps a list of the files it has covered.  While they are all
+    still there as they were, later runs go on in it and read new files only.
+    Once one was replaced or removed, a new folder is begun.
+    """
+    now = input_files(spark, inputs)
+    version = 0
+    while True:
+        root = job_dir(spark, job, ",".join([*inputs, str(version)]))
+        listing = f"{root}/files"
+        spark.createDataFrame([], _FILES).write.mode("ignore").parquet(listing)
+        seen = spark.read.schema(_FILES).parquet(listing)
+        if seen.join(now, seen.columns, "left_anti").isEmpty():
+            now.join(seen, seen.columns, "left_anti").write.mode("append").parquet(listing)
+            return root
+        version += 1
+
+
+def summarised(stream: DataFrame, summary: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
+    """``summary`` of every micro-batch of ``stream``, over all input so far, with its ``batch_id``."""
+    spark = stream.sparkSession
+    table = f"{root}/summaries"
+    nothing = summary(spark.createDataFrame([], stream.schema))
+    write_batch(nothing, table, -1)
+    run_batches(stream, lambda batch, batch_id: write_batch(summary(batch), table, batch_id), f"{root}/checkpoint")
+    return read_batches(spark, table, nothing.schema)
+
+
+def settled(windows: DataFrame, summaries: DataFrame, root: str, disorder: str, ts: str = "ts") -> DataFrame:
+    """Write ``windows``, made from all ``summaries``, to a new table of the job and return it.
+
+    A finite replay settles every window.  Where the input keeps growing (see
+    :data:`eventlens.streaming.runner.FINAL_FLUSH_OPTION`), windows wait until
+    the newest ``ts`` of the summaries is ``disorder`` past their end; times
+    later than now don't count as the newest.
+    """
+    spark = windows.sparkSession
+    if not final_flush_enabled(spark):
+        times = summaries.filter(F.col(ts) <= F.current_timestamp())
+        newest = times.agg((F.max(epoch_us(ts)) - duration_us(disorder)).alias("_closed_us"))
+        closed = epoch_us("window_end") <= F.col("_closed_us")
+        windows = windows.join(F.broadcast(newest), closed, "left_semi")  # one row
+    path = f"{root}/results/{uuid.uuid4().hex}"
+    windows.write.parquet(path)
+    return spark.read.schema(windows.schema).parquet(path)

@@ -14,7 +14,7 @@ import pytest
 from eventlens.plans import reference_sql, reference_sql_names
 from tests.oracle import assert_same_rows
 
-PACKAGES = ("alerts", "payments", "weblog", "marketing", "text", "ingest")
+PACKAGES = ("alerts", "payments", "weblog", "marketing", "text", "ingest", "operations")
 
 
 def _job(name):

@@ -1,173 +1,188 @@
-"""Stream jobs over input that arrives in several files: resumed runs, updates and late rows.
+"""Stream jobs over input that arrives in several files, in any order.
 
-A table here is a folder of Parquet files written one after another; the
-stream reads one file per micro-batch, so windows span batches, kept tables
-are updated more than once and a second run resumes from the checkpoint.
-A run that stops before its input is complete is one without the final
-flush: it emits only what its input has closed.
+A table here is a folder of Parquet files; the stream reads one file per
+micro-batch, so windows span batches and a second run resumes.  Rows stay in
+order of arrival or are shuffled, and some have dates of broken clocks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
 from collections import Counter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import leaderboards, visitors, weblog
-from eventlens.plans.leaderboards import hot_items_change_log
-from eventlens.plans.weblog import hot_urls_stream_dropped
+from eventlens.operators.ranking_changes import ranking_changes
+from eventlens.plans import ingest, leaderboards, marketing, text, visitors, weblog
 from eventlens.streaming.runner import FINAL_FLUSH_OPTION
 from tests.oracle import spark_rows
 
+UTC = dt.timezone.utc
 
-@pytest.fixture
+
+@pytest.fixture(autouse=True)
 def one_file_per_batch(spark):
     spark.conf.set("spark.eventlens.maxFilesPerTrigger", "1")
     yield
     spark.conf.unset("spark.eventlens.maxFilesPerTrigger")
 
 
-def _time_ordered_chunks(sf0001, parts=4):
-    """The smallest ``user_behavior`` table sorted by time and cut into ``parts`` chunks."""
-    table = pq.read_table(f"{sf0001}/user_behavior.parquet")
-    table = table.take(pc.sort_indices(table, sort_keys=[("ts", "ascending")]))
-    size = -(-table.num_rows // parts)
-    return [table.slice(i * size, size) for i in range(parts)]
+def _shuffled_parts(source, name, parts=4):
+    """Table ``name`` in ``parts`` files that each hold rows of the whole time."""
+    table = pq.read_table(f"{source}/{name}.parquet")
+    return [table.take(list(range(i, table.num_rows, parts))) for i in range(parts)]
+
 
+def _odd_views():
+    """Made-up views with times of broken clocks: 1970, 2201 and milliseconds taken for seconds."""
+    micros = [0, 7_289_000_000_000_000, 1_717_400_000_000_000_000]
+    columns = {
+        "user_id": pa.array([1, 2, 3], pa.int64()),
+        "item_id": pa.array([7, 8, 9], pa.int64()),
+        "category_id": pa.array([1, 1, 1], pa.int32()),
+        "behavior": ["pv"] * 3,
+        "ts": pa.array(micros, pa.timestamp("us", tz="UTC")),
+    }
+    return pa.table(columns)
 
-def _append(table_dir, chunks, start):
-    table_dir.mkdir(exist_ok=True)
-    for i, chunk in enumerate(chunks, start):
-        pq.write_table(chunk, table_dir / f"part-{i:03d}.parquet")
-        time.sleep(0.05)
 
+def _write(folder, name, tables, start=0):
+    target = folder / f"{name}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    for i, table in enumerate(tables, start):
+        pq.write_table(table, target / f"part-{i:03d}.parquet")
 
-def _same(spark, got, want):
+
+def _same(got, want):
     assert Counter(spark_rows(got)[1]) == Counter(spark_rows(want.select(*got.columns))[1])
 
 
 @pytest.mark.parametrize(
-    "stream_job, batch_job",
+    "stream_job, batch_job, table",
     [
-        (leaderboards.hot_items_stream, leaderboards.hot_items_sliding),
-        (leaderboards.hot_items_changelog, leaderboards.hot_items_hourly),
-        (visitors.running_unique_visitors, visitors.unique_visitors_bitmap),
-        (visitors.unique_visitors_hourly_stream, visitors.unique_visitors_hourly),
+        (leaderboards.hot_items_stream, leaderboards.hot_items_sliding, "user_behavior"),
+        (leaderboards.hot_items_changelog, leaderboards.hot_items_hourly, "user_behavior"),
+        (visitors.running_unique_visitors, visitors.unique_visitors_bitmap, "user_behavior"),
+        (visitors.unique_visitors_hourly_stream, visitors.unique_visitors_hourly, "user_behavior"),
+        (visitors.unique_visitors_bitmap_stream, visitors.unique_visitors_bitmap, "user_behavior"),
+        (marketing.marketing_by_channel_stream, marketing.marketing_by_channel, "marketing_events"),
+        (marketing.marketing_total_stream, marketing.marketing_total, "marketing_events"),
+        (weblog.hot_urls_stream, weblog.hot_urls, "access_lines"),
     ],
-    ids=lambda f: f.__name__,
+    ids=lambda f: getattr(f, "__name__", f),
 )
-def test_resumed_stream_equals_batch(spark, sf0001, tmp_path, one_file_per_batch, stream_job, batch_job):
-    chunks = _time_ordered_chunks(sf0001)
-    folder = tmp_path / "tables"
-    folder.mkdir()
-    table_dir = folder / "user_behavior.parquet"
-    _append(table_dir, chunks[:2], 0)
+def test_stream_equals_batch_for_files_in_any_order(spark, sf0001, tmp_path, stream_job, batch_job, table):
+    parts = _shuffled_parts(sf0001, table)
+    _write(tmp_path, table, parts[:2])
+    _same_times(spark, stream_job(spark, str(tmp_path)), batch_job(spark, str(tmp_path)))
+    more = parts[2:] + ([_odd_views()] if table == "user_behavior" else [])
+    _write(tmp_path, table, more, start=2)
+    _same_times(spark, stream_job(spark, f"file:{tmp_path}"), batch_job(spark, str(tmp_path)))
+    _same_times(spark, stream_job(spark, str(tmp_path)), batch_job(spark, str(tmp_path)))
+
+
+def _same_times(spark, got, want):
+    """Like :func:`_same`, with an equal number of windows."""
+    _same(got, want)
+    assert got.select("window_end").distinct().count() == want.select("window_end").distinct().count()
+
+
+def test_replaced_file_is_read_anew(spark, sf0001, tmp_path):
+    parts = _shuffled_parts(sf0001, "access_lines", parts=2)
+    _write(tmp_path, "access_lines", [parts[0].slice(0, 5)])
+    assert ingest.ingested_access_log(spark, str(tmp_path)).count() == 5
+    _write(tmp_path, "access_lines", [parts[1].slice(0, 9)])
+    assert ingest.ingested_access_log(spark, str(tmp_path)).count() == 9
+
+
+def test_growing_input_holds_back_open_windows(spark, tmp_path):
+    day = dt.datetime(2024, 3, 1, tzinfo=UTC)
+
+    def lines(*seconds):
+        at = [(day + dt.timedelta(seconds=s)).strftime("%d/%m/%Y:%H:%M:%S") for s in seconds]
+        return pa.table({"value": [f"10.0.0.1 - - {t} +0000 GET /a" for t in at]})
+
     spark.conf.set(FINAL_FLUSH_OPTION, "false")
     try:
-        stream_job(spark, str(folder))
+        _write(tmp_path, "access_lines", [lines(0, 3, 8, 16)])
+        first = {r.window_end for r in weblog.hot_urls_stream(spark, str(tmp_path)).select("window_end").collect()}
+        assert len(first) == 2
+        _write(tmp_path, "access_lines", [lines(21)], start=1)
+        again = weblog.hot_urls_stream(spark, str(tmp_path))
+        assert again.count() == 3
     finally:
         spark.conf.unset(FINAL_FLUSH_OPTION)
-    _append(table_dir, chunks[2:], 2)
-    got = stream_job(spark, str(folder))
-    _same(spark, got, batch_job(spark, str(folder)))
-
-
-def test_change_log_retracts_and_folds_to_the_ranking(spark, sf0001, tmp_path, one_file_per_batch):
-    folder = tmp_path / "tables"
-    folder.mkdir()
-    _append(folder / "user_behavior.parquet", _time_ordered_chunks(sf0001, parts=6), 0)
-    folded = leaderboards.hot_items_changelog(spark, str(folder))
-    log = hot_items_change_log(spark, str(folder))
-    assert log.select("batch_id").distinct().count() > 1
-    assert log.filter(~F.col("is_insert")).count() > 0
-    _same(spark, folded, leaderboards.hot_items_hourly(spark, str(folder)))
-    # Every retraction removes a row an earlier batch inserted.
-    inserted = log.filter("is_insert").select("item_id", "icount", "window_end", "row_num", F.col("batch_id").alias("ins"))
-    retracted = log.filter(~F.col("is_insert")).select("item_id", "icount", "window_end", "row_num", "batch_id")
-    unmatched = retracted.join(inserted, ["item_id", "icount", "window_end", "row_num"], "left")
-    assert unmatched.filter(F.col("ins").isNull() | (F.col("ins") >= F.col("batch_id"))).count() == 0
-
-
-def test_running_counts_are_updated_while_the_hour_is_open(spark, sf0001, tmp_path, one_file_per_batch):
-    folder = tmp_path / "tables"
-    folder.mkdir()
-    # Chunks cut by row count: an hour straddling two chunks is updated twice.
-    _append(folder / "user_behavior.parquet", _time_ordered_chunks(sf0001, parts=8), 0)
-    kept = visitors.running_unique_visitors(spark, str(folder))
-    _same(spark, kept, visitors.unique_visitors_bitmap(spark, str(folder)))
-    assert kept.groupBy("window_end").count().filter("count > 1").count() == 0
-
-
-def _access_line(second, url):
-    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
-    return f"10.0.0.1 - - {at.strftime('%d/%m/%Y:%H:%M:%S')} +0000 GET {url}"
-
-
-def test_url_stream_drops_and_counts_late_lines(spark, tmp_path, one_file_per_batch):
-    # Made-up access log.  The third file holds one line 28 s behind the
-    # newest time seen, in windows the second batch has already closed and
-    # emitted (Spark judges a batch's late rows by the watermark the batch
-    # before it closed windows with).
-    folder = tmp_path / "tables"
-    table_dir = folder / "access_lines.parquet"
-    table_dir.mkdir(parents=True)
-    files = [
-        [_access_line(s, "/a") for s in range(0, 21)],
-        [_access_line(30, "/b")],
-        [_access_line(2, "/late")],
+
+
+def test_late_lines_are_counted_one_by_one(spark, tmp_path):
+    day = dt.datetime(2024, 3, 1, tzinfo=UTC)
+
+    def hand_over(hour, *seconds):
+        at = [(day + dt.timedelta(seconds=s)).strftime("%d/%m/%Y:%H:%M:%S") for s in seconds]
+        values = [f"10.0.0.1 - - {t} +0000 GET /a" for t in at] or ["not a line"]
+        delivered = pa.array([day + dt.timedelta(hours=hour)] * len(values), pa.timestamp("us", tz="UTC"))
+        return pa.table({"delivered_at": delivered, "value": values})
+
+    # The first watermark is 00:20:00, when the last window of 00:10:00 closes but not that of 00:10:05.
+    _write(tmp_path, "access_deliveries", [hand_over(6, 1201), hand_over(12, 0, 0, 0, 0, 600, 605, 1199), hand_over(18)])
+    for _ in range(2):
+        rows = weblog.hot_urls_stream_dropped(spark, str(tmp_path)).orderBy("batch_id").collect()
+        assert [(r.batch_id, r.dropped, r.partly_dropped, r.dropped_total) for r in rows] == [
+            (0, 0, 0, 0),
+            (1, 5, 2, 5),
+            (2, 0, 0, 5),
+        ]
+        assert rows[0].watermark is None
+
+
+def test_ranking_changes_equal_rankings_made_batch_by_batch(spark):
+    import random
+
+    random.seed(5)
+    rows = [
+        (window, random.choice([1, 1, 2, 3, 4, 5, 6]), batch, random.randint(1, 4))
+        for batch in range(8)
+        for window in range(3)
+        for _ in range(random.randint(0, 6))
     ]
-    for i, lines in enumerate(files):
-        pq.write_table(pa.table({"value": lines}), table_dir / f"part-{i:03d}.parquet")
-        time.sleep(0.05)
-    ranked = weblog.hot_urls_stream(spark, str(folder))
-    urls = {r.url for r in ranked.select("url").distinct().collect()}
-    assert urls == {"/a", "/b"}
-    total = hot_urls_stream_dropped(spark, str(folder)).filter(F.col("batch_id").isNull()).first()
-    # 23 lines plus the two flush rows that close the last windows.
-    assert total.dropped_rows == 1 and total.input_rows == 25
-    keys = ranked.groupBy("window_end", "rnk").count()
-    assert keys.filter("count > 1").count() == 0
-
-
-def test_finished_job_recomputes_over_appended_input(spark, sf0001, tmp_path, one_file_per_batch):
-    chunks = _time_ordered_chunks(sf0001)
-    folder = tmp_path / "tables"
-    folder.mkdir()
-    table_dir = folder / "user_behavior.parquet"
-    _append(table_dir, chunks[:2], 0)
-    first = leaderboards.hot_items_stream(spark, str(folder))
-    _same(spark, first, leaderboards.hot_items_sliding(spark, str(folder)))
-    _append(table_dir, chunks[2:], 2)
-    again = leaderboards.hot_items_stream(spark, str(folder))
-    _same(spark, again, leaderboards.hot_items_sliding(spark, str(folder)))
-    # A rerun over the same input reads the same generation back.
-    _same(spark, leaderboards.hot_items_stream(spark, str(folder)), leaderboards.hot_items_sliding(spark, str(folder)))
-
-
-def test_ranking_closed_tumbling_windows(spark, sf0001, tmp_path, one_file_per_batch):
-    from eventlens.functions.timeexpr import interval_text
-    from eventlens.operators.ranking import leaders
-    from eventlens.operators.windows import tumbling_count
-    from eventlens.sources.tables import read_table_stream
-    from eventlens.streaming.runner import FLUSH_TIME, flush_source
-    from eventlens.streaming.windowed import rank_closed_windows
-
-    folder = tmp_path / "tables"
-    folder.mkdir()
-    _append(folder / "user_behavior.parquet", _time_ordered_chunks(sf0001, parts=3), 0)
-    root = str(tmp_path / "job")
-    views = read_table_stream(spark, str(folder), "user_behavior", ["item_id", "behavior", "ts"])
-    views = views.filter("behavior = 'pv'").select("item_id", "ts")
-    flush = flush_source(spark, f"{root}/flush", views.schema)
-    stream = views.unionByName(flush).withWatermark("ts", interval_text("1 minute"))
-    counts = tumbling_count(stream, ["item_id"], "1 hour")
-    got = rank_closed_windows(counts, "window_end", "item_id", 5, root, (-1, FLUSH_TIME))
-    batch = spark.read.parquet(f"{folder}/user_behavior.parquet").filter("behavior = 'pv'")
-    want = leaders(tumbling_count(batch, ["item_id"], "1 hour"), "window_end", "item_id", 5)
-    _same(spark, got, want)
+    want, totals, before = Counter(), Counter(), set()
+    for batch in range(8):
+        for window, key, b, cnt in rows:
+            if b == batch:
+                totals[window, key] += cnt
+        now = set()
+        for window in range(3):
+            order = sorted((-cnt, key) for (w, key), cnt in totals.items() if w == window)
+            now |= {(key, -cnt, window, rank) for rank, (cnt, key) in enumerate(order[:2], 1)}
+        want.update([(batch, True, *row) for row in now - before] + [(batch, False, *row) for row in before - now])
+        before = now
+    counts = spark.createDataFrame(rows, "window_end long, item long, batch_id long, cnt long")
+    assert Counter(map(tuple, ranking_changes(counts, "item", 2).collect())) == want
+
+
+def test_delivered_changes_fold_to_the_ranking(spark, sf0001):
+    log = leaderboards.hot_items_change_log(spark, sf0001)
+    assert not log.filter("not is_insert").isEmpty()
+    row = ["item_id", "icount", "window_end", "row_num"]
+    folded = log.groupBy(*row).agg(F.sum(F.when(F.col("is_insert"), 1).otherwise(-1)).alias("net")).filter("net <> 0")
+    views = spark.read.parquet(f"{sf0001}/behavior_deliveries.parquet").filter("behavior = 'pv'")
+    views.createOrReplaceTempView("delivered_views")
+    ranking = spark.sql(
+        """SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY icount DESC, item_id) AS row_num FROM (
+               SELECT item_id, count(*) AS icount, window(ts, '1 hour').end AS window_end
+               FROM delivered_views GROUP BY item_id, window(ts, '1 hour')))
+           WHERE row_num <= 5"""
+    )
+    _same(folded.select(*row), ranking)
+
+
+def test_each_word_counts_in_one_window(spark, sf0001, tmp_path):
+    _write(tmp_path, "text_lines", _shuffled_parts(sf0001, "text_lines"))
+    windows = text.word_count_windows(spark, str(tmp_path))
+    assert windows.groupBy("window_end", "word").count().filter("count > 1").isEmpty()
+    words = text.explode_words(spark, sf0001).groupBy("word").agg(F.count("*").alias("cnt"))
+    _same(windows.groupBy("word").agg(F.sum("cnt").alias("cnt")), words)
