@@ -6,6 +6,6 @@ WITH steps AS (
   SELECT *, count_if(begins) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM steps
 )
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
-       CAST(count_if(behavior = 'pv') AS BIGINT) AS page_views, CAST(count_if(behavior = 'buy') AS BIGINT) AS purchases,
+       count(*) FILTER (behavior = 'pv') AS page_views, count(*) FILTER (behavior = 'buy') AS purchases,
        count(DISTINCT item_id) AS items
 FROM visits GROUP BY user_id, visit

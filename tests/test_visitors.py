@@ -17,6 +17,7 @@ ORACLE_JOBS = [
     "unique_visitors_bitmap_sliding",
     "item_unique_visitors_daily",
     "item_conversion",
+    "visitor_sessions",
     "unique_visitors_hourly_stream",
     "running_unique_visitors",
 ]
