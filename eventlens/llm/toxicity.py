@@ -3,14 +3,17 @@
 Disguised words are read as what a noisy channel made of plain ones: letters
 replaced by digits and signs, repeated, or set apart.  All readings of a word
 form a lattice, and a Viterbi search picks the one that a character model of
-the corpus finds most likely.  Plain and restored words are then looked up in
-a lexicon that is learned from labelled texts.
+the corpus finds most likely.  Letters that are set apart are read as one word
+and also divided into several, in all ways that the model finds likely.  Plain
+and restored words are then looked up in a lexicon that is learned from
+labelled texts.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,8 +32,10 @@ LOOKALIKES = {
 }
 #: Signs that set letters apart.
 APART = ".-_*~ "
-#: Longest word that is restored; longer ones are keys or links.
-LONGEST = 40
+#: Signs that may also be what they are at either end of a word.
+PUNCTUATION = "!|+(" + APART + "\"'`),:;?/[]{}<>"
+#: Longest word whose plain forms are kept for the next time it comes.
+LONGEST_KEPT = 40
 
 _LETTERS = words.byte_set(bytes(range(65, 91)) + bytes(range(97, 123)))
 _SIGNS = words.byte_set("".join(LOOKALIKES).encode())
@@ -41,7 +46,9 @@ _CODES = np.zeros(256, dtype=np.int64)
 _CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
 
 # Costs of the channel, as negative log-probabilities.
-_REPLACED, _REPEATED, _SET_APART = 1.0, 0.5, 0.5
+_REPLACED, _REPEATED = 1.0, 0.5
+#: How much less likely than the best another division into words may be.
+_UNSURE = 6.0
 
 
 def character_counts(documents: DataFrame) -> np.ndarray:
@@ -69,65 +76,154 @@ class Channel:
     def __init__(self, counts: np.ndarray) -> None:
         self.counts = counts
         table = counts.reshape(27, 27, 27) + 0.1
-        self.costs = -np.log(table / table.sum(axis=2, keepdims=True))
-        self.restore = functools.lru_cache(maxsize=100_000)(self._restore)
-
-    def _readings(self, word: str) -> list[list[tuple[str, float]]]:
-        """Letters that each place of ``word`` may stand for, with their costs; empty for none."""
-        out, last = [], ""
-        for char in word.lower():
-            if char in APART:
-                out.append([("", _SET_APART)])
-                continue
-            own = [(char, 0.0)] if "a" <= char <= "z" else [(c, _REPLACED) for c in LOOKALIKES.get(char, "")]
-            if char == last:
-                own.append(("", _REPEATED))
-            out.append(own or [("", 5.0)])
-            last = char
-        return out
+        self.costs = (-np.log(table / table.sum(axis=2, keepdims=True))).ravel().tolist()
+        self._kept = functools.lru_cache(maxsize=100_000)(self._restore)
+
+    def restore(self, word: str) -> str:
+        """The most likely plain forms of ``word``, with blanks between them."""
+        return self._kept(word.lower()) if len(word) <= LONGEST_KEPT else self._restore(word.lower())
 
     def _restore(self, word: str) -> str:
-        """The most likely plain form of ``word``."""
-        paths = {(0, 0): (0.0, "")}
-        for readings in self._readings(word):
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
-                for letter, price in readings:
-                    if letter:
-                        code = ord(letter) - 96
-                        state, own = (b, code), (cost + price + self.costs[a, b, code], text + letter)
+        forms = set()
+        for own in {word, word.strip(PUNCTUATION)}:
+            readings = {self._read(own)}
+            # Signs may stand for a real double letter, and letters set apart for the end and the start of two words.
+            if any(a == b and a in LOOKALIKES for a, b in zip(own, own[1:])) or any(" " in letters for letters in readings):
+                readings.add(self._read(own, repeats=False))
+            for letters in readings:
+                forms.add(letters.replace(" ", ""))
+                if " " in letters:
+                    forms |= self._words(letters)
+        return " ".join(sorted(forms))
+
+    def _read(self, word: str, repeats: bool = True) -> str:
+        """The most likely letters of ``word``, with blanks where other signs set them apart.
+
+        With ``repeats``, a repeated letter may be dropped.
+        """
+        costs, last, done, since = self.costs, "", [], 0
+        # By the last two letters: the cost, and the letters so far as links to the ones before.
+        paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
+        for char in word:
+            if _is_letter(char):
+                options = [(ord(char) - 96, 0.0)]
+            elif char in LOOKALIKES:
+                options = [(ord(c) - 96, _REPLACED) for c in LOOKALIKES[char]]
+            else:
+                paths = {state: (cost, (0, letters)) for state, (cost, letters) in paths.items()}
+                continue
+            if repeats and char == last:
+                options.append((-1, _REPEATED))
+            last = char
+            ahead: dict[int, tuple[float, tuple | None]] = {}
+            for state, (cost, letters) in paths.items():
+                for code, price in options:
+                    if code < 0:
+                        after, own = state, (cost + price, letters)
                     else:
-                        state, own = (a, b), (cost + price, text)
-                    if state not in ahead or own < ahead[state]:
-                        ahead[state] = own
-            paths = ahead
-        return min((cost + self.costs[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
-
-
-def _disguised(texts: words.Texts) -> list[tuple[int, int, int]]:
-    """Spans that may be disguised words: ``(text, first byte, end)``."""
-    data = np.concatenate([texts.data, np.zeros(4, dtype=np.uint8)])
-    letter, sign, apart = _LETTERS[data], _SIGNS[data], _APART[data]
-    n = len(texts.data)
-    odd = sign[:n] & letter[1 : n + 1]
-    odd |= letter[:n] & apart[1 : n + 1] & letter[2 : n + 2] & apart[3 : n + 3]
-    odd |= letter[:n] & (data[:n] == data[1 : n + 1]) & (data[:n] == data[2 : n + 2])
-    which = np.unique(np.searchsorted(texts.starts, np.flatnonzero(odd), side="right") - 1)
+                        after = state % 27 * 27 + code
+                        own = (cost + price + costs[state * 27 + code], (code, letters))
+                    if after not in ahead or own[0] < ahead[after][0]:
+                        ahead[after] = own
+            paths, since = ahead, since + 1
+            if since > 1000 and len(paths) == 1:  # all that came before is settled
+                (state, (cost, letters)), since = next(iter(paths.items())), 0
+                done.append(_spelled(letters))
+                paths = {state: (cost, None)}
+        best = min(paths, key=lambda state: paths[state][0] + costs[state * 27])
+        return ("".join(done) + _spelled(paths[best][1])).strip()
+
+    def _words(self, spelled: str) -> set[str]:
+        """Words of all likely ways to read ``spelled``, in which each blank may be nothing or the end of a word.
+
+        A way is likely when its cost is at most ``_UNSURE`` above the lowest.
+        """
+        costs, text = self.costs, spelled.replace(" ", "")
+        code = [ord(char) - 96 for char in text]
+        n = len(code)
+        ends = bytearray(n + 1)  # where a word may end
+        at = 0
+        for part in spelled.split():
+            at += len(part)
+            ends[at] = 1
+
+        def cost(a: int, b: int, c: int) -> float:
+            return costs[a * 729 + b * 27 + c]
+
+        def start(i: int) -> float:
+            return cost(code[i - 1] if i else 0, 0, code[i])
+
+        # Lowest costs of the rest: after a word's end before letter i, after its first letter i, after a later letter i.
+        ended, first, later = (array("d", bytes(8 * (n + 1))) for _ in range(3))
+        for i in range(n - 1, -1, -1):
+            for costs_after, before in ((first, 0), (later, code[i - 1] if i else 0)):
+                stop = cost(before, code[i], 0) + ended[i + 1] if ends[i + 1] else math.inf
+                go = cost(before, code[i], code[i + 1]) + later[i + 1] if i + 1 < n else math.inf
+                costs_after[i] = min(stop, go)
+            ended[i] = start(i) + first[i]
+        most = ended[0] + _UNSURE
+        found = set()
+        reached = array("d", [0.0]) + array("d", [math.inf]) * n  # lowest cost up to a word's end before letter i
+        for i in range(n):
+            if reached[i] + ended[i] > most:
+                continue
+            own, before, j = reached[i] + start(i), 0, i
+            while True:
+                if ends[j + 1]:
+                    whole = own + cost(before, code[j], 0)
+                    if whole + ended[j + 1] <= most:
+                        found.add(text[i : j + 1])
+                        reached[j + 1] = min(reached[j + 1], whole)
+                if j + 1 == n:
+                    break
+                own += cost(before, code[j], code[j + 1])
+                before, j = code[j], j + 1
+                if own + later[j] > most:
+                    break
+        return found
+
+
+def _is_letter(char: str) -> bool:
+    return "a" <= char <= "z"
+
+
+def _spelled(letters: tuple | None) -> str:
+    out = []
+    while letters:
+        code, letters = letters
+        out.append(chr(96 + code) if code else " ")
+    return "".join(reversed(out))
+
+
+def _disguised(texts: words.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans that may be disguised words: the text, first byte and end of each."""
+    data, starts, ends = texts.data, texts.starts, texts.ends
     owners = np.repeat(np.arange(texts.n), texts.n_words)
-    spans = [(int(owners[w]), int(texts.starts[w]), int(texts.ends[w])) for w in which]
+    if not len(starts):
+        return owners, starts, ends
+    letter, sign = _LETTERS[data], _SIGNS[data]
+    shown = letter | sign
+
+    n = len(data)
+    long = np.concatenate([data, np.zeros(4, dtype=np.uint8)])
+    plain, apart = _LETTERS[long], _APART[long]
+    marked = sign & plain[1 : n + 1]
+    marked |= letter & apart[1 : n + 1] & plain[2 : n + 2] & apart[3 : n + 3]
+    marked |= letter & (data == long[1 : n + 1]) & (data == long[2 : n + 2])
+    odd = np.unique(np.searchsorted(starts, np.flatnonzero(marked), side="right") - 1)
+
     # Four or more single letters in a row.
-    single = (texts.ends - texts.starts == 1) & (letter | sign)[texts.starts]
-    same = np.concatenate([[False], owners[1:] == owners[:-1], [False]])
-    single = np.concatenate([single, [False]])
-    first = None
-    for w in np.flatnonzero(single | np.concatenate([[False], single[:-1]])).tolist():
-        if first is not None and not (single[w] and same[w]):
-            if w - first >= 4:
-                spans.append((int(owners[first]), int(texts.starts[first]), int(texts.ends[w - 1])))
-            first = None
-        if first is None and single[w]:
-            first = w
-    return spans
+    single = np.concatenate([[False], (ends - starts == 1) & shown[starts], [False]])
+    joined = single[1:-2] & single[2:-1] & (owners[1:] == owners[:-1])
+    edges = np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8))
+    head, tail = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    long = tail - head >= 3
+    head, tail = head[long], tail[long]
+    return (
+        np.concatenate([owners[odd], owners[head]]),
+        np.concatenate([starts[odd], starts[head]]),
+        np.concatenate([ends[odd], ends[tail]]),
+    )
 
 
 def _stems(texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -147,17 +243,22 @@ def features(texts: words.Texts, channel: Channel) -> tuple[np.ndarray, np.ndarr
     """Hashed words and stems of every text, plain and restored, with the text that each is in."""
     plain = words.Texts(texts.data, texts.offsets, separators=_NOT_LETTERS)
     hashes, owners = _stems(plain)
-    restored: list[str] = []
-    holders: list[int] = []
-    for text, begin, end in _disguised(texts):
-        if end - begin <= LONGEST:
-            restored.append(channel.restore(texts.data[begin:end].tobytes().decode("utf-8", "replace")))
-            holders.append(text)
-    if restored:
-        for begin, end, own in words.scan(pa.array(restored), separators=_NOT_LETTERS):
+    holders, begins, ends = _disguised(texts)
+    if len(holders):
+        # Each distinct word is restored once.
+        _, first, which = np.unique(texts.hashes(begins, ends), return_index=True, return_inverse=True)
+        restored = [channel.restore(texts.data[begins[i] : ends[i]].tobytes().decode("utf-8", "replace")) for i in first]
+        found = []
+        for begin, _, own in words.scan(pa.array(restored), separators=_NOT_LETTERS):
             more, at = _stems(own)
-            hashes = np.concatenate([hashes, more])
-            owners = np.concatenate([owners, np.array(holders[begin:end])[at]])
+            found.append((more, at + begin))
+        more, at = (np.concatenate(parts) for parts in zip(*found, strict=True))
+        more = more[np.argsort(at, kind="stable")]
+        sizes = np.bincount(at, minlength=len(first))
+        begin, size = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        places = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        hashes = np.concatenate([hashes, more[places]])
+        owners = np.concatenate([owners, np.repeat(holders, size)])
     return hashes, owners
 
 

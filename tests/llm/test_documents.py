@@ -179,6 +179,22 @@ def test_disguised_words_count_as_toxic(spark, odd_documents):
     assert toxicity.score_toxicity(odd_documents, channel, lexicon).count() == odd_documents.count()
 
 
+def toxic_forms(spark, forms: list[str]) -> list[str]:
+    """Those of ``forms`` that count as toxic where "idiot" is the only insult of the labelled texts, all made up for the test."""
+    rows = [(i, f"{prose(i, 40)} {'idiot' if i % 4 == 0 else 'such a you'} {prose(i + 999, 9)}", int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    channel = toxicity.Channel(toxicity.character_counts(table))
+    lexicon = toxicity.fit_lexicon(table, channel)
+    asked = spark.createDataFrame([(i, f"{prose(i + 5000, 20)} {form}") for i, form in enumerate(forms)], "doc_id long, text string")
+    scores = {row.doc_id: row.score for row in toxicity.score_toxicity(asked, channel, lexicon).collect()}
+    return [form for i, form in enumerate(forms) if scores[i] >= 0.7]
+
+
+def test_insults_are_found_among_other_letters_set_apart(spark):
+    forms = ["such a i d i o t", "y o u i d i o t", " ".join("suchayou" * 9 + "idiot" + "suchayou" * 9)]
+    assert toxic_forms(spark, [*forms, "s u c h a y o u"]) == forms
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_documents, no_documents, tmp_path):
     benchmark = spark.createDataFrame([(1, prose(77, 30))], "item_id long, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
