@@ -40,6 +40,8 @@ LONGEST_KEPT = 40
 _LETTERS = words.byte_set(bytes(range(65, 91)) + bytes(range(97, 123)))
 _SIGNS = words.byte_set("".join(LOOKALIKES).encode())
 _APART = words.byte_set(APART.strip().encode())
+_DIGITS = words.byte_set(b"0123456789")
+_NEVER_IN_NUMBERS = words.byte_set(b"@!|")
 _NOT_LETTERS = words.byte_set(bytes(i for i in range(128) if not _LETTERS[i]))
 
 _CODES = np.zeros(256, dtype=np.int64)
@@ -204,13 +206,20 @@ def _disguised(texts: words.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letter, sign = _LETTERS[data], _SIGNS[data]
     shown = letter | sign
 
-    n = len(data)
-    long = np.concatenate([data, np.zeros(4, dtype=np.uint8)])
-    plain, apart = _LETTERS[long], _APART[long]
-    marked = sign & plain[1 : n + 1]
-    marked |= letter & apart[1 : n + 1] & plain[2 : n + 2] & apart[3 : n + 3]
-    marked |= letter & (data == long[1 : n + 1]) & (data == long[2 : n + 2])
-    odd = np.unique(np.searchsorted(starts, np.flatnonzero(marked), side="right") - 1)
+    def count(marked: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        total = np.concatenate([[0], np.cumsum(marked)])
+        return total[end] - total[begin]
+
+    beside = (sign[:-1] & shown[1:]) | (shown[:-1] & sign[1:])
+    twice = letter[:-1] & (_CODES[data[:-1]] == _CODES[data[1:]])
+    odd = count(beside | twice, starts, ends - 1) > 0
+    # Signs that set apart, between the first and the last letter of a word.
+    places = np.concatenate([np.flatnonzero(shown), [len(data)]])
+    first = places[np.searchsorted(places, starts)]
+    last = places[np.searchsorted(places, ends) - 1]
+    odd |= count(_APART[data], np.minimum(first, ends), np.maximum(last, np.minimum(first, ends))) > 0
+    # Amounts, dates and numbers are no words.
+    odd &= (count(letter | _NEVER_IN_NUMBERS[data], starts, ends) > 0) | (count(_DIGITS[data], starts, ends) == 0)
 
     # Four or more single letters in a row.
     single = np.concatenate([[False], (ends - starts == 1) & shown[starts], [False]])

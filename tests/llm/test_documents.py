@@ -195,6 +195,13 @@ def test_insults_are_found_among_other_letters_set_apart(spark):
     assert toxic_forms(spark, [*forms, "s u c h a y o u"]) == forms
 
 
+def test_every_way_to_disguise_a_word_is_restored(spark):
+    forms = ["idi07", "!d!0t!", "idiiot", "iidiioott", "id.iot", "i--d--i--o--t"]
+    assert toxic_forms(spark, [*forms, "1,107", "letter"]) == forms
+    channel = toxicity.Channel(toxicity.np.ones(27**3))
+    assert "ass" in channel.restore("a$$").split()
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_documents, no_documents, tmp_path):
     benchmark = spark.createDataFrame([(1, prose(77, 30))], "item_id long, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
