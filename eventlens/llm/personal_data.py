@@ -72,18 +72,20 @@ class Disclosure:
     broadcast_rows: int = 200_000
 
 
+#: A word that can be a term.
+_WORD = r"\p{L}{4,}+"
 _SPAN = "array<struct<start:int,kind:int,end:int,found:string>>"
 
 
-def _matches(text: Column, pattern: str, kind: int, keep) -> Column:
-    """Matches of ``pattern`` that ``keep`` accepts, with their places in code points."""
+def _matches(text: Column, pattern: str, kind, keep) -> Column:
+    """Matches of ``pattern`` that ``keep`` accepts, with their places in code points and the ``kind`` of each."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["before"])
         end = start + F.length(piece["found"])
         span = F.struct(
-            start.cast("int").alias("start"), F.lit(kind).alias("kind"), end.cast("int").alias("end"), piece["found"].alias("found")
+            start.cast("int").alias("start"), kind(piece["found"]).alias("kind"), end.cast("int").alias("end"), piece["found"].alias("found")
         )
         spans = F.when(piece["found"].isNotNull() & keep(piece["found"]), F.array_append(state["spans"], span))
         return F.struct(F.coalesce(end, start).cast("int").alias("at"), F.coalesce(spans, state["spans"]).alias("spans"))
@@ -98,7 +100,7 @@ def _spans(text: Column) -> Column:
     digit = text.rlike("[0-9]")
     none = F.array().cast(_SPAN)
     found = [
-        F.when(F.contains(text, F.lit("@")) if kind.name == "email" else digit, _matches(text, kind.pattern, k, kind.valid)).otherwise(none)
+        F.when(F.contains(text, F.lit("@")) if kind.name == "email" else digit, _matches(text, kind.pattern, lambda _, k=k: F.lit(k), kind.valid)).otherwise(none)
         for k, kind in enumerate(KINDS)
     ]
     return F.array_sort(F.concat(*found))
@@ -110,37 +112,44 @@ def _with_spans(documents: DataFrame) -> DataFrame:
 
 
 def _neighbours(found: DataFrame, reach: int) -> DataFrame:
-    """Terms near each span of ``found``: ``value``, ``surroundings`` (equal for copies), ``term`` and its place."""
-    spans = found.where(F.size("spans") > 0).select("doc_id", "text_key", "text", F.explode("spans").alias("span"))
+    """Terms near each span of ``found``: ``value``, ``surroundings`` (equal for copies) and ``term``."""
+    spans = found.where(F.size("spans") > 0).select("doc_id", "text_key", "text", "spans", F.explode("spans").alias("span"))
     begin = F.greatest(F.col("span.start") - reach, F.lit(0))
     around = F.substring(F.col("text"), begin + 1, F.col("span.end") - begin + reach)
-    word = r"(?<=\s)\p{L}{4,}(?=[\s.,;:!?])"
-    terms = spans.withColumns({"begin": begin, "around": around}).withColumn(
-        "near", F.explode(_matches(F.col("around"), word, GENERALISED, lambda _: F.lit(True)))
-    )
+    stop = begin + F.length("around")
+
+    def whole(term: Column) -> Column:
+        """Whether a word isn't cut off by the ends of the surroundings, nor a part of personal data."""
+        first, last = term["start"] + begin, term["end"] + begin
+        return (
+            ((term["start"] > 0) | (begin == 0))
+            & ((last < stop) | (stop == F.length("text")))
+            & ~F.exists("spans", lambda span: (span["start"] < last) & (first < span["end"]))
+        )
+
+    near = _matches(F.col("around"), _WORD, lambda _: F.lit(GENERALISED), lambda _: F.lit(True))
+    terms = spans.withColumns({"begin": begin, "around": around}).withColumn("near", F.explode(F.filter(near, whole)))
     return terms.select(
         "doc_id",
         "text_key",
         F.lower("span.found").alias("value"),
         F.xxhash64("around").alias("surroundings"),
         F.lower("near.found").alias("term"),
-        (F.col("near.start") + F.col("begin")).alias("start"),
-        (F.col("near.end") + F.col("begin")).alias("end"),
-    )
+    ).distinct()
 
 
 def _revealing(documents: DataFrame, found: DataFrame, limits: Disclosure) -> DataFrame:
-    """Spans of revealing terms: ``doc_id``, ``text_key`` and ``terms``, an array of spans."""
+    """Spans of revealing terms, wherever they stand in ``documents``: ``doc_id``, ``text_key`` and ``terms``, an array of spans."""
     near = written(_neighbours(found, limits.reach), "neighbours")
     total = F.lit(float(documents.count()))
     together = near.groupBy("value", "term").agg(F.countDistinct("surroundings").alias("together"))
     values = near.groupBy("value").agg(F.countDistinct("surroundings").alias("value_count"))
-    beside = near.groupBy("term").agg(F.countDistinct("doc_id").alias("beside"))
+    beside = near.groupBy("term").agg(F.countDistinct("text_key").alias("beside"))
 
     def share(count: str) -> Column:
         """Mutual information of term and value over the value's information, with the term in ``count`` texts."""
         shared = F.log(F.col("together") * total / (F.col(count) * F.col("value_count")))
-        return shared / F.log(total / F.col("value_count"))
+        return F.try_divide(shared, F.log(total / F.col("value_count")))
 
     # A term is in at least as many texts as stand beside a value, and its share falls with that number: most terms
     # are out before the corpus is searched for them.
@@ -149,17 +158,32 @@ def _revealing(documents: DataFrame, found: DataFrame, limits: Disclosure) -> Da
     if pairs.isEmpty():
         return near.limit(0).select("doc_id", "text_key", F.array().cast(_SPAN).alias("terms"))
     terms = pairs.select("term").distinct()
-    lower = F.lower(F.col("text").cast("string"))
-    words = documents.select(
-        F.explode(F.array_distinct(F.regexp_extract_all(lower, F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term")
-    )
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+    own_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
+    words = texts.select("doc_id", "text_key", F.explode(own_words).alias("term"))
     # Counted first, so that the join meets each word once and not once for every text.
     counts = words.groupBy("term").count().join(terms, "term")
-    scored = pairs.join(counts, "term").withColumn("share", share("count"))
-    chosen = scored.where(F.col("share") >= limits.generalise).select("value", "term", "share")
+    scored = pairs.join(counts, "term").groupBy("term").agg(F.max(share("count")).alias("share"))
     kind = F.when(F.col("share") >= limits.remove, F.lit(REMOVED)).otherwise(F.lit(GENERALISED))
-    span = F.struct("start", kind.alias("kind"), "end", F.col("term").alias("found"))
-    return near.join(chosen, ["value", "term"]).groupBy("doc_id", "text_key").agg(F.collect_set(span).cast(_SPAN).alias("terms"))
+    chosen = written(scored.where(F.col("share") >= limits.generalise).select("term", kind.alias("kind")), "terms")
+    # Texts that hold a chosen term, and then the places in these texts only.
+    holders = words.join(_sent(chosen, limits), "term").groupBy("doc_id", "text_key")
+    holders = written(holders.agg(F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("kinds")), "holders")
+    held = _sent(holders.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), limits)
+    found = texts.join(held, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+    places = _matches(
+        F.col("text"),
+        _WORD,
+        lambda word: F.col("kinds")[F.lower(word)],
+        lambda word: F.map_contains_key(F.col("kinds"), F.lower(word)),
+    )
+    return found.select("doc_id", "text_key", places.alias("terms")).groupBy("doc_id", "text_key").agg(F.first("terms").alias("terms"))
+
+
+def _sent(table: DataFrame, limits: Disclosure) -> DataFrame:
+    """``table``, sent to all executors by a join if it is small."""
+    return F.broadcast(table) if table.count() <= limits.broadcast_rows else table
 
 
 def _all_spans(spans: Column, terms: Column) -> Column:
@@ -231,14 +255,16 @@ def sanitised_documents(documents: DataFrame, limits: Disclosure = Disclosure())
     keyed = _with_spans(documents).withColumn("text_key", F.xxhash64("text"))
     found = written(keyed.where(F.size("spans") > 0), "personal_data")
     terms = _revealing(documents, found, limits)
-    terms = written(terms.where("doc_id is not null"), "revealing").select(
+    terms = written(terms, "revealing").select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("terms").alias("_terms")
     )
     few = terms.count()
     own = documents
     if few:
         terms = F.broadcast(terms) if few <= limits.broadcast_rows else terms
-        own = documents.join(terms, (documents.doc_id == F.col("_id")) & (F.xxhash64(documents.text) == F.col("_key")), "left")
+        own = documents.join(
+            terms, documents.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(documents.text) == F.col("_key")), "left"
+        )
     more = F.col("_terms") if few else F.array().cast(_SPAN)
     text = documents.text
     spans = own.withColumn("_spans", _all_spans(_spans(F.coalesce(text, F.lit(""))), more))

@@ -145,6 +145,18 @@ def test_terms_that_occur_only_beside_a_value_are_taken_out(spark):
     assert all("Quillfeather" not in row.text and "office" in row.text and "[EMAIL]" in row.text for row in clean)
 
 
+def test_revealing_terms_are_taken_out_wherever_they_stand(spark):
+    # Names and addresses are made up for the test.
+    rows = [(i, f"{prose(i, i)} write to Quillfeather at q@corp.example {prose(i + 50, 40)} so says Quillfeather") for i in range(1, 6)]
+    rows += [(50, f"{prose(7, 9)} Quillfeather {prose(8, 9)}"), (None, f"{prose(9, 9)} (Quillfeather)")]
+    rows += [(100 + i, f"write to {prose(i, 5)} at so says news") for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = personal_data.sanitised_documents(table)
+    assert clean.where("text like '%Quillfeather%'").count() == 0 and clean.count() == len(rows)
+    spans = personal_data.find_personal_data(table).where("doc_id = 50 or doc_id is null").collect()
+    assert [[span.found for span in row.all_spans] for row in spans] == [["Quillfeather"]] * 2
+
+
 def test_pair_sum_equals_all_pairs():
     _, _, texts = next(words.scan(pa.array(["a b c d", "b b"]), lower=False))
     place, value, bounds = quality_model.features(texts)
