@@ -72,8 +72,8 @@ class Disclosure:
     broadcast_rows: int = 200_000
 
 
-#: A word that can be a term.
-_WORD = r"\p{L}{4,}+"
+#: A word, with the signs inside it and without those around it.
+_WORD = r"[\p{L}\p{M}\p{N}]++(?:['’._/&+-][\p{L}\p{M}\p{N}]++)*+"
 _SPAN = "array<struct<start:int,kind:int,end:int,found:string>>"
 
 

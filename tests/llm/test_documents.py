@@ -157,6 +157,15 @@ def test_revealing_terms_are_taken_out_wherever_they_stand(spark):
     assert [[span.found for span in row.all_spans] for row in spans] == [["Quillfeather"]] * 2
 
 
+def test_terms_may_have_any_form(spark):
+    # Names, numbers and addresses are made up for the test.
+    terms = ["Li", "O'Neil", "Anne-Marie", "E-20417", "王"]
+    rows = [(10 * k + i, f"{prose(i, i + 1)} x{k}@corp.example ({term})") for k, term in enumerate(terms) for i in range(5)]
+    rows += [(100 + i, prose(i, 5)) for i in range(300)]
+    clean = personal_data.sanitised_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 100")
+    assert all(row.text.endswith("[EMAIL] ()") for row in clean.collect())
+
+
 def test_pair_sum_equals_all_pairs():
     _, _, texts = next(words.scan(pa.array(["a b c d", "b b"]), lower=False))
     place, value, bounds = quality_model.features(texts)
