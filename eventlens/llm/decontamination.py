@@ -5,9 +5,15 @@ each gets a 64-bit SimHash.  Items of similar length share a window length, so a
 document is scanned once for each class of lengths.  The fingerprints of an
 item's first and last words are kept in a multi-index: cut into blocks, any two
 fingerprints within the radius are close in at least one block, so looking up
-every block's neighbourhood misses none of them.  A candidate counts when the
-passage of the item's own length there has a weighted similarity of its word
-shingles, each weighted by how often it occurs, that meets the threshold.
+every block's neighbourhood misses none of them.
+
+Edits can spoil both of these windows and still leave the item recognisable.  A
+passage at the threshold keeps some run of the item's words unbroken, so short
+runs all along the item are kept too, close enough that one lies within it.
+
+A candidate counts when the passage of the item's own length there has a
+weighted similarity of its word shingles, each weighted by how often it occurs,
+that meets the threshold.
 """
 
 from __future__ import annotations
@@ -44,6 +50,22 @@ class Match:
     longest_window: int = 240
     #: Items looked up in one pass over the documents; more items take more passes.
     items_per_pass: int = 20_000
+    #: Longest run of words that is looked up unchanged.
+    longest_run: int = 12
+
+    def lost(self, n: int) -> int:
+        """Most shingles of an item of ``n`` words that a passage at the threshold lacks; it may be a word shorter."""
+        shingles = max(1, n - self.shingle_words + 1)
+        return int((shingles * (1 - self.similarity) + self.similarity) / (1 + self.similarity) + 1e-9)
+
+    def cuts(self, n: int) -> int:
+        """Most places within an item at which such a passage departs from it."""
+        return self.lost(n) // max(1, self.shingle_words - 1)
+
+    def unbroken(self, n: int) -> int:
+        """Words of the longest run that such a passage shares with the item, at least."""
+        left = n - self.lost(n)
+        return max(1, min(-(-(left + k * (self.shingle_words - 1)) // (k + 1)) for k in range(self.cuts(n) + 1)))
 
 
 class SimHashes:
@@ -157,6 +179,58 @@ class _Items:
             prints, owners, offsets = (np.array(x) for x in zip(*entries, strict=True))
             index = MultiIndex(prints.astype(np.uint64), 0 if exact else match.radius)
             self.classes.append((size, index, owners, offsets))
+        self._keep_runs()
+
+    def _keep_runs(self) -> None:
+        """Hashes of short runs along every item, sorted, with the item and the place of each."""
+        match = self.match
+        long = [i for i, own in enumerate(self.hashes) if len(own) >= match.exact_below]
+        self.run = min([match.longest_run, *(match.unbroken(len(self.hashes[i])) for i in long)])
+        runs, owners, offsets = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for i in long:
+            last = len(self.hashes[i]) - self.run
+            places = np.append(np.arange(0, last, match.unbroken(len(self.hashes[i])) - self.run + 1), last)
+            runs.append(words.rolling(self.hashes[i], self.run)[places])
+            owners.append(np.full(len(places), i))
+            offsets.append(places)
+        runs = np.concatenate(runs)
+        order = np.argsort(runs, kind="stable")
+        self.runs, self.run_owners, self.run_offsets = runs[order], np.concatenate(owners)[order], np.concatenate(offsets)[order]
+        self.may_hold = np.zeros(1 << 20, dtype=bool)
+        self.may_hold[runs >> np.uint64(44)] = True
+
+    def _shared_runs(self, hashes: np.ndarray, owners: np.ndarray) -> list[list[int]]:
+        """Rows ``[text, item, first word]``: where an item would begin that shares a run with the text."""
+        runs = words.rolling(hashes, self.run)
+        at = np.flatnonzero(self.may_hold[runs >> np.uint64(44)])
+        at = at[owners[at] == owners[at + self.run - 1]]
+        first = np.searchsorted(self.runs, runs[at])
+        size = np.searchsorted(self.runs, runs[at], side="right") - first
+        entry = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        at = np.repeat(at, size)
+        rows = np.stack([owners[at], self.run_owners[entry], at - self.run_offsets[entry]], axis=1)
+        return np.unique(rows, axis=0).tolist()
+
+    def _best_near(self, hashes: np.ndarray, item: int, begin: int, low: int, high: int) -> tuple[float, int, int] | None:
+        """Best passage that begins near ``begin``, as words may be missing or added before a shared run."""
+        match, n = self.match, len(self.hashes[item])
+        away = match.cuts(n) + 1
+        region = _weighted(hashes[max(low, begin - away) : min(high, begin + n + away + 1)], match.shingle_words)
+        _, i, j = np.intersect1d(region[0], self.shingles[item][0], assume_unique=True, return_indices=True)
+        common = int(np.minimum(region[1][i], self.shingles[item][1][j]).sum())
+        if common < int(self.shingles[item][1].sum()) - match.lost(n):
+            return None
+        best = None
+        for first in range(max(low, begin - away), min(high, begin + away + 1)):
+            for more in (0, -1, 1):
+                end = min(high, first + n + more)
+                if end <= first:
+                    continue
+                similarity = weighted_similarity(_weighted(hashes[first:end], match.shingle_words), self.shingles[item])
+                if similarity >= match.similarity:
+                    passage = (similarity, low - first, end - first)
+                    best = max(best or passage, passage)
+        return best
 
     def found(self, texts: words.Texts) -> dict[tuple[int, int], tuple[float, int, int]]:
         """Best passage ``(similarity, first word, words)`` for each text and item that match."""
@@ -182,6 +256,12 @@ class _Items:
                         best[text, item] = max(best.get((text, item), passage), passage)
                     if similarity == 1:
                         break
+        known = set(best)
+        for text, item, begin in self._shared_runs(hashes, owners):
+            if (text, item) not in known:
+                passage = self._best_near(hashes, item, begin, int(bounds[text]), int(bounds[text + 1]))
+                if passage:
+                    best[text, item] = max(best.get((text, item), passage), passage)
         return {key: (s, -first, n) for key, (s, first, n) in best.items()}
 
 

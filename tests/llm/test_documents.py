@@ -112,6 +112,23 @@ def test_benchmark_passages_are_found_and_others_left(spark, odd_documents, no_d
     assert decontamination.benchmark_passages(no_documents, benchmark).count() == 0
 
 
+def test_long_items_are_found_wherever_they_were_edited(spark):
+    items = [prose(900 + i, n).split() for i, n in enumerate((2000, 1000, 300, 60))]
+    edited = [list(item) for item in items]
+    edited[0][:105], edited[0][-105:] = prose(1, 105).split(), prose(2, 105).split()
+    for at in range(980, 0, -49):
+        edited[1][at] = "changed"
+    edited[2][136:164] = prose(3, 28).split()
+    edited[3][30] = "changed"
+    rows = [(i, f"{prose(i, 50)} {' '.join(text)} {prose(i + 9, 50)}") for i, text in enumerate(edited)]
+    rows.append((9, f"{prose(5, 50)} {' '.join(items[0][:1700])} {prose(6, 500)}"))
+    found = decontamination.benchmark_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"),
+    )
+    assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(i, i) for i in range(4)]
+
+
 def test_personal_data_is_found_by_form(spark, no_documents):
     # Addresses and numbers are made up for the test.
     texts = {
