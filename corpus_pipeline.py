@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from eventlens.llm import decontamination, near_duplicates, packing, personal_data, quality_rules, queries, scratch, tokens
 from eventlens.sources.tables import read_table
 
+#: Copies at 80 % similarity or more; these bands miss such a pair with a probability below one in a million.
+NEAR_COPIES = near_duplicates.Similarity(percent=80, bands=60, rows=7)
+
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass every quality rule."""
@@ -26,7 +29,7 @@ def drop_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    return near_duplicates.distinct_documents(docs)
+    return near_duplicates.distinct_documents(docs, NEAR_COPIES)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

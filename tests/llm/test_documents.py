@@ -91,6 +91,14 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert {row.doc_id: row.component_id for row in found.collect()} == groups(rows)
 
 
+def test_training_data_keeps_no_copies_at_80_percent(spark):
+    text = prose(1, 204).split()
+    copy = [*text[:182], *prose(2, 22).split()]  # 178 of 222 shingles are common: 80.2 %
+    table = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(copy)), (3, prose(3, 200))], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_odd_rows_of_near_duplicates(odd_documents, no_documents):
     found = [tuple(row) for row in near_duplicates.near_duplicates(odd_documents).collect()]
     assert len(found) == odd_documents.count()
