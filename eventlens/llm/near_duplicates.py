@@ -236,13 +236,19 @@ def near_duplicates(documents: DataFrame, how: Similarity = Similarity()) -> Dat
 def distinct_documents(documents: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """Rows of ``documents`` without those that repeat another, all columns unchanged.
 
-    Of each group the document with the smallest ``doc_id`` stays.  Rows with a
-    null ``doc_id`` stay.
+    Of each group the document with the smallest ``doc_id`` stays, once if it
+    was delivered several times.  Rows with a null ``doc_id`` are compared like
+    all others and stay only where their group has no ``doc_id``.  Texts without
+    words are like no other; one of them stays for each ``doc_id``.
     """
-    repeats = (
-        near_duplicates(documents, how)
-        .where("doc_id <> component_id")
-        .select(F.col("doc_id").alias("repeated_id"))
-        .distinct()
+    # Written, so that a row has the same number whenever it is read.
+    numbered = written(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    ids = numbered.select("_row", F.col("doc_id").alias("_id"))
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), how).join(ids, F.col("doc_id") == F.col("_row"))
+    filled = F.col("n_shingles") > 0
+    kept = (
+        groups.groupBy(F.when(filled, F.col("component_id")).alias("group"), F.when(~filled, F.col("_id")).alias("empty_id"))
+        .agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first"))
+        .select(F.col("first._row").alias("_row"))
     )
-    return documents.join(repeats, documents.doc_id == repeats.repeated_id, "left_anti")
+    return numbered.join(kept, "_row", "left_semi").select(*documents.columns)

@@ -103,10 +103,17 @@ def test_odd_rows_of_near_duplicates(odd_documents, no_documents):
     found = [tuple(row) for row in near_duplicates.near_duplicates(odd_documents).collect()]
     assert len(found) == odd_documents.count()
     assert {(doc, group) for doc, _, group in found} == {(1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, 6), (None, None), (7, 7)}
-    assert near_duplicates.distinct_documents(odd_documents).count() == odd_documents.count() - 1
+    assert near_duplicates.distinct_documents(odd_documents).count() == odd_documents.count() - 2
     assert near_duplicates.near_duplicates(no_documents).count() == 0
 
 
+def test_rows_delivered_twice_or_without_ids_stay_once(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(5, a), (5, a), (None, a), (None, b), (None, b), (4, c), (3, c), (3, c), (8, ""), (8, None), (9, "")]
+    kept = near_duplicates.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((row.doc_id or 0, row.text or "") for row in kept.collect()) == [(0, b), (3, c), (5, a), (8, ""), (9, "")]
+
+
 def test_benchmark_passages_are_found_and_others_left(spark, odd_documents, no_documents):
     items = [(i, prose(500 + i, 12 + 4 * i)) for i in range(12)] + [(90, None), (91, ""), (92, "two words")]
     rows = [(i, f"{prose(i, 80)} {items[i][1].upper()} {prose(i + 50, 30)}") for i in range(12)]
