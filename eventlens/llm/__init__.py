@@ -5,6 +5,7 @@ the named jobs that apply them to a folder's ``documents`` table.  Shared
 helpers:
 
 * ``words`` -- vectorised word, line and shingle hashing of Arrow text columns.
+* ``vectors`` -- integer vectors, and searches that compare blocks of them.
 * ``tokens`` -- tokenizer files with a cache of whitespace-delimited chunks.
 * ``components`` -- connected components of a table of links.
 * ``scratch`` -- folders for intermediate tables on shared storage.

@@ -1,4 +1,4 @@
-"""Named jobs over a folder's ``documents`` table, one per operator.
+"""Named jobs over a folder's ``documents`` or ``embeddings`` table, one per operator.
 
 Each is a function of ``(spark, folder)``.  It applies its operator to every
 row and whole text with production settings and derives digests of the output
@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontamination, near_duplicates, packing, quality_model, quality_rules, sharding, token_store, tokens, toxicity, training
+from eventlens.llm import (
+    decontamination,
+    near_duplicates,
+    nearest,
+    packing,
+    quality_model,
+    quality_rules,
+    ranked_search,
+    sharding,
+    token_store,
+    tokens,
+    toxicity,
+    training,
+)
 from eventlens.llm import personal_data as pii
 from eventlens.sources.tables import read_table
 
@@ -132,6 +145,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predicted(scores, held_out)
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each ``benchmark`` item best by its words."""
+    return ranked_search.search_documents(
+        read_table(spark, folder, "documents", ["doc_id", "text"]),
+        read_table(spark, folder, "benchmark", ["item_id", "text"]),
+        k=20,
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest other vectors of every fiftieth embedding, searched among all."""
+    embeddings = read_table(spark, folder, "embeddings", ["vec_id", "embedding"])
+    return nearest.nearest_vectors(embeddings, F.col("vec_id") % 50 == 0, k=5)
+
+
 def _predicted(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select(
         "doc_id",
