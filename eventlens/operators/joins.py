@@ -105,8 +105,15 @@ def reconcile(
     sides but too far apart gives both.  Every input row appears in exactly
     one output row.
     """
-    tol = duration_us(tolerance)
     joined = orders.select(key, order_ts).join(pays.select(key, pay_ts), key, "full_outer")
+    return reconcile_sides(joined, key, tolerance, order_ts, pay_ts)
+
+
+def reconcile_sides(
+    joined: DataFrame, key: str, tolerance: str, order_ts: str = "order_ts", pay_ts: str = "pay_ts"
+) -> DataFrame:
+    """:func:`reconcile` where each key already has one row with both times, null where a side is missing."""
+    tol = duration_us(tolerance)
     both = F.col(order_ts).isNotNull() & F.col(pay_ts).isNotNull()
     close = F.abs(epoch_us(order_ts) - epoch_us(pay_ts)) <= F.lit(tol)
     matched = both & close

@@ -11,7 +11,7 @@ over many tasks.  Aggregations combine map-side before they shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timeexpr import duration_us, epoch_us, floor_to
@@ -68,6 +68,56 @@ def login_failure_alerts(
     )
 
 
+def failure_steps(
+    events: DataFrame, within: str = "5 seconds", min_failures: int = 2, key: str = "user_id"
+) -> DataFrame:
+    """What the events of each key and minute do to the rule of :func:`login_failure_alerts`.
+
+    The rule's state before a minute is whether failures since the last success
+    were seen.  Returns ``key, minute, first_alert, alerts, last_type``: an alert
+    that the minute raises only if there were none, the alerts that it raises in
+    any case, and its last event, which gives the state after it.  Alerts look at
+    events up to ``within`` after the minute, which must be under a minute.
+    :func:`alerts_of_steps` puts the steps together, so a key's events are never
+    sorted as a whole.
+    """
+    length, span = duration_us("1 minute"), duration_us(within)
+    rows = events.filter(F.col("event_type").isin("fail", "success")).select(key, "event_type", "ts")
+    own = floor_to(epoch_us("ts"), length)
+    # The first events of a minute also stand at the end of the minute before.
+    also = F.when(floor_to(F.try_subtract(epoch_us("ts"), F.lit(span)), length) < own, F.array(own - 1, own))
+    rows = rows.withColumn("_own", own).withColumn("_minute", F.explode(F.coalesce(also, F.array(own))))
+    group = Window.partitionBy(key, "_minute")
+    next_ones = group.orderBy(epoch_us("ts")).rangeBetween(0, span)
+    rows = rows.select(
+        key,
+        "event_type",
+        "ts",
+        "_own",
+        "_minute",
+        F.lag("event_type").over(group.orderBy("ts", "event_type")).alias("_before"),
+        F.count_if(F.col("event_type") == "fail").over(next_ones).alias("failures"),
+        F.count_if(F.col("event_type") == "success").over(next_ones).alias("_successes"),
+    ).filter("_own = _minute")
+    raises = (F.col("event_type") == "fail") & (F.col("_successes") == 0) & (F.col("failures") >= min_failures)
+    alert = F.struct(F.col("ts").alias("first_fail_ts"), _shift("ts", span).alias("alert_ts"), "failures")
+    steps = rows.groupBy(key, "_minute").agg(
+        F.max(F.when(raises & F.col("_before").isNull(), alert)).alias("first_alert"),
+        # Each needs a success and the time of its deadline, so there are few.
+        F.sort_array(F.collect_list(F.when(raises & (F.col("_before") == "success"), alert))).alias("alerts"),
+        F.max_by("event_type", F.struct("ts", "event_type")).alias("last_type"),
+    )
+    return steps.select(key, F.timestamp_micros(F.col("_minute") * length).alias("minute"), "first_alert", "alerts", "last_type")
+
+
+def alerts_of_steps(steps: DataFrame, key: str = "user_id") -> DataFrame:
+    """The alerts of :func:`login_failure_alerts` from the steps of all minutes."""
+    state = F.lag("last_type").over(Window.partitionBy(key).orderBy("minute"))
+    first = F.when(F.col("first_alert").isNull() | (F.coalesce(state, F.lit("")) == "fail"), F.array())
+    alerts = F.concat(F.coalesce(first, F.array("first_alert")), "alerts")
+    return steps.withColumn("alerts", alerts).select(key, F.explode("alerts").alias("_alert")).select(key, "_alert.*")
+
+
 def consecutive_failures(
     events: DataFrame,
     within: str = "5 seconds",

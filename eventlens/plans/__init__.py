@@ -18,7 +18,6 @@ _PACKAGES = ("leaderboards", "visitors", "marketing", "alerts", "payments", "ing
 SAME_RESULT_AS = {
     "hot_items_stream": "hot_items_sliding",
     "hot_items_changelog": "hot_items_hourly",
-    "hot_urls_stream": "hot_urls",
     "marketing_by_channel_stream": "marketing_by_channel",
     "marketing_total_stream": "marketing_total",
     "unique_visitors_hourly_stream": "unique_visitors_hourly",

@@ -13,22 +13,22 @@ its matches and its timeouts as two outputs of one run (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventlens.functions.timeexpr import duration_us, interval_text
 from eventlens.operators.patterns import (
+    alerts_of_steps,
     consecutive_failures,
     creates_without_follow_up,
+    failure_steps,
     login_failure_alerts as failure_alerts,
     match_next,
 )
 from eventlens.sources.sinks import routed
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming.keyed import Feed, apply_rule
-from eventlens.streaming.rules import ConsecutiveFailureRule, LoginFailureRule, NextEventRule, UnansweredRule
-from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_sink, replay_root, replay_to_sink
+from eventlens.streaming.incremental import Nearby, followed, kept_rows
+from eventlens.streaming.runner import appended_root
 
 #: How long after a user's first failure the login alert waits for a success.
 LOGIN_DEADLINE = "5 seconds"
@@ -94,148 +94,89 @@ def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same alerts on the event tables read as streams.
 #
-# Each job reads its table as a stream of files with a watermark on ``ts``,
-# runs the per-key rule in event-time order (see
-# :mod:`eventlens.streaming.keyed`) and appends each alert once, when the
-# watermark makes it final, to a checkpointed Parquet table under the job's
-# folder.  A stopped run resumes from its checkpoint; a rerun over the same
-# input adds nothing.  The replay of a finite table ends with one far-future
-# row, added after the real rows (see
-# :func:`eventlens.streaming.runner.replay_to_sink`), so that the watermark
-# passes every real deadline; that row sorts after every real row of its key
-# and changes no result.
-
-#: How far behind the newest event time a row may arrive and still count.
+# Each micro-batch keeps the rows that take part.  After the last one, the days
+# that new rows can change are judged anew by the rules above (see
+# :mod:`eventlens.streaming.incremental`), so files may come in any order.
+
+#: How far the newest event must be past a deadline where a table keeps growing.
 STREAM_DISORDER = "10 seconds"
 
 
-def _keyed_stream_job(
+def _followed(
     spark: SparkSession,
     folder: str,
     job: str,
     table: str,
-    columns: list[str],
-    flush_row: tuple,
-    prepare,
-    feed,
-    rule_factory,
-    output,
-    time_outputs,
-    partition_by: tuple[str, ...] = (),
-    disorder: str = STREAM_DISORDER,
+    key: str,
+    rule: Callable[[DataFrame], DataFrame],
+    scope: Nearby,
+    outputs: tuple[str, ...] = (),
 ) -> DataFrame:
-    root = replay_root(spark, job, [table_path(folder, table)])
-    events = read_table_stream(spark, folder, table, columns)
-    flush = flush_source(spark, f"{root}/flush", events.schema)
-    stream = prepare(events.unionByName(flush)).withWatermark(feed.ts, interval_text(disorder))
-    out = apply_rule(stream, feed, rule_factory, output, time_outputs)
-    replay_to_sink(
-        out,
-        f"{root}/table",
-        f"{root}/checkpoint",
-        f"{root}/flush",
-        flush_row,
-        partition_by,
-    )
-    return read_sink(spark, f"{root}/table", out.schema)
-
-
-def _login_rows(events: DataFrame) -> DataFrame:
-    return events.filter(F.col("event_type").isin("fail", "success"))
-
-
-_LOGIN_FEED = Feed(["user_id"], "ts", ["event_type"])
-_ORDER_FEED = Feed(["order_id"], "ts", ["event_type"])
+    root = appended_root(spark, job, [table_path(folder, table)])
+    events = read_table_stream(spark, folder, table, [key, "event_type", "ts"])
+    return followed(kept_rows(events, root), rule, root, scope, STREAM_DISORDER, outputs)
 
 
 def login_failure_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`login_failure_alerts` on ``login_events`` read as a stream."""
-    output = T.StructType(
-        [
-            T.StructField("first_fail_ts", T.TimestampType()),
-            T.StructField("alert_ts", T.TimestampType()),
-            T.StructField("failures", T.LongType()),
-        ]
-    )
-    return _keyed_stream_job(
+    """:func:`login_failure_alerts` on ``login_events`` read as a stream.
+
+    Whether a failure is the first since a success can depend on a login long
+    ago.  So the events of a user and minute are kept as what they do to the rule
+    (:func:`eventlens.operators.patterns.failure_steps`), and these steps are
+    put together in the end.
+    """
+    steps = _followed(
         spark,
         folder,
         "login_failure_alerts_stream",
         "login_events",
-        ["user_id", "event_type", "ts"],
-        ("", "success", FLUSH_TIME),
-        _login_rows,
-        _LOGIN_FEED,
-        lambda: LoginFailureRule(duration_us(LOGIN_DEADLINE), LOGIN_MIN_FAILURES),
-        output,
-        ["first_fail_ts", "alert_ts"],
+        "user_id",
+        lambda rows: failure_steps(rows, LOGIN_DEADLINE, LOGIN_MIN_FAILURES),
+        # A minute's step depends on the events up to its last deadline.
+        Nearby("minute", after="65 seconds"),
     )
+    return alerts_of_steps(steps)
 
 
 def consecutive_login_failures_stream(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`consecutive_login_failures` on ``login_events`` read as a stream."""
-    output = T.StructType(
-        [T.StructField("first_ts", T.TimestampType()), T.StructField("second_ts", T.TimestampType())]
-    )
-    return _keyed_stream_job(
+    return _followed(
         spark,
         folder,
         "consecutive_login_failures_stream",
         "login_events",
-        ["user_id", "event_type", "ts"],
-        ("", "success", FLUSH_TIME),
-        _login_rows,
-        _LOGIN_FEED,
-        lambda: ConsecutiveFailureRule(duration_us(LOGIN_DEADLINE)),
-        output,
-        ["first_ts", "second_ts"],
+        "user_id",
+        lambda rows: consecutive_failures(rows, LOGIN_DEADLINE),
+        Nearby("second_ts", before=LOGIN_DEADLINE),
     )
 
 
 def order_timeout_pattern_stream(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`order_timeout_pattern` on ``order_events`` read as a stream.
 
-    Matches land under ``status=matched`` and timeouts, emitted once their
-    limit has passed, under ``status=timeout`` of the job's table.
+    Matches land under ``status=matched`` and timeouts under ``status=timeout``
+    of the job's log.
     """
-    output = T.StructType(
-        [
-            T.StructField("status", T.StringType()),
-            T.StructField("start_ts", T.TimestampType()),
-            T.StructField("end_ts", T.TimestampType()),
-        ]
-    )
-    return _keyed_stream_job(
+    return _followed(
         spark,
         folder,
         "order_timeout_pattern_stream",
         "order_events",
-        ["order_id", "event_type", "ts"],
-        ("", "flush", FLUSH_TIME),
-        lambda events: events,
-        _ORDER_FEED,
-        lambda: NextEventRule(duration_us(PAY_LIMIT)),
-        output,
-        ["start_ts", "end_ts"],
-        partition_by=("status",),
+        "order_id",
+        lambda rows: match_next(rows, "order_id", "create", "pay", PAY_LIMIT),
+        Nearby("start_ts", after=PAY_LIMIT),
+        outputs=("status",),
     )
 
 
 def unpaid_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`unpaid_orders` on ``order_events`` read as a stream, each alert after its deadline."""
-    output = T.StructType(
-        [T.StructField("create_ts", T.TimestampType()), T.StructField("deadline", T.TimestampType())]
-    )
-    return _keyed_stream_job(
+    """:func:`unpaid_orders` on ``order_events`` read as a stream."""
+    return _followed(
         spark,
         folder,
         "unpaid_orders_stream",
         "order_events",
-        ["order_id", "event_type", "ts"],
-        ("", "flush", FLUSH_TIME),
-        lambda events: events,
-        _ORDER_FEED,
-        lambda: UnansweredRule(duration_us(PAY_LIMIT)),
-        output,
-        ["create_ts", "deadline"],
+        "order_id",
+        lambda rows: creates_without_follow_up(rows, "order_id", "create", PAY_LIMIT),
+        Nearby("create_ts", before=PAY_LIMIT, after=PAY_LIMIT),
     )

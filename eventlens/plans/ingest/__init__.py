@@ -29,8 +29,7 @@ from eventlens.operators.ingest import (
 )
 from eventlens.operators.lateness import late_rows
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming.runner import read_sink, run_to_sink
-from eventlens.streaming.summaries import appended_root
+from eventlens.streaming.runner import appended_root, read_sink, run_to_sink
 
 #: Topic the behaviour feed is published to.
 BEHAVIOR_TOPIC = "hotitems"
@@ -45,7 +44,7 @@ def _ingest(spark: SparkSession, folder: str, job: str, table: str, decode, stre
     for jobs that continue from the ingested table.
     """
     root = appended_root(spark, job, [table_path(folder, table)])
-    decoded = decode(read_table_stream(spark, folder, table, any_order=True))
+    decoded = decode(read_table_stream(spark, folder, table))
     run_to_sink(decoded, f"{root}/table", f"{root}/checkpoint", partition_by=["status"])
     if stream:
         return spark.readStream.schema(decoded.schema).parquet(f"{root}/table")

@@ -6,7 +6,7 @@ read ``user_behavior`` (``user_id, item_id, category_id, behavior, ts``).
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +19,11 @@ from eventlens.operators.reports import leaderboard_report
 from eventlens.operators.sliding_top import sliding_leaders
 from eventlens.operators.windows import pane_counts, sliding_count, tumbling_count
 from eventlens.functions.timeexpr import utc_date
-from eventlens.sources.sinks import write_result, written_report
+from eventlens.sources.sinks import written_report
 from eventlens.sources.tables import event_view, read_table, read_table_stream, table_path
-from eventlens.streaming.summaries import appended_root, settled, summarised
+from eventlens.streaming.closing import rankings_on_close
+from eventlens.streaming.incremental import Nearby, followed, kept_rows
+from eventlens.streaming.runner import appended_root
 
 
 def _behavior(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -119,11 +121,20 @@ def approx_hot_items_daily(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_DISORDER = "1 minute"
 
 
-def _hot_items_of_stream(views: DataFrame, root: str) -> DataFrame:
-    """The three most viewed items per sliding hour of a stream of ``item_id, ts`` page views."""
-    panes = summarised(views, lambda batch: pane_counts(batch, ["item_id"], "5 minutes"), root)
-    ranked = sliding_leaders(panes, "item_id", "1 hour", "5 minutes", 3, weight="n")
-    return settled(ranked, panes, root, STREAM_DISORDER)
+#: An hour's ranking, by its end, depends on the views of that hour.
+HOURLY = Nearby("window_end", before="1 hour")
+
+
+def _hot_items_of_stream(
+    views: DataFrame, root: str, form: Callable[[DataFrame], DataFrame] = lambda ranked: ranked
+) -> DataFrame:
+    """The three most viewed items per sliding hour of a stream of ``item_id, ts`` page views, in the given ``form``."""
+    panes = kept_rows(views, root, lambda batch: pane_counts(batch, ["item_id"], "5 minutes"))
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return form(sliding_leaders(rows, "item_id", "1 hour", "5 minutes", 3, weight="n"))
+
+    return followed(panes, ranked, root, HOURLY, STREAM_DISORDER)
 
 
 def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,14 +144,36 @@ def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
     windows are ranked from those of all batches.
     """
     root = appended_root(spark, "hot_items_stream", [table_path(folder, "user_behavior")])
-    events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"], any_order=True)
-    return _hot_items_of_stream(page_views(events).select("item_id", "ts"), root)
+    return _hot_items_of_stream(_view_stream(spark, folder), root)
 
 
 def hot_items_report_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`hot_items_report` of the windows that :func:`hot_items_stream` ranks."""
-    report = leaderboard_report(hot_items_stream(spark, folder), "item_id", "item", count_label="views")
-    return written_report(report, "hot_items_report_stream", table_path(folder, "user_behavior"), "hot items")
+    """:func:`hot_items_report` on ``user_behavior`` read as a stream; each window's report is written once."""
+    root = appended_root(spark, "hot_items_report_stream", [table_path(folder, "user_behavior")])
+    return _hot_items_of_stream(_view_stream(spark, folder), root, _report)
+
+
+def _report(ranked: DataFrame) -> DataFrame:
+    return leaderboard_report(ranked, "item_id", "item", count_label="views")
+
+
+def _view_stream(spark: SparkSession, folder: str) -> DataFrame:
+    events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"])
+    return page_views(events).select("item_id", "ts")
+
+
+def hot_items_on_close(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most viewed items per sliding hour, published by the hand-over that closes the hour.
+
+    Reads ``behavior_deliveries`` as a stream.  A window closes with the first
+    hand-over that brings a view from its end or later.  Its ranking is then
+    final, and views of it that come later don't count.  Returns ``emitted_at,
+    window_end, item_id, cnt, rnk``.
+    """
+    root = appended_root(spark, "hot_items_on_close", [table_path(folder, "behavior_deliveries")])
+    events = read_table_stream(spark, folder, "behavior_deliveries", ["delivered_at", "item_id", "behavior", "ts"])
+    views = events.withColumn("ts", F.when(F.col("behavior") == "pv", F.col("ts"))).drop("behavior")
+    return rankings_on_close(views, "item_id", "1 hour", "5 minutes", 3, root)
 
 
 def hot_items_from_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,22 +198,19 @@ def hot_items_changelog(spark: SparkSession, folder: str, n: int = 5) -> DataFra
     Returns ``item_id, icount, window_end, row_num``: the rows inserted more
     often than retracted, which is the ranking after the whole input.
     """
-    log = hot_items_batch_changes(spark, folder, n)
+    root = appended_root(spark, "hot_items_changelog", [table_path(folder, "user_behavior")])
+    hours = kept_rows(_view_stream(spark, folder), root, lambda batch: pane_counts(batch, ["item_id"], "1 hour"))
+
+    def changes(rows: DataFrame) -> DataFrame:
+        return ranking_changes(tumbling_count(rows, ["item_id", "batch_id"], "1 hour", weight="n"), "item_id", n)
+
+    log = followed(hours, changes, root, HOURLY, STREAM_DISORDER)
     folded = log.groupBy("item_id", "icount", "window_end", "row_num").agg(
         F.sum(F.when(F.col("is_insert"), 1).otherwise(-1)).alias("_net")
     )
     return folded.filter("_net > 0").drop("_net")
 
 
-def hot_items_batch_changes(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """Insertions and retractions of the hourly top ``n`` items, micro-batch by micro-batch."""
-    root = appended_root(spark, "hot_items_changelog", [table_path(folder, "user_behavior")])
-    events = read_table_stream(spark, folder, "user_behavior", ["item_id", "behavior", "ts"], any_order=True)
-    hours = summarised(page_views(events), lambda batch: pane_counts(batch, ["item_id"], "1 hour"), root)
-    counts = tumbling_count(hours, ["item_id", "batch_id"], "1 hour", weight="n")
-    return _kept_changes(ranking_changes(counts, "item_id", n), root)
-
-
 def hot_items_change_log(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Insertions and retractions of the hourly top ``n`` items, hand-over by hand-over of ``behavior_deliveries``.
 
@@ -188,26 +218,20 @@ def hot_items_change_log(spark: SparkSession, folder: str, n: int = 5) -> DataFr
     ``batch_id`` numbers the hand-overs from 0, also those that change nothing.
     """
     root = appended_root(spark, "hot_items_change_log", [table_path(folder, "behavior_deliveries")])
-    events = read_table_stream(
-        spark, folder, "behavior_deliveries", ["delivered_at", "item_id", "behavior", "ts"], any_order=True
-    )
+    events = read_table_stream(spark, folder, "behavior_deliveries", ["delivered_at", "item_id", "behavior", "ts"])
     views = events.withColumn("item_id", F.when(F.col("behavior") == "pv", F.col("item_id")))
-    hours = summarised(
-        views, lambda batch: pane_counts(batch, ["delivered_at", "item_id"], "1 hour"), root
-    )
+    hours = kept_rows(views, root, lambda batch: pane_counts(batch, ["delivered_at", "item_id"], "1 hour"))
+
+    def changes(rows: DataFrame) -> DataFrame:
+        counts = tumbling_count(rows.filter("item_id is not null"), ["item_id", "delivered_at"], "1 hour", weight="n")
+        return ranking_changes(counts, "item_id", n, "delivered_at")
+
+    log = followed(hours, changes, root, HOURLY, STREAM_DISORDER)
     # One row per hand-over.
     numbers = hours.select("delivered_at").distinct()
     numbers = numbers.withColumn("batch_id", F.row_number().over(Window.orderBy("delivered_at")).cast("long") - 1)
-    counts = tumbling_count(hours.filter("item_id is not null"), ["item_id", "delivered_at"], "1 hour", weight="n")
-    changes = ranking_changes(counts, "item_id", n, "delivered_at").join(numbers, "delivered_at")
-    return _kept_changes(changes, root)
-
-
-def _kept_changes(changes: DataFrame, root: str) -> DataFrame:
-    path = f"{root}/changes/{uuid.uuid4().hex}"
-    out = changes.select("batch_id", "is_insert", "item_id", "icount", "window_end", "row_num")
-    write_result(out, path)
-    return out.sparkSession.read.schema(out.schema).parquet(path)
+    numbered = log.join(numbers, "delivered_at")
+    return numbered.select("batch_id", "is_insert", "item_id", "icount", "window_end", "row_num")
 
 
 # ---------------------------------------------------------------------------

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.operators.behavior import drop_behavior
 from eventlens.operators.windows import pane_counts, sliding_count
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming.summaries import appended_root, settled, summarised
+from eventlens.streaming.incremental import Nearby, followed, kept_rows
+from eventlens.streaming.runner import appended_root
 
 WINDOW = "5 seconds"
 SLIDE = "1 second"
@@ -44,10 +45,14 @@ def marketing_total(spark: SparkSession, folder: str) -> DataFrame:
 def _streamed(spark: SparkSession, folder: str, job: str, keys: list[str]) -> DataFrame:
     """Promotion events read as a stream, counted per second in every micro-batch and then per window."""
     root = appended_root(spark, job, [table_path(folder, "marketing_events")])
-    events = read_table_stream(spark, folder, "marketing_events", ["channel", "behavior", "ts"], any_order=True)
-    seconds = summarised(drop_behavior(events, "UNINSTALL"), lambda batch: pane_counts(batch, keys, SLIDE), root)
-    counts = sliding_count(seconds, keys, WINDOW, SLIDE, weight="n").select("window_start", "window_end", *keys, "cnt")
-    return settled(counts, seconds, root, STREAM_DISORDER)
+    events = read_table_stream(spark, folder, "marketing_events", ["channel", "behavior", "ts"])
+    seconds = kept_rows(drop_behavior(events, "UNINSTALL"), root, lambda batch: pane_counts(batch, keys, SLIDE))
+
+    def counts(rows: DataFrame) -> DataFrame:
+        windows = sliding_count(rows, keys, WINDOW, SLIDE, weight="n")
+        return windows.select("window_start", "window_end", *keys, "cnt")
+
+    return followed(seconds, counts, root, Nearby("window_end", before=WINDOW), STREAM_DISORDER)
 
 
 def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:

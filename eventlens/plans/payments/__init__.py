@@ -14,19 +14,18 @@ The order side is ``order_events`` rows whose ``event_type`` is exactly
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventlens.functions.timeexpr import duration_us, epoch_us, from_epoch_us, interval_text, utc_date
-from eventlens.operators.joins import earliest_per_key, interval_join, reconcile, window_join
+from eventlens.functions.timeexpr import utc_date
+from eventlens.operators.joins import earliest_per_key, interval_join, reconcile, reconcile_sides, window_join
 from eventlens.operators.windows import tumbling_count
 from eventlens.sources.sinks import routed
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming.keyed import Feed, apply_rule
-from eventlens.streaming.rules import ReconcileRule
-from eventlens.streaming.runner import FLUSH_TIME, flush_source, read_sink, replay_root, replay_to_sink, run_to_sink
-from eventlens.streaming.watermarks import watermark_bounded
+from eventlens.streaming.incremental import Nearby, SameKeys, followed, kept_rows
+from eventlens.streaming.runner import appended_root
 
 #: How far apart an order payment and its confirmation may be.
 TOLERANCE = "5 seconds"
@@ -44,31 +43,26 @@ def confirmations(spark: SparkSession, folder: str) -> DataFrame:
     return pays.select("order_id", "pay_channel", F.col("ts").alias("pay_ts"))
 
 
+def pairs_within_tolerance(orders: DataFrame, pays: DataFrame) -> DataFrame:
+    """Payments (``order_id, order_ts``) with confirmations (``order_id, pay_channel, pay_ts``) close in time."""
+    joined = interval_join(orders, pays, ["order_id"], f"-{TOLERANCE}", TOLERANCE, left_ts="order_ts", right_ts="pay_ts")
+    return joined.select("order_id", "order_ts", "pay_channel", "pay_ts")
+
+
+def pairs_within_window(orders: DataFrame, pays: DataFrame) -> DataFrame:
+    """The same pairs, but of those in the same tumbling window."""
+    joined = window_join(orders, pays, ["order_id"], TOLERANCE, left_ts="order_ts", right_ts="pay_ts")
+    return joined.select("order_id", "window_end", "order_ts", "pay_ts", "pay_channel")
+
+
 def order_pay_interval_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each order payment with every confirmation of its order within five seconds either way."""
-    joined = interval_join(
-        order_payments(spark, folder),
-        confirmations(spark, folder),
-        ["order_id"],
-        f"-{TOLERANCE}",
-        TOLERANCE,
-        left_ts="order_ts",
-        right_ts="pay_ts",
-    )
-    return joined.select("order_id", "order_ts", "pay_channel", "pay_ts")
+    return pairs_within_tolerance(order_payments(spark, folder), confirmations(spark, folder))
 
 
 def order_pay_window_join(spark: SparkSession, folder: str) -> DataFrame:
     """Order payments paired with confirmations of the same order in the same five-second window."""
-    joined = window_join(
-        order_payments(spark, folder),
-        confirmations(spark, folder),
-        ["order_id"],
-        TOLERANCE,
-        left_ts="order_ts",
-        right_ts="pay_ts",
-    )
-    return joined.select("order_id", "window_end", "order_ts", "pay_ts", "pay_channel")
+    return pairs_within_window(order_payments(spark, folder), confirmations(spark, folder))
 
 
 def reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,106 +134,68 @@ def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # The same joins on the two tables read as streams.
+#
+# Both feeds are one stream, whose micro-batches are kept by day.  New rows of
+# either side are joined with all rows around them (see
+# :mod:`eventlens.streaming.incremental`), so no state has to wait for partners.
 
-#: How far behind the newest event time a row may arrive and still count.
+#: How far the newest event must be past a row's last possible partner where the feeds keep growing.
 STREAM_DISORDER = "10 seconds"
 
 
-def _stream_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Order payments and confirmations as streams: ``order_id, order_ts`` and ``order_id, pay_channel, pay_ts``."""
+def _payment_stream(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, str]:
+    """Order payments and confirmations as one stream, ``order_id, paid, pay_channel, ts``, and the job's folder."""
     orders = read_table_stream(spark, folder, "order_events", ["order_id", "event_type", "ts"])
-    orders = orders.filter(F.col("event_type") == F.lit("pay")).select("order_id", F.col("ts").alias("order_ts"))
     pays = read_table_stream(spark, folder, "pay_events", ["order_id", "pay_channel", "ts"])
-    pays = pays.select("order_id", "pay_channel", F.col("ts").alias("pay_ts"))
-    return orders, pays
+    orders = orders.filter(F.col("event_type") == F.lit("pay"))
+    both = orders.select("order_id", F.lit(True).alias("paid"), F.lit(None).cast("string").alias("pay_channel"), "ts")
+    both = both.unionByName(pays.withColumn("paid", F.lit(False)))
+    return both, appended_root(spark, job, [table_path(folder, "order_events"), table_path(folder, "pay_events")])
 
 
-def order_pay_interval_join_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`order_pay_interval_join` with both tables read as streams.
+def _followed_pairs(
+    spark: SparkSession, folder: str, job: str, pairs: Callable[[DataFrame, DataFrame], DataFrame], scope: Nearby
+) -> DataFrame:
+    stream, root = _payment_stream(spark, folder, job)
 
-    Spark's stream-stream join keeps each side's rows in state and, with a
-    watermark on both sides and the time range in the join condition, drops
-    a row from state once the other side's watermark is more than five
-    seconds past it.  Each pair is appended once, as soon as both rows are in.
-    """
-    inputs = [table_path(folder, "order_events"), table_path(folder, "pay_events")]
-    root = replay_root(spark, "order_pay_interval_join_stream", inputs)
-    orders, pays = _stream_sides(spark, folder)
-    left = watermark_bounded(orders, "order_ts", STREAM_DISORDER)
-    right = watermark_bounded(pays.withColumnRenamed("order_id", "_pay_order_id"), "pay_ts", STREAM_DISORDER)
-    reach = interval_text(TOLERANCE)
-    cond = (
-        (F.col("order_id") == F.col("_pay_order_id"))
-        & (F.col("pay_ts") >= F.col("order_ts") - F.expr(f"INTERVAL {reach}"))
-        & (F.col("pay_ts") <= F.col("order_ts") + F.expr(f"INTERVAL {reach}"))
-    )
-    pairs = left.join(right, cond, "inner").select("order_id", "order_ts", "pay_channel", "pay_ts")
-    run_to_sink(pairs, f"{root}/table", f"{root}/checkpoint")
-    return read_sink(spark, f"{root}/table", pairs.schema)
+    def joined(rows: DataFrame) -> DataFrame:
+        orders = rows.filter("paid").select("order_id", F.col("ts").alias("order_ts"))
+        return pairs(orders, rows.filter("not paid").select("order_id", "pay_channel", F.col("ts").alias("pay_ts")))
 
+    return followed(kept_rows(stream, root), joined, root, scope, STREAM_DISORDER)
 
-def order_pay_window_join_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`order_pay_window_join` with both tables read as streams.
 
-    The window is part of the join key, so Spark drops both sides' rows of a
-    window from state once the watermark has closed it.
-    """
-    inputs = [table_path(folder, "order_events"), table_path(folder, "pay_events")]
-    root = replay_root(spark, "order_pay_window_join_stream", inputs)
-    orders, pays = _stream_sides(spark, folder)
-    left = watermark_bounded(orders, "order_ts", STREAM_DISORDER)
-    right = watermark_bounded(pays, "pay_ts", STREAM_DISORDER)
-    # A side may have one event-time column, the window; the exact times are made plain ones.
-    left = left.select("order_id", F.window("order_ts", TOLERANCE), from_epoch_us(epoch_us("order_ts")).alias("order_ts"))
-    right = right.select(
-        "order_id", F.window("pay_ts", TOLERANCE), from_epoch_us(epoch_us("pay_ts")).alias("pay_ts"), "pay_channel"
-    )
-    pairs = left.join(right, ["order_id", "window"])
-    pairs = pairs.select("order_id", F.col("window.end").alias("window_end"), "order_ts", "pay_ts", "pay_channel")
-    run_to_sink(pairs, f"{root}/table", f"{root}/checkpoint")
-    return read_sink(spark, f"{root}/table", pairs.schema)
+def order_pay_interval_join_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`order_pay_interval_join` with both tables read as streams."""
+    near = Nearby("order_ts", before=TOLERANCE, after=TOLERANCE)
+    return _followed_pairs(spark, folder, "order_pay_interval_join_stream", pairs_within_tolerance, near)
+
+
+def order_pay_window_join_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`order_pay_window_join` with both tables read as streams."""
+    near = Nearby("window_end", before=TOLERANCE)
+    return _followed_pairs(spark, folder, "order_pay_window_join_stream", pairs_within_window, near)
 
 
 def order_pay_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`order_pay_reconcile` with both tables read as streams.
 
-    Both sides go through one keyed rule per order (see
-    :class:`eventlens.streaming.rules.ReconcileRule`) in event-time order:
-    the first row of a side is its earliest, a match is written when the
-    second side's earliest row comes within the tolerance, and an unmatched
-    row once the tolerance after it has passed.  Outputs land under
-    ``status=matched``, ``status=unmatched_order`` and
-    ``status=unmatched_pay`` of the job's table.
+    Each micro-batch keeps one small row per order, with the earliest time of
+    either side.  Only orders with new rows are reconciled anew.  Results land
+    under ``status=matched``, ``status=unmatched_order`` and
+    ``status=unmatched_pay`` of the job's log.
     """
-    root = replay_root(
-        spark, "order_pay_reconcile_stream", [table_path(folder, "order_events"), table_path(folder, "pay_events")]
-    )
-    orders, pays = _stream_sides(spark, folder)
-    sides = orders.select("order_id", F.lit("order").alias("side"), F.col("order_ts").alias("ts")).unionByName(
-        pays.select("order_id", F.lit("pay").alias("side"), F.col("pay_ts").alias("ts"))
-    )
-    flush = flush_source(spark, f"{root}/flush", sides.schema)
-    stream = sides.unionByName(flush).withWatermark("ts", interval_text(STREAM_DISORDER))
-    output = T.StructType(
-        [
-            T.StructField("status", T.StringType()),
-            T.StructField("order_ts", T.TimestampType()),
-            T.StructField("pay_ts", T.TimestampType()),
-        ]
-    )
-    out = apply_rule(
-        stream,
-        Feed(["order_id"], "ts", ["side"]),
-        lambda: ReconcileRule(duration_us(TOLERANCE)),
-        output,
-        ["order_ts", "pay_ts"],
-    )
-    replay_to_sink(
-        out,
-        f"{root}/table",
-        f"{root}/checkpoint",
-        f"{root}/flush",
-        ("", "flush", FLUSH_TIME),
-        ["status"],
-    )
-    return read_sink(spark, f"{root}/table", out.schema)
+    stream, root = _payment_stream(spark, folder, "order_pay_reconcile_stream")
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        side = {name: F.min(F.when(is_side, F.col("ts"))) for name, is_side in (("o", F.col("paid")), ("p", ~F.col("paid")))}
+        sides = rows.groupBy("order_id").agg(side["o"].alias("order_ts"), side["p"].alias("pay_ts"))
+        return sides.withColumn("ts", F.greatest("order_ts", "pay_ts"))
+
+    def reconciled(rows: DataFrame) -> DataFrame:
+        sides = rows.groupBy("order_id").agg(F.min("order_ts").alias("order_ts"), F.min("pay_ts").alias("pay_ts"))
+        outcomes = reconcile_sides(sides, "order_id", TOLERANCE)
+        return outcomes.withColumn("since", F.greatest("order_ts", "pay_ts"))
+
+    scope = SameKeys("since", ("order_id",), after=TOLERANCE)
+    return followed(kept_rows(stream, root, earliest), reconciled, root, scope, STREAM_DISORDER, ("status",)).drop("since")

@@ -16,7 +16,8 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.text import explode_tokens
 from eventlens.operators.windows import pane_counts, tumbling_count
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming.summaries import appended_root, settled, summarised
+from eventlens.streaming.incremental import Nearby, followed, kept_rows
+from eventlens.streaming.runner import appended_root
 from eventlens.streaming.watermarks import with_processing_time
 
 
@@ -32,15 +33,18 @@ def explode_words(spark: SparkSession, folder: str) -> DataFrame:
 def _streamed_words(spark: SparkSession, folder: str, job: str, size: str, clock: bool) -> DataFrame:
     """Words per window of ``size``, by the time of receipt or by the job's own clock, on the feed read as a stream."""
     root = appended_root(spark, job, [table_path(folder, "text_lines")])
-    lines = read_table_stream(spark, folder, "text_lines", ["arrived_at", "value"], any_order=True)
+    lines = read_table_stream(spark, folder, "text_lines", ["arrived_at", "value"])
     lines = lines.withColumnRenamed("arrived_at", "ts")
     if clock:
         lines = with_processing_time(lines, "ts")
-    words = summarised(
-        lines, lambda batch: pane_counts(explode_tokens(batch, "value", keep=["ts"]), ["word"], size), root
+    words = kept_rows(
+        lines, root, lambda batch: pane_counts(explode_tokens(batch, "value", keep=["ts"]), ["word"], size)
     )
-    counts = tumbling_count(words, ["word"], size, weight="n").select("window_start", "window_end", "word", "cnt")
-    return settled(counts, words, root, "0 seconds")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return tumbling_count(rows, ["word"], size, weight="n").select("window_start", "window_end", "word", "cnt")
+
+    return followed(words, counts, root, Nearby("window_end", before=size))
 
 
 def word_count_windowed(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:

@@ -20,11 +20,11 @@ from eventlens.operators.visitors import (
     sliding_distinct_count,
 )
 from eventlens.functions.timeexpr import duration_us, floor_to, utc_date
-from eventlens.operators.windows import pane_counts
+from eventlens.operators.windows import pane_counts, window_aggregate
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.sources.sinks import read_latest, upsert_latest
-from eventlens.streaming.runner import read_batches, run_batches, write_batch
-from eventlens.streaming.summaries import appended_root, settled, summarised
+from eventlens.streaming.incremental import Nearby, SameKeys, followed, kept_rows
+from eventlens.streaming.runner import appended_root, read_batches, run_batches, write_batch
 
 #: A visit ends when nothing more happens for this long.
 VISIT_GAP = "30 minutes"
@@ -74,15 +74,16 @@ STREAM_DISORDER = "1 minute"
 
 def _view_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Page views ``ts, user_id, offset`` of ``user_behavior`` read as a stream; ``offset`` is the user's bit."""
-    events = read_table_stream(spark, folder, "user_behavior", ["user_id", "behavior", "ts"], any_order=True)
+    events = read_table_stream(spark, folder, "user_behavior", ["user_id", "behavior", "ts"])
     return page_views(events).select("ts", "user_id", bitmap_offset("user_id").alias("offset"))
 
 
 def _streamed_visitors(spark: SparkSession, folder: str, job: str, who: str) -> DataFrame:
     """Each micro-batch keeps the distinct ``who`` of every hour; an hour counts those of all batches."""
     root = appended_root(spark, job, [table_path(folder, "user_behavior")])
-    seen = summarised(_view_stream(spark, folder), lambda batch: pane_counts(batch, [who], "1 hour"), root)
-    return settled(distinct_per_window(seen, who, "1 hour"), seen, root, STREAM_DISORDER)
+    seen = kept_rows(_view_stream(spark, folder), root, lambda batch: pane_counts(batch, [who], "1 hour"))
+    hourly = Nearby("window_end", before="1 hour")
+    return followed(seen, lambda rows: distinct_per_window(rows, who, "1 hour"), root, hourly, STREAM_DISORDER)
 
 
 def unique_visitors_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +121,40 @@ def running_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, table, schema, ["window_end"])
 
 
+#: Sketches of 2^14 registers have a relative standard error of 0.8%.
+REACH_REGISTERS = 14
+
+
+def category_reach_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many users viewed each category on each day, and up to that day.
+
+    Reads ``behavior_deliveries`` as a stream.  Every micro-batch keeps a sketch of
+    its viewers per category and day, whose size is bounded however many they
+    are.  Sketches of more batches and of more days are merged, so neither
+    figure reads a view again.  Returns ``category_id, day, visitors, reach``.
+    """
+    root = appended_root(spark, "category_reach_daily", [table_path(folder, "behavior_deliveries")])
+    columns = ["user_id", "category_id", "behavior", "ts"]
+    views = page_views(read_table_stream(spark, folder, "behavior_deliveries", columns)).filter("category_id is not null")
+
+    def sketches(batch: DataFrame) -> DataFrame:
+        viewers = F.hll_sketch_agg("user_id", REACH_REGISTERS).alias("viewers")
+        return window_aggregate(batch, ["category_id"], [viewers], "1 day").withColumnRenamed("window_start", "ts")
+
+    def figures(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy("category_id", "ts").agg(F.hll_union_agg("viewers").alias("viewers"))
+        so_far = F.hll_union_agg("viewers").over(Window.partitionBy("category_id").orderBy("ts"))
+        return days.select(
+            "category_id",
+            "ts",
+            F.hll_sketch_estimate("viewers").cast("double").alias("visitors"),
+            F.hll_sketch_estimate(so_far).cast("double").alias("reach"),
+        )
+
+    found = followed(kept_rows(views, root, sketches), figures, root, SameKeys("ts", ("category_id",), after="1 day"))
+    return found.select("category_id", utc_date("ts").alias("day"), "visitors", "reach")
+
+
 def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """For each viewed item, how many of its viewers later put it in the cart, and how many bought it.
 

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.timeexpr import duration_us, floor_to
+from eventlens.functions.timeexpr import duration_us
 from eventlens.operators.ingest import decode_access_lines, valid_rows
 from eventlens.operators.ranking import leaders
 from eventlens.operators.reports import leaderboard_report
 from eventlens.operators.windows import pane_counts, sliding_count, tumbling_count
-from eventlens.sources.sinks import written_report
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming.summaries import appended_root, settled, summarised
+from eventlens.streaming.closing import delivered_panes, rankings_on_close
+from eventlens.streaming.incremental import Nearby, followed, kept_rows
+from eventlens.streaming.runner import appended_root
 
 #: Sliding window of the URL leaderboard: ten minutes, a new window every five seconds.
 URL_WINDOW = "10 minutes"
@@ -54,27 +55,39 @@ def hot_ips_per_minute(spark: SparkSession, folder: str, n: int = 5) -> DataFram
     return leaders(counts, "window_end", "ip", n)
 
 
-#: How long a window waits for late lines where the log keeps growing.
+#: Disorder that the URL ranking on a stream allows for.
 URL_STREAM_DISORDER = "1 second"
 
 
 def hot_urls_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`hot_urls` on ``access_lines`` read as a stream that can stop and resume.
+    """The five most requested URLs per sliding ten minutes of ``access_deliveries``, final once a window has closed.
 
-    Every micro-batch keeps its request counts per URL and five seconds, and
-    the windows are ranked from those of all batches.
+    A window closes when a hand-over has brought a line from a second or more
+    after its end.  Lines of closed windows that come later don't count there;
+    :func:`hot_urls_stream_dropped` tells how many they are.
     """
-    root = appended_root(spark, "hot_urls_stream", [table_path(folder, "access_lines")])
-    events = valid_rows(decode_access_lines(read_table_stream(spark, folder, "access_lines", ["value"], any_order=True)))
-    panes = summarised(events.select("url", "ts"), lambda batch: pane_counts(batch, ["url"], URL_SLIDE), root)
-    counts = sliding_count(panes, ["url"], URL_WINDOW, URL_SLIDE, weight="n")
-    return settled(leaders(counts, "window_end", "url", 5), panes, root, URL_STREAM_DISORDER)
+    root = appended_root(spark, "hot_urls_stream", [table_path(folder, "access_deliveries")])
+    lines = decode_access_lines(read_table_stream(spark, folder, "access_deliveries", ["delivered_at", "value"]))
+    valid = F.when(F.col("status") == "valid", F.col("ts"))
+    requests = lines.select("delivered_at", "url", valid.alias("ts"))
+    ranked = rankings_on_close(requests, "url", URL_WINDOW, URL_SLIDE, 5, root, URL_STREAM_DISORDER)
+    return ranked.drop("emitted_at")
 
 
 def hot_urls_report_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`hot_urls_report` of the windows that :func:`hot_urls_stream` ranks."""
-    report = leaderboard_report(hot_urls_stream(spark, folder), "url", "url", count_label="requests")
-    return written_report(report, "hot_urls_report_stream", table_path(folder, "access_lines"), "hot urls")
+    """:func:`hot_urls_report` on ``access_lines`` read as a stream; each window's report is written once.
+
+    Every micro-batch keeps its request counts per URL and five seconds.
+    """
+    root = appended_root(spark, "hot_urls_report_stream", [table_path(folder, "access_lines")])
+    events = valid_rows(decode_access_lines(read_table_stream(spark, folder, "access_lines", ["value"])))
+    panes = kept_rows(events.select("url", "ts"), root, lambda batch: pane_counts(batch, ["url"], URL_SLIDE))
+
+    def report(rows: DataFrame) -> DataFrame:
+        ranked = leaders(sliding_count(rows, ["url"], URL_WINDOW, URL_SLIDE, weight="n"), "window_end", "url", 5)
+        return leaderboard_report(ranked, "url", "url", count_label="requests")
+
+    return followed(panes, report, root, Nearby("window_end", before=URL_WINDOW), URL_STREAM_DISORDER)
 
 
 def hot_urls_stream_dropped(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,16 +100,11 @@ def hot_urls_stream_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = appended_root(spark, "hot_urls_stream_dropped", [table_path(folder, "access_deliveries")])
     lines = decode_access_lines(
-        read_table_stream(spark, folder, "access_deliveries", ["delivered_at", "value"], any_order=True)
+        read_table_stream(spark, folder, "access_deliveries", ["delivered_at", "value"])
     )
 
-    def late_counts(batch: DataFrame) -> DataFrame:
-        # The end of the first window that holds a line.  Lines without a time keep their hand-over in the result.
-        first_end = (floor_to(F.unix_micros("ts"), duration_us(URL_SLIDE)) + 1) * duration_us(URL_SLIDE)
-        grouped = batch.groupBy("delivered_at", first_end.alias("first_end"))
-        return grouped.agg(F.count("ts").alias("n"), F.max(F.unix_micros("ts")).alias("newest"))
-
-    counts = summarised(lines.select("delivered_at", "ts"), late_counts, root)
+    valid = F.when(F.col("status") == "valid", F.col("ts"))
+    counts = delivered_panes(lines.select("delivered_at", valid.alias("ts")), [], URL_SLIDE, root)
     # One row per hand-over.
     in_order = Window.orderBy("delivered_at")
     batches = counts.groupBy("delivered_at").agg(F.max("newest").alias("newest"))
@@ -105,9 +113,10 @@ def hot_urls_stream_dropped(spark: SparkSession, folder: str) -> DataFrame:
         (F.row_number().over(in_order) - 1).cast("long").alias("batch_id"),
         (F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) - 1_000_000).alias("closed"),
     )
-    last_end = F.col("first_end") + (duration_us(URL_WINDOW) - duration_us(URL_SLIDE))
+    # "end" is the end of the first window that holds a line.
+    last_end = F.col("end") + (duration_us(URL_WINDOW) - duration_us(URL_SLIDE))
     all_closed = last_end <= F.col("closed")
-    some_closed = (F.col("first_end") <= F.col("closed")) & ~all_closed
+    some_closed = (F.col("end") <= F.col("closed")) & ~all_closed
 
     def lines_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))

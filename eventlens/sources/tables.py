@@ -113,20 +113,15 @@ def read_table_stream(
     name: str,
     columns: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
-    any_order: bool = False,
 ) -> DataFrame:
     """Read table ``name`` from ``folder`` as a stream of appended files.
 
     ``max_files_per_trigger`` (or the session setting
-    ``spark.eventlens.maxFilesPerTrigger``) caps the files per micro-batch.  A
-    job whose result does not depend on how the files fall into batches sets
-    ``any_order``; its batches then hold at most 1000 files where no cap is set.
+    ``spark.eventlens.maxFilesPerTrigger``) caps the files per micro-batch, at
+    1000 if neither is given.  No job's result depends on it.
     """
-    configured = spark.conf.get("spark.eventlens.maxFilesPerTrigger", "1000" if any_order else None)
-    per_batch = max_files_per_trigger or configured
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", per_batch)
+    per_batch = max_files_per_trigger or spark.conf.get("spark.eventlens.maxFilesPerTrigger", "1000")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
     # As a pattern, the name fits a folder of Parquet files as well as a single file.
     df = reader.parquet(table_path(folder, name).removesuffix(".parquet") + "[.]parquet")
     if columns is not None:

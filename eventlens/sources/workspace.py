@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 #: Version of the jobs' state and table layout.  A stream cannot resume from
 #: a checkpoint written by a different plan, so a change to a job's plan
 #: raises this and the job starts a fresh folder.
-LAYOUT_VERSION = 6
+LAYOUT_VERSION = 7
 
 
 def work_root(spark: SparkSession) -> str:

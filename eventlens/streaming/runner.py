@@ -1,58 +1,32 @@
 """Running a stream over the data available now, with exactly-once output.
 
-Jobs that keep their result as a table run their stream with the
-``availableNow`` trigger into a Parquet file sink.  The sink's commit log and
-the checkpoint make the output exactly once: a run that stops part way
-resumes from its last committed micro-batch, and a rerun with no new input
-writes nothing.  Readers of a sink folder see only committed files.
-
-A finite replay never closes its last event-time windows, because no later
-event moves the watermark past them.  :func:`flush_source` is a second input,
-empty while the real input is replayed; :func:`replay_to_sink` then appends
-one far-future row to it and runs the query once more, so the watermark jumps
-past every real window and deadline and their results are emitted.  The row
-goes in only after the real input is done, so it never makes real rows late.
-It must pass every filter of the job so that it reaches the watermark, and
-outputs derived from it lie at or after :data:`FLUSH_TIME` and are removed
-when the sink is read.  Once flushed, a job's watermark stays in the far
-future, so rows appended to its input afterwards are dropped as late: a
-flushed job's table is final for its input.  Changed input therefore has a
-folder of its own (see :func:`replay_root`) and is computed anew, so the result
-still covers every row.  Jobs whose input keeps growing
-set the session option ``spark.eventlens.stream.finalFlush`` to ``false``;
-each run then emits only the windows and deadlines its input has closed and
-the next run carries on from the checkpoint.
-
-Counts don't need any of this: see :mod:`eventlens.streaming.summaries`.
+Streams run with the ``availableNow`` trigger.  Their checkpoint and the commit
+log of the file sink, or the number of the micro-batch, make the output exactly
+once: a run that stops part way resumes after its last committed micro-batch,
+and a micro-batch that is replayed replaces its own output.
+
+A replay of finite input ends with all results settled.  Jobs whose input keeps
+growing set the session option ``spark.eventlens.stream.finalFlush`` to
+``false``; results that later events may still change then wait for a later run.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.sources.workspace import job_dir
 
-#: Session option that turns the final flush of a replay off (default on).
+#: Session option that tells whether a replay settles results that later input could change (default on).
 FINAL_FLUSH_OPTION = "spark.eventlens.stream.finalFlush"
 
-#: Event time of the flush row: later than any real event, and within the
-#: range of nanosecond timestamps that pandas-based operators convert to.
-FLUSH_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def flush_source(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """A stream over ``folder``, which holds no rows until :func:`replay_to_sink` flushes it."""
-    spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(folder)
-    return spark.readStream.schema(schema).parquet(folder)
+_FILES = "path string, modificationTime timestamp, length long"
 
 
 def final_flush_enabled(spark: SparkSession) -> bool:
-    """Whether replays end with the flush row (see :data:`FINAL_FLUSH_OPTION`)."""
+    """Whether all results are settled at the end of a run (see :data:`FINAL_FLUSH_OPTION`)."""
     return str(spark.conf.get(FINAL_FLUSH_OPTION, "true")).lower() != "false"
 
 
@@ -62,41 +36,24 @@ def input_files(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
     return files.select("path", "modificationTime", "length")
 
 
-def replay_root(spark: SparkSession, job: str, inputs: Sequence[str]) -> str:
-    """Folder of replayed stream job ``job`` over the tables ``inputs``.
+def appended_root(spark: SparkSession, job: str, inputs: Sequence[str]) -> str:
+    """Folder of a job over tables to which files may be added in any order.
 
-    The folder is named by the input's files as they are now, so a stopped run
-    resumes there, a finished one is read back, and input with a new or a
-    replaced file is computed anew.  Input that keeps growing has one folder.
+    The folder keeps a list of the files it has covered.  While they are all
+    still there as they were, later runs go on in it and read new files only.
+    Once one was replaced or removed, a new folder is begun.
     """
-    version = ""
-    if final_flush_enabled(spark):
-        seen = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
-        version = "{}-{}".format(*input_files(spark, inputs).agg(F.count("*"), F.sum(seen)).first())
-    return job_dir(spark, job, ",".join([*inputs, version]))
-
-
-def replay_to_sink(
-    df: DataFrame,
-    path: str,
-    checkpoint: str,
-    flush_folder: str,
-    flush_row: tuple,
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Run ``df`` over all input available now, then flush its watermark and run again.
-
-    ``df`` reads the :func:`flush_source` at ``flush_folder`` besides its
-    real input; ``flush_row`` follows that source's schema.
-    """
-    spark = df.sparkSession
-    run_to_sink(df, path, checkpoint, partition_by)
-    if not final_flush_enabled(spark):
-        return
-    flush = spark.read.parquet(flush_folder)
-    if flush.isEmpty():
-        spark.createDataFrame([flush_row], flush.schema).coalesce(1).write.mode("append").parquet(flush_folder)
-    run_to_sink(df, path, checkpoint, partition_by)
+    now = input_files(spark, inputs)
+    version = 0
+    while True:
+        root = job_dir(spark, job, ",".join([*inputs, str(version)]))
+        listing = f"{root}/files"
+        spark.createDataFrame([], _FILES).write.mode("ignore").parquet(listing)
+        seen = spark.read.schema(_FILES).parquet(listing)
+        if seen.join(now, seen.columns, "left_anti").isEmpty():
+            now.join(seen, seen.columns, "left_anti").write.mode("append").parquet(listing)
+            return root
+        version += 1
 
 
 def run_to_sink(
@@ -150,11 +107,3 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The committed rows of a sink folder (empty with ``schema`` before any commit)."""
     return spark.read.schema(schema).parquet(path)
-
-
-def before_flush(df: DataFrame, *time_cols: str) -> DataFrame:
-    """Rows whose every ``time_cols`` value is earlier than :data:`FLUSH_TIME` (nulls kept)."""
-    cond = F.lit(True)
-    for c in time_cols:
-        cond = cond & (F.col(c).isNull() | (F.col(c) < F.lit(FLUSH_TIME)))
-    return df.filter(cond)

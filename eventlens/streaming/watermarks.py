@@ -1,32 +1,35 @@
-"""Event time for streams: watermarks for ordered and disordered input, and arrival time.
-
-* :func:`watermark_ascending` is for input whose event times rise with
-  arrival.  The watermark trails the newest time by one millisecond, so rows
-  sharing the newest time that arrive in a later micro-batch still count.
-* :func:`watermark_bounded` tolerates ``delay`` of disorder; rows further
-  behind than that miss windows that have already closed and are dropped
-  (Spark reports them as ``numRowsDroppedByWatermark`` in each batch's
-  progress).
-* :func:`with_processing_time` stamps rows with the micro-batch's time, for
-  windows over the job's own clock.
+"""Event time of streams: the watermark of each hand-over, and arrival time.
+
+A watermark tells up to which event time a stream is taken to be complete.
+Without an allowance it follows the newest time, which fits input whose times
+rise with arrival; with one, it stays that far behind.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.timeexpr import interval_text
-
+from eventlens.functions.timeexpr import duration_us
 
-def watermark_ascending(df: DataFrame, time_col: str = "ts") -> DataFrame:
-    """Watermark for event times that rise with arrival: the newest time less 1 ms."""
-    return df.withWatermark(time_col, "1 millisecond")
 
+def watermarks(
+    newest: Sequence[tuple[object, int | None]], before: int | None = None, disorder: str = "0 seconds"
+) -> list[tuple[object, int | None, int | None]]:
+    """The watermark before and after each of some hand-overs, in microseconds.
 
-def watermark_bounded(df: DataFrame, time_col: str = "ts", delay: str = "1 second") -> DataFrame:
-    """Watermark that tolerates ``delay`` of event-time disorder."""
-    return df.withWatermark(time_col, interval_text(delay))
+    ``newest`` holds each hand-over with its newest event time, null if it has
+    none, and ``before`` is the watermark before the first.  A watermark never
+    goes back, and is null until there was a time.
+    """
+    out = []
+    for handover, time in newest:
+        marks = [mark for mark in (before, None if time is None else time - duration_us(disorder)) if mark is not None]
+        out.append((handover, before, max(marks, default=None)))
+        before = out[-1][2]
+    return out
 
 
 def with_processing_time(df: DataFrame, column: str = "read_at") -> DataFrame:

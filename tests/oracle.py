@@ -20,6 +20,10 @@ TABLES = (
     "order_events",
     "pay_events",
     "text_lines",
+    "behavior_deliveries",
+    "access_deliveries",
+    "order_deliveries",
+    "pay_deliveries",
 )
 
 

@@ -101,6 +101,7 @@ STREAM_JOBS = [
     (alerts.order_timeout_pattern_stream, alerts.order_timeout_pattern),
     (alerts.unpaid_orders_stream, alerts.unpaid_orders),
     (payments.order_pay_interval_join_stream, payments.order_pay_interval_join),
+    (payments.order_pay_window_join_stream, payments.order_pay_window_join),
     (payments.order_pay_reconcile_stream, payments.order_pay_reconcile),
 ]
 
@@ -114,6 +115,45 @@ def test_stream_equals_batch_and_rerun_adds_nothing(spark, sf001, stream_job, ba
     assert again == want
 
 
+def _dated_rows():
+    """Made-up events with dates of broken clocks, 1970 and 2201, and one user who fails every second for an hour."""
+    days = [dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc) for year in (1970, 2201)]
+    late = [day + dt.timedelta(seconds=s) for day in days for s in (0, 3)]
+    busy = [dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s) for s in range(3600)]
+    orders = {"order_id": ["x", "x", "y", "z"], "event_type": ["create", "pay", "create", "pay"], "ts": late}
+    logins = {
+        "user_id": ["x", "x", "y", "y", *["busy"] * 3600],
+        "event_type": ["fail"] * 4 + ["success" if s % 50 == 49 else "fail" for s in range(3600)],
+        "ts": late + busy,
+    }
+    return {
+        "order_events": pa.table(orders),
+        "pay_events": pa.table({"order_id": ["x", "y", "z", "z"], "pay_channel": ["a", None, "b", "b"], "ts": late}),
+        "login_events": pa.table(logins),
+    }
+
+
+def test_streams_equal_batch_for_files_in_any_order(spark, odd, tmp_path):
+    # Every file holds rows of the whole time and is a micro-batch of its own; the last two come in a second run.
+    spark.conf.set("spark.eventlens.maxFilesPerTrigger", "1")
+    parts = {}
+    for name, more in _dated_rows().items():
+        table = pq.read_table(f"{odd}/{name}.parquet").select(more.column_names)
+        table = pa.concat_tables([table, more.cast(table.schema)])
+        parts[name] = [table.take(list(range(i, table.num_rows, 4))) for i in range(4)]
+        (tmp_path / f"{name}.parquet").mkdir()
+    try:
+        for files in ((3, 1), (0, 2)):
+            for name, tables in parts.items():
+                for i in files:
+                    pq.write_table(tables[i], tmp_path / f"{name}.parquet" / f"part-{i}.parquet")
+            for stream_job, batch_job in STREAM_JOBS:
+                want = Counter(spark_rows(batch_job(spark, str(tmp_path)))[1])
+                assert Counter(spark_rows(stream_job(spark, str(tmp_path)))[1]) == want, stream_job.__name__
+    finally:
+        spark.conf.unset("spark.eventlens.maxFilesPerTrigger")
+
+
 def _write_login_files(folder, batches):
     """Write each batch of ``(user, type, second)`` rows as its own file, in order."""
     base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -136,8 +176,7 @@ def _write_login_files(folder, batches):
 
 def test_login_stream_orders_late_rows(spark, tmp_path):
     # Made-up logins; later files hold rows earlier than some rows of the
-    # files before them, but within the stream's ten seconds of allowed
-    # disorder behind the newest time seen.
+    # files before them.
     batches = [
         [("a", "fail", 100), ("a", "fail", 103), ("b", "fail", 105), ("b", "success", 107)],
         [("a", "success", 101), ("b", "fail", 104), ("c", "fail", 106), ("c", "fail", 108)],

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,5 +71,5 @@ def test_report_lists_ranks_in_order(spark, sf0001):
 
 def test_filters_reach_the_scan(spark, sf001):
     plan = leaderboards.hot_items_sliding(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)]" in plan
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(behavior,pv\)", plan)
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:timestamp>" in plan

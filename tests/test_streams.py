@@ -11,13 +11,15 @@ import datetime as dt
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.ranking_changes import ranking_changes
 from eventlens.plans import ingest, leaderboards, marketing, text, visitors, weblog
-from eventlens.streaming.runner import FINAL_FLUSH_OPTION
+from eventlens.streaming.incremental import Nearby, followed, kept_rows
+from eventlens.streaming.runner import FINAL_FLUSH_OPTION, appended_root
 from tests.oracle import spark_rows
 
 UTC = dt.timezone.utc
@@ -70,7 +72,8 @@ def _same(got, want):
         (visitors.unique_visitors_bitmap_stream, visitors.unique_visitors_bitmap, "user_behavior"),
         (marketing.marketing_by_channel_stream, marketing.marketing_by_channel, "marketing_events"),
         (marketing.marketing_total_stream, marketing.marketing_total, "marketing_events"),
-        (weblog.hot_urls_stream, weblog.hot_urls, "access_lines"),
+        (leaderboards.hot_items_report_stream, leaderboards.hot_items_report, "user_behavior"),
+        (weblog.hot_urls_report_stream, weblog.hot_urls_report, "access_lines"),
     ],
     ids=lambda f: getattr(f, "__name__", f),
 )
@@ -108,15 +111,72 @@ def test_growing_input_holds_back_open_windows(spark, tmp_path):
     spark.conf.set(FINAL_FLUSH_OPTION, "false")
     try:
         _write(tmp_path, "access_lines", [lines(0, 3, 8, 16)])
-        first = {r.window_end for r in weblog.hot_urls_stream(spark, str(tmp_path)).select("window_end").collect()}
+        first = {r.window_end for r in weblog.hot_urls_report_stream(spark, str(tmp_path)).collect()}
         assert len(first) == 2
         _write(tmp_path, "access_lines", [lines(21)], start=1)
-        again = weblog.hot_urls_stream(spark, str(tmp_path))
+        again = weblog.hot_urls_report_stream(spark, str(tmp_path))
         assert again.count() == 3
     finally:
         spark.conf.unset(FINAL_FLUSH_OPTION)
 
 
+def test_each_result_is_written_once(spark, tmp_path):
+    day = dt.datetime(2024, 3, 1, tzinfo=UTC)
+
+    def views(item, *hours):
+        at = pa.array([day + dt.timedelta(hours=h) for h in hours], pa.timestamp("us", tz="UTC"))
+        return pa.table({"item_id": pa.array([item] * len(hours), pa.int64()), "behavior": ["pv"] * len(hours), "ts": at})
+
+    def written():
+        log = f"{appended_root(spark, 'hot_items_report_stream', [f'{tmp_path}/user_behavior.parquet'])}/log"
+        runs = spark.read.option("basePath", log).parquet(f"{log}/run=*")
+        return sorted(map(tuple, runs.groupBy("run", "change").count().collect()))
+
+    _write(tmp_path, "user_behavior", [views(1, 0, 100)])
+    for _ in range(2):
+        assert leaderboards.hot_items_report_stream(spark, str(tmp_path)).count() == 24
+        assert written() == [(0, 1, 24)]
+    # A later day adds its windows; one view that comes late changes the twelve windows that hold it.
+    _write(tmp_path, "user_behavior", [views(2, 200), views(2, 100)], start=1)
+    assert leaderboards.hot_items_report_stream(spark, str(tmp_path)).count() == 36
+    assert written() == [(0, 1, 24), (1, -1, 12), (1, 1, 24)]
+
+
+def test_a_run_that_stopped_before_its_results_is_made_up_for(spark, tmp_path):
+    day = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rows = [(day + dt.timedelta(hours=h), h) for h in range(60)]
+    _write(tmp_path, "events", [pa.Table.from_pylist([{"ts": t, "n": n} for t, n in rows[i::2]]) for i in range(2)])
+    stream = spark.readStream.schema("ts timestamp, n long").parquet(f"{tmp_path}/events[.]parquet")
+    root, scope = f"{tmp_path}/job", Nearby("day", before="20 hours")
+
+    def daily(rows):
+        return rows.groupBy(F.date_trunc("day", "ts").alias("day")).agg(F.sum("n").alias("n"))
+
+    def broken(rows):
+        return daily(rows).withColumn("n", F.raise_error(F.lit("stopped")).cast("long"))
+
+    with pytest.raises(Exception, match="stopped"):
+        followed(kept_rows(stream, root), broken, root, scope)
+    for _ in range(2):
+        found = followed(kept_rows(stream, root), daily, root, scope)
+        assert sorted(row.n for row in found.collect()) == [276, 642, 852]
+
+
+def test_published_rankings_never_change(spark, sf0001, tmp_path):
+    table = pq.read_table(f"{sf0001}/behavior_deliveries.parquet")
+    times = sorted(set(table["delivered_at"].to_pylist()))
+    parts = [table.filter(pc.is_in(table["delivered_at"], pa.array(times[i::1][:9], table["delivered_at"].type))) for i in (0, 9, 18)]
+    parts.append(table.filter(pc.greater_equal(table["delivered_at"], pa.scalar(times[27], table["delivered_at"].type))))
+    _write(tmp_path, "behavior_deliveries", parts[:2])
+    first = Counter(spark_rows(leaderboards.hot_items_on_close(spark, str(tmp_path)))[1])
+    _write(tmp_path, "behavior_deliveries", parts[2:], start=2)
+    _, rows = spark_rows(leaderboards.hot_items_on_close(spark, str(tmp_path)))
+    assert Counter(rows) == Counter(spark_rows(leaderboards.hot_items_on_close(spark, sf0001))[1])
+    last = max(row[0] for row in first)
+    closed = Counter({row: n for row, n in first.items() if row[0] < last})
+    assert closed and not closed - Counter(rows)
+
+
 def test_late_lines_are_counted_one_by_one(spark, tmp_path):
     day = dt.datetime(2024, 3, 1, tzinfo=UTC)
 
