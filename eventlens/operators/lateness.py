@@ -59,6 +59,7 @@ def late_rows(
     down).  With no tolerance, a row equal to the maximum is not late.
     """
     marked = max_before(df, ts, order, block)
-    behind = F.unix_micros("max_before") - F.unix_micros(ts)
-    lag = F.call_function("div", behind, F.lit(1_000_000))
+    # The distance between two times may not fit in microseconds.
+    behind = F.unix_micros("max_before").cast("decimal(20,0)") - F.unix_micros(ts).cast("decimal(20,0)")
+    lag = F.call_function("div", behind, F.lit(1_000_000)).cast("long")
     return marked.filter(behind > F.lit(tolerance_seconds * 1_000_000)).withColumn("lag_seconds", lag)

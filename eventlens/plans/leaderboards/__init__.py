@@ -239,16 +239,22 @@ def hot_items_change_log(spark: SparkSession, folder: str, n: int = 5) -> DataFr
 
 PAGE_VIEWS_VIEW = "page_views"
 
+# Views are counted per five minutes first; each count then goes to the twelve hours that hold it.
 HOT_ITEMS_HOP_STATEMENT = """
+WITH panes AS (
+  SELECT item_id, window.end AS first_end, count(*) AS views
+  FROM {view}
+  GROUP BY window(ts, '5 minutes'), item_id
+), hours AS (
+  SELECT item_id, window_end, sum(views) AS icount
+  FROM panes, LATERAL explode(sequence(first_end, first_end + INTERVAL 55 MINUTES, INTERVAL 5 MINUTES)) AS ends(window_end)
+  GROUP BY item_id, window_end
+)
 SELECT icount, window_end, row_num
 FROM (
   SELECT icount, window_end,
          CAST(row_number() OVER (PARTITION BY window_end ORDER BY icount DESC) AS BIGINT) AS row_num
-  FROM (
-    SELECT count(*) AS icount, window.end AS window_end
-    FROM {view}
-    GROUP BY window(ts, '1 hour', '5 minutes'), item_id
-  )
+  FROM hours
 )
 WHERE row_num <= {n}
 """

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.functions.hashing import bitmap_offset
 from eventlens.operators.behavior import page_views
@@ -24,7 +23,7 @@ from eventlens.operators.windows import pane_counts, window_aggregate
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.sources.sinks import read_latest, upsert_latest
 from eventlens.streaming.incremental import Nearby, SameKeys, followed, kept_rows
-from eventlens.streaming.runner import appended_root, read_batches, run_batches, write_batch
+from eventlens.streaming.runner import appended_root, run_batches, write_batch
 
 #: A visit ends when nothing more happens for this long.
 VISIT_GAP = "30 minutes"
@@ -99,26 +98,37 @@ def unique_visitors_bitmap_stream(spark: SparkSession, folder: str) -> DataFrame
 def running_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly bitmap unique visitors kept as a table that is updated while each hour is open.
 
-    Each micro-batch adds the bitmap offsets it saw, counts anew the hours that
-    it touched and appends the counts as a version tagged with the batch id.
-    The table's value for an hour is its latest version.  A batch replayed after
-    a failure rewrites its own offsets and versions.  Returns ``window_end,
-    uv``, equal to :func:`unique_visitors_bitmap` once the whole input is read.
+    A micro-batch puts the bitmap offsets that it saw to those of the same days,
+    writes these days anew, and stores the count of each of their hours as its
+    latest value.  So it reads one version of the days that it touches, however
+    many batches there were.  A batch replayed after a failure rewrites its own
+    version.  Returns ``window_end, uv``, equal to :func:`unique_visitors_bitmap`
+    once the whole input is read.
     """
     root = appended_root(spark, "running_unique_visitors", [table_path(folder, "user_behavior")])
-    table, seen = f"{root}/table", f"{root}/offsets"
-    schema = T.StructType([T.StructField("window_end", T.TimestampType()), T.StructField("uv", T.LongType())])
+    table, kept = f"{root}/table", f"{root}/offsets"
+    schema = spark.createDataFrame([], "window_end timestamp, uv long, day long, version long").schema
+    day_us = duration_us("1 day")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        own = pane_counts(batch, ["offset"], "1 hour")
-        write_batch(own, seen, batch_id)
-        offsets = read_batches(spark, seen, own.schema).filter(F.col("batch_id") <= batch_id)
-        touched = offsets.filter(F.col("batch_id") == batch_id).select("ts").distinct()
-        counts = distinct_per_window(offsets.join(touched, "ts", "left_semi"), "offset", "1 hour")
-        upsert_latest(counts.select("window_end", "uv"), table, batch_id)
+        day = floor_to(F.unix_micros("ts"), day_us)
+        own = pane_counts(batch, ["offset"], "1 hour").select("ts", "offset", day.alias("day"))
+        write_batch(own, f"{root}/seen", batch_id)
+        own = spark.read.schema(own.schema).parquet(f"{root}/seen/batch_id={batch_id}")
+        days = [row.day for row in own.select("day").distinct().collect()]
+        versions = read_latest(spark, table, schema, ["window_end"], batch_id).filter(F.col("day").isin(days))
+        for row in versions.groupBy("day").agg(F.max("version").alias("version")).collect():
+            earlier = spark.read.schema("ts timestamp, offset long").parquet(f"{kept}/batch_id={row.version}/day={row.day}")
+            own = own.unionByName(earlier.withColumn("day", F.lit(row.day)))
+        own.distinct().write.mode("overwrite").partitionBy("day").parquet(f"{kept}/batch_id={batch_id}")
+        offsets = spark.read.schema(own.schema).parquet(f"{kept}/batch_id={batch_id}")
+        counts = distinct_per_window(offsets, "offset", "1 hour").select("window_end", "uv")
+        begins = F.unix_micros("window_end") - duration_us("1 hour")
+        counts = counts.withColumns({"day": floor_to(begins, day_us), "version": F.lit(batch_id).cast("long")})
+        upsert_latest(counts, table, batch_id, ["window_end"])
 
     run_batches(_view_stream(spark, folder), handle, f"{root}/checkpoint")
-    return read_latest(spark, table, schema, ["window_end"])
+    return read_latest(spark, table, schema, ["window_end"]).select("window_end", "uv")
 
 
 #: Sketches of 2^14 registers have a relative standard error of 0.8%.

@@ -59,15 +59,40 @@ def routed(spark: SparkSession, df: DataFrame, job: str, source: str, column: st
     return read_routes(spark, path, df.schema, column)
 
 
-def upsert_latest(updates: DataFrame, table: str, batch_id: int) -> None:
-    """Store ``updates`` (one row per key) as the version of micro-batch ``batch_id`` in ``table``.
+#: Batches after which the latest values are written together.
+SNAPSHOT_EVERY = 8
 
-    A table of versions keeps the latest value per key without rewriting
-    older rows: each batch writes only its own ``batch_id=<id>`` folder, so a
-    batch replayed after a failure replaces exactly its own rows.  Read the
-    current values with :func:`read_latest`.
+
+def upsert_latest(updates: DataFrame, table: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Store ``updates`` (one row per key) as the values of micro-batch ``batch_id`` in ``table``.
+
+    Each batch writes only its own ``batch_id=<id>`` folder, so a batch replayed
+    after a failure replaces exactly its own rows.  Every few batches the latest
+    values of all keys are written to an ``upto=<id>`` folder, and reads start from
+    the last of these.  So they take as many files after a thousand batches as
+    after ten.  Batches are numbered from 0 without gaps.
     """
-    updates.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+    schema = updates.schema
+    versioned = updates.withColumn("_version", F.lit(int(batch_id)).cast("long"))
+    versioned.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        latest = _latest(updates.sparkSession, table, schema, keys, batch_id, batch_id + 1 - SNAPSHOT_EVERY)
+        latest.write.mode("overwrite").parquet(f"{table}/upto={int(batch_id)}")
+
+
+def _latest(
+    spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str], last: int, start: int
+) -> DataFrame:
+    """Latest values from the snapshot before batch ``start`` and the batches from there to ``last``."""
+    paths = [f"{table}/batch_id={i}" for i in range(start, last + 1)] + [f"{table}/upto={start - 1}"] * (start > 0)
+    full = T.StructType([*schema.fields, T.StructField("_version", T.LongType())])
+    if not paths:
+        return spark.createDataFrame([], full)
+    versions = spark.read.schema(full).parquet(*paths)
+    rest = F.struct("_version", *[c for c in schema.names if c not in keys])
+    return versions.groupBy(*keys).agg(F.max_by(rest, "_version").alias("_row")).select(
+        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in full.names]
+    )
 
 
 def read_latest(
@@ -75,14 +100,12 @@ def read_latest(
 ) -> DataFrame:
     """The latest value per key in a table written by :func:`upsert_latest`.
 
-    With ``before_batch``, only versions of earlier batches count, which is
-    what a batch builds its update from.  An empty table is created when
-    none exists yet.
+    With ``before_batch``, only values of earlier batches count, which is what a
+    batch builds its update from.  A table that doesn't exist yet is empty.
     """
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{table}/batch_id=-1")
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    versions = spark.read.schema(full).parquet(table)
-    if before_batch is not None:
-        versions = versions.filter(F.col("batch_id") < F.lit(before_batch))
-    latest = versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(latest, [*keys, "batch_id"], "left_semi").select(*schema.names)
+    if before_batch is None:
+        spark.createDataFrame([], "_version long").write.mode("ignore").parquet(f"{table}/batch_id=-1")
+        versions = spark.read.schema("_version long").parquet(f"{table}/batch_id=*")
+        before_batch = versions.agg(F.coalesce(F.max("_version") + 1, F.lit(0))).first()[0]
+    start = before_batch // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    return _latest(spark, table, schema, keys, before_batch - 1, start).select(*schema.names)
