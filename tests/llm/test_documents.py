@@ -7,6 +7,7 @@ import random
 import re
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventlens.llm import (
@@ -189,6 +190,58 @@ def test_revealing_terms_are_taken_out_wherever_they_stand(spark):
     assert [[span.found for span in row.all_spans] for row in spans] == [["Quillfeather"]] * 2
 
 
+def test_copies_of_texts_hide_no_term(spark):
+    # Made-up people and addresses.
+    texts = [f"{prose(i, 20)} Orsolya writes from orsolya.k@example.org {prose(50 + i, 20)}" for i in range(4)]
+    texts += [prose(100 + i, 40) for i in range(60)]
+    for copies in (1, 50):
+        rows = [(i * 100 + k, text) for i, text in enumerate(texts) for k in range(copies if i < 4 else 1)]
+        clean = personal_data.sanitised_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert clean.where("text like '%Orsolya%'").count() == 0, copies
+
+
+def test_a_text_full_of_addresses_takes_time_in_proportion(spark):
+    # A made-up staff directory.
+    text = " ".join(f"Name{i % 97} user{i}@example{i % 13}.org," for i in range(50_000))
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string").withColumns({"_id": F.lit(7), "spans": F.lit("own")})
+    clean = personal_data.sanitised_documents(table).collect()[0]
+    assert clean.text.count("[EMAIL]") == 50_000 and "@" not in clean.text
+    assert (clean._id, clean.spans) == (7, "own")
+
+
+def test_places_agree_with_plain_patterns(spark):
+    """Spans of random text against one search a kind, and parts cut from long texts against slices."""
+    kinds = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind, found):
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == "card":
+            doubled = [d if k % 2 == 0 else d * 2 - 9 * (d > 4) for k, d in enumerate(reversed(digits))]
+            return 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
+
+    own = random.Random(9)
+    alphabet = ["a@b.cd", "1.2.3.4", "4111 1111 1111 1111", "+49 (30) 123-4567", *"aé😀@.+- 0123456789\n,"]
+    texts = ["".join(own.choices(alphabet, k=own.randint(0, 60))) for _ in range(400)] + ["".join(own.choices(alphabet, k=5000))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).select("doc_id", personal_data.listed("spans").alias("spans")).collect()
+    for row in found:
+        spans = [
+            (match.start(), k, f"{kind}:{match.start()}:{match.end()}")
+            for k, (kind, pattern) in enumerate(kinds.items())
+            for match in re.finditer(pattern, texts[row.doc_id])
+            if valid(kind, match.group())
+        ]
+        assert row.spans == ",".join(span for *_, span in sorted(spans)), texts[row.doc_id]
+
+
 def test_terms_may_have_any_form(spark):
     # Names, numbers and addresses are made up for the test.
     terms = ["Li", "O'Neil", "Anne-Marie", "E-20417", "王"]
