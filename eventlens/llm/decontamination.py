@@ -25,10 +25,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import words
+from eventlens.llm.scratch import in_parts
 
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
@@ -42,14 +44,16 @@ class Match:
     similarity: float = 0.8
     shingle_words: int = 5
     radius: int = 11
-    #: Items shorter than this are found by equal fingerprints only: a changed word takes them below the threshold.
+    #: Items shorter than this are found by equal fingerprints, of the whole item or all but a word at one end: any
+    #: other change takes them below the threshold.
     exact_below: int = 13
     #: A class of items holds lengths up to this times its shortest.
     class_ratio: float = 1.25
     #: Longest window; longer items are looked up by windows of this length and verified whole.
     longest_window: int = 240
-    #: Items looked up in one pass over the documents; more items take more passes.
+    #: Items, and bytes of their text, that are looked up in one pass over the documents; more of them take more passes.
     items_per_pass: int = 20_000
+    bytes_per_pass: int = 1 << 25
     #: Longest run of words that is looked up unchanged.
     longest_run: int = 12
 
@@ -156,7 +160,7 @@ class _Items:
         classes: dict[tuple[int, bool], list[tuple[np.uint64, int, int]]] = defaultdict(list)
         known = []
         for item_id, text in items:
-            _, _, texts = next(words.scan(pa.array([text])))
+            _, _, texts = next(words.scan(pa.array([text]), separators=words.SIGNS))
             if texts.n_words[0]:
                 known.append((int(texts.n_words[0]), item_id, texts))
         known.sort(key=lambda item: item[:2])
@@ -171,6 +175,10 @@ class _Items:
             prints = SimHashes(texts, hashes).windows(size)
             for offset in sorted({0, n - size}):
                 classes[size, exact].append((prints[offset], len(self.ids), offset))
+            shingles = n - match.shingle_words + 1
+            if exact and shingles - 1 >= match.similarity * shingles:
+                for offset, own in enumerate(SimHashes(texts, hashes).windows(n - 1)):
+                    classes[n - 1, exact].append((own, len(self.ids), offset))
             self.ids.append(item_id)
             self.hashes.append(hashes)
             self.shingles.append(_weighted(hashes, match.shingle_words))
@@ -245,7 +253,7 @@ class _Items:
             for at, entry in zip(inside[pairs[:, 0]].tolist(), pairs[:, 1].tolist(), strict=True):
                 text, item = int(owners[at]), int(items[entry])
                 n, low, high = len(self.hashes[item]), int(bounds[text]), int(bounds[text + 1])
-                for more in (0,) if n < match.exact_below else (0, -1, 1):  # a word may be missing or added
+                for more in (0, -1, 1):  # a word may be missing or added
                     begin = at if not offsets[entry] else at + size - n - more
                     end = min(high, begin + n + more)
                     begin = max(low, begin)
@@ -270,29 +278,23 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, match: Match
 
     Returns one row for each document and item that match: ``doc_id``,
     ``item_id``, ``first_word`` (from 0) and ``n_words`` of the best passage,
-    and its ``similarity``.  Words are told apart by white space and compared
-    without the case of A to Z.
+    and its ``similarity``.  Words are runs of letters, digits and characters
+    beyond ASCII, so signs around them don't matter, nor does the case of A to Z.
 
     Null and empty texts match nothing, on either side.  Rows with a null
     ``doc_id`` are searched too, repeated rows each give their rows, other
     columns are ignored, and empty tables give no rows.
     """
-    spark = documents.sparkSession
-    items = benchmark.select(
-        F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")
-    ).where("text is not null")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    passes = max(1, -(-items.count() // match.items_per_pass))
+    schema = "doc_id long, item_id long, first_word long, n_words long, similarity double"
     out = None
-    for k in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        shared = spark.sparkContext.broadcast([(row.item_id, row.text) for row in own])
+    for shared in _passes(documents, benchmark, match):
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items = _Items(shared.value, match)
             for batch in batches:
                 doc_ids = batch.column("doc_id")
-                for begin, _, slice_ in words.scan(batch.column("text")):
+                for begin, _, slice_ in words.scan(batch.column("text"), separators=words.SIGNS):
                     rows = [
                         (doc_ids[begin + text].as_py(), items.ids[item], first, n, similarity)
                         for (text, item), (similarity, first, n) in sorted(items.found(slice_).items())
@@ -304,17 +306,33 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, match: Match
                             columns, names=["doc_id", "item_id", "first_word", "n_words", "similarity"]
                         )
 
-        found = texts.mapInArrow(search, "doc_id long, item_id long, first_word long, n_words long, similarity double")
+        found = texts.mapInArrow(search, schema)
         out = found if out is None else out.union(found)
-    return out
+    return documents.sparkSession.createDataFrame([], schema) if out is None else out
+
+
+def _passes(documents: DataFrame, benchmark: DataFrame, match: Match) -> Iterator[Broadcast]:
+    """Benchmark items in lists of bounded size, sent to the executors."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    for part in in_parts(items, match.bytes_per_pass, match.items_per_pass):
+        yield documents.sparkSession.sparkContext.broadcast(part)
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame, match: Match = Match()) -> DataFrame:
     """Rows of ``documents`` that hold no benchmark passage, all columns unchanged.
 
-    Rows with a null ``doc_id`` stay.
+    Each row is judged by its own text, whatever its ``doc_id``.
     """
-    leaked = (
-        benchmark_passages(documents, benchmark, match).select(F.col("doc_id").alias("leaked_id")).distinct()
-    )
-    return documents.join(leaked, documents.doc_id == leaked.leaked_id, "left_anti")
+    at = documents.columns.index("text")
+    for shared in _passes(documents, benchmark, match):
+
+        def drop_leaks(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            items = _Items(shared.value, match)
+            for batch in batches:
+                clean = np.ones(len(batch), dtype=bool)
+                for begin, _, slice_ in words.scan(batch.column(at), separators=words.SIGNS):
+                    clean[[begin + text for text, _ in items.found(slice_)]] = False
+                yield batch.filter(pa.array(clean))
+
+        documents = documents.mapInArrow(drop_leaks, documents.schema)
+    return documents

@@ -25,35 +25,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm import vectors, words
-from eventlens.llm.scratch import written
+from eventlens.llm.scratch import in_parts, written
 
-#: ASCII characters that are no letter or digit stand between terms.
-SEPARATORS = words.byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
-#: Bytes of item text that are searched for in one pass over the documents.
-ITEM_BYTES = 1 << 25
+#: Bytes of item text, and items, that are searched for in one pass over the documents.
+ITEM_BYTES, MOST_ITEMS = 1 << 25, 100_000
 #: Items that are scored together.
 ITEMS_AT_ONCE = 256
 
 
-def _passes(items: DataFrame) -> Iterator[list[tuple]]:
-    """Distinct items with a text, in lists of at most :data:`ITEM_BYTES` or one item."""
-    part, size = [], 0
-    # Few files, so that going through them takes few jobs.
-    for row in written(items.where("text is not null").select("item_id", "text").distinct(), "items").toLocalIterator():
-        own = len(row.text.encode())
-        if part and size + own > ITEM_BYTES:
-            yield part
-            part, size = [], 0
-        part.append(tuple(row))
-        size += own
-    if part:
-        yield part
-
-
 def _item_terms(texts: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Sorted hashes of all terms, and each item's terms as places in them with their counts."""
     own = []
-    for _, _, scanned in words.scan(pa.array(texts, type=pa.large_string()), separators=SEPARATORS):
+    for _, _, scanned in words.scan(pa.array(texts, type=pa.large_string()), separators=words.SIGNS):
         hashes = scanned.word_hashes()
         own += [hashes[a:b] for a, b in zip(scanned.word_offsets[:-1], scanned.word_offsets[1:], strict=True)]
     vocabulary = np.unique(np.concatenate(own))
@@ -65,7 +48,7 @@ def _bags(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, texts in words.scan(batch.column("text"), separators=SEPARATORS):
+            for begin, end, texts in words.scan(batch.column("text"), separators=words.SIGNS):
                 hashes = texts.word_hashes()
                 place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
                 owners = np.repeat(np.arange(texts.n), texts.n_words)
@@ -194,7 +177,8 @@ def search_documents(documents: DataFrame, items: DataFrame, k: int = 20) -> Dat
     rankings.
     """
     item_type = items.schema["item_id"].dataType.simpleString()
-    found = [written(_search(documents, part, item_type, k), "ranked") for part in _passes(items)]
+    parts = in_parts(items.select("item_id", "text"), ITEM_BYTES, MOST_ITEMS)
+    found = [written(_search(documents, part, item_type, k), "ranked") for part in parts]
     if not found:
         return documents.sparkSession.createDataFrame([], f"item_id {item_type}, rank int, doc_id long, score long")
     out = found[0]

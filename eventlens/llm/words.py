@@ -46,6 +46,8 @@ def byte_set(members: bytes) -> np.ndarray:
 
 
 _BLANK = byte_set(BLANKS)
+#: All ASCII characters but letters and digits.
+SIGNS = byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
 class _Powers:

@@ -145,6 +145,56 @@ def test_long_items_are_found_wherever_they_were_edited(spark):
     assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(i, i) for i in range(4)]
 
 
+def test_short_items_are_found_without_an_end_word_or_their_signs(spark):
+    items = [(n, " ".join(f"{prose(100 * n + i, 1)}{i}" for i in range(n))) for n in range(5, 14)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = []
+    for n, text in items:
+        own = text.split()
+        for k, part in enumerate([own, own[:-1], own[1:], [*own[:-1], "other"], own[:-2], [f"({w})," for w in own]]):
+            rows.append((10 * n + k, f"{prose(n, 30)} {' '.join(part)} {prose(k + 50, 30)}"))
+    found = decontamination.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    expected = {10 * n + k for n in range(5, 14) for k in (0, 5)} | {10 * n + k for n in range(9, 14) for k in (1, 2, 3)}
+    assert {row.doc_id for row in found.collect()} == expected
+
+
+def test_passages_equal_comparing_every_passage(spark):
+    """Edited items in prose, against every passage of every text."""
+    own = random.Random(12)
+    items = [(i, prose(300 + i, own.randint(6, 30))) for i in range(12)]
+    rows = []
+    for i in range(150):
+        part = own.choice(items)[1].split()
+        for _ in range(own.randint(0, 3)):
+            at = own.randrange(len(part))
+            part[at : at + own.randint(0, 1)] = own.choice([[], ["new"]])
+        rows.append((i, " ".join([prose(i, own.randint(0, 8)), *part, prose(900 + i, own.randint(0, 8))])))
+
+    def shingles(part):
+        size = min(5, len(part))
+        return collections.Counter(tuple(part[k : k + size]) for k in range(len(part) - size + 1))
+
+    expected = set()
+    for doc_id, text in rows:
+        parts = text.split()
+        for item_id, item in items:
+            want, n = shingles(item.split()), len(item.split())
+            for size in (n - 1, n, n + 1):
+                for at in range(len(parts) - size + 1):
+                    have = shingles(parts[at : at + size])
+                    if (have & want).total() >= 0.8 * (have | want).total():
+                        expected.add((doc_id, item_id))
+    table, benchmark = (spark.createDataFrame(r, f"{k} long, text string") for r, k in ((rows, "doc_id"), (items, "item_id")))
+    found = decontamination.benchmark_passages(table, benchmark).select("doc_id", "item_id")
+    assert len(expected) > 50 and set(map(tuple, found.collect())) == expected
+    # The same in several passes, and each row judged by itself, whatever its id.
+    few = decontamination.Match(items_per_pass=5)
+    assert set(map(tuple, decontamination.benchmark_passages(table, benchmark, few).select("doc_id", "item_id").collect())) == expected
+    anonymous = table.select(F.when(F.col("doc_id") % 2 == 0, 1).alias("doc_id"), "text", F.col("doc_id").alias("leaked_id"))
+    clean = {row.leaked_id for row in decontamination.clean_documents(anonymous, benchmark, few).collect()}
+    assert clean == {doc_id for doc_id, _ in rows} - {doc_id for doc_id, _ in expected}
+
+
 def test_personal_data_is_found_by_form(spark, no_documents):
     # Addresses and numbers are made up for the test.
     texts = {
