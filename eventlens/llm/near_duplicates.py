@@ -10,8 +10,9 @@ band links its documents to its smallest one only, so a large group of copies
 costs a row for each document and band.  Candidates linked in this way form
 clusters.  Within a cluster the full sets are compared, also of pairs that the
 bands linked only through others, and a link is one that meets the threshold
-exactly.  Large clusters are cut into blocks, and every pair of blocks is a
-task of its own.
+exactly.  Large clusters are cut into blocks.  Their documents are compared with
+the first one of the cluster, and only those that it isn't linked with are then
+compared with all blocks.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import words
@@ -114,29 +115,33 @@ def _describe(documents: DataFrame, how: Similarity) -> DataFrame:
 
 
 class _Members:
-    """Documents of one task's part of a cluster."""
+    """Documents of one part of a cluster.
+
+    ``asked`` marks those that are compared with all others of the part, and
+    ``grouped`` those that are known to be in one group.
+    """
 
     def __init__(self) -> None:
         self.ids: list[int] = []
-        self.blocks: list[int] = []
+        self.asked: list[bool] = []
+        self.grouped: list[bool] = []
         self.sets: list[np.ndarray] = []
 
-    def links(self, how: Similarity, across: bool) -> list[tuple[int, int]]:
-        """Links that connect all linked documents; with ``across``, only pairs of different blocks are compared."""
+    def links(self, how: Similarity) -> list[tuple[int, int]]:
+        """Links that connect all documents linked with an asked one."""
         n = len(self.ids)
         sizes = np.array([len(s) for s in self.sets])
-        blocks, groups = np.array(self.blocks), np.arange(n)
+        asked, grouped, groups = np.array(self.asked, dtype=bool), np.array(self.grouped, dtype=bool), np.arange(n)
+        groups[grouped] = n
         signed = np.stack([signature(s, how.coordinates) for s in self.sets]) if n > 4 else None
         # Five standard deviations below the threshold: agreement of a linked pair is not lower.
         share = how.percent / 100
         least = share - 5 * (share * (1 - share) / how.coordinates) ** 0.5
         out = []
-        for i in range(n - 1):
-            open_ = groups[i + 1 :] != groups[i]
-            open_ &= 100 * np.minimum(sizes[i], sizes[i + 1 :]) >= how.percent * np.maximum(sizes[i], sizes[i + 1 :])
-            if across:
-                open_ &= blocks[i + 1 :] != blocks[i]
-            others = np.flatnonzero(open_) + i + 1
+        for i in np.flatnonzero(asked).tolist():
+            open_ = (groups != groups[i]) & (~asked | (np.arange(n) > i))
+            open_ &= 100 * np.minimum(sizes[i], sizes) >= how.percent * np.maximum(sizes[i], sizes)
+            others = np.flatnonzero(open_)
             if signed is not None and len(others):
                 others = others[(signed[others] == signed[i]).mean(axis=1) >= least]
             for j in others.tolist():
@@ -146,32 +151,71 @@ class _Members:
         return out
 
 
-def _verified(parts: DataFrame, how: Similarity) -> DataFrame:
-    """Exact links within each part; rows of a part are consecutive."""
+def _verified(texts: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
+    """Exact links within each part; ``members`` has ``doc_id``, ``cluster``, ``part``, ``asked`` and ``grouped``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, members = None, _Members()
 
         def close() -> Iterator[pa.RecordBatch]:
-            links = members.links(how, across=part is not None and part[1] != part[2])
+            links = members.links(how)
             if links:
                 left, right = zip(*links, strict=True)
                 yield pa.RecordBatch.from_pydict({"left": left, "right": right})
 
         for batch in batches:
-            keys = list(zip(*(batch.column(c).to_pylist() for c in ("cluster", "low", "high")), strict=True))
-            ids, blocks = batch.column("doc_id").to_pylist(), batch.column("block").to_pylist()
+            keys = list(zip(*(batch.column(c).to_pylist() for c in ("cluster", "part")), strict=True))
+            ids, asked, grouped = (batch.column(c).to_pylist() for c in ("doc_id", "asked", "grouped"))
             for begin, _, texts in words.scan(batch.column("text")):
                 for i, own in enumerate(words.shingle_sets(texts, how.shingle_words), begin):
                     if keys[i] != part:
                         yield from close()
                         part, members = keys[i], _Members()
                     members.ids.append(ids[i])
-                    members.blocks.append(blocks[i])
+                    members.asked.append(asked[i])
+                    members.grouped.append(grouped[i])
                     members.sets.append(own)
         yield from close()
 
-    return parts.mapInArrow(verify, "left long, right long")
+    # Rows of a part are consecutive.
+    parts = texts.join(members, "doc_id").repartition("cluster", "part").sortWithinPartitions("cluster", "part")
+    return written(parts.mapInArrow(verify, "left long, right long"), "links")
+
+
+def _blocks(members: DataFrame, how: Similarity) -> DataFrame:
+    """``cluster`` and ``n``, the number of blocks that its ``members`` fill."""
+    fill = F.greatest(F.count("*") / how.block_documents, F.sum("n_shingles") / how.block_shingles)
+    return members.groupBy("cluster").agg(F.ceil(fill).alias("n"))
+
+
+def _numbers(n: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+
+def _links(texts: DataFrame, clusters: DataFrame, how: Similarity) -> DataFrame:
+    """Links that connect all linked documents of each cluster: ``doc_id``, ``cluster`` (its first document) and ``n_shingles``."""
+    blocked = written(clusters.join(_blocks(clusters, how), "cluster"), "clusters")
+    block, yes, no = F.pmod(F.xxhash64("doc_id"), "n"), F.lit(True), F.lit(False)
+    is_first = F.col("doc_id") == F.col("cluster")
+    # All pairs of a small cluster; in a large one, each block with the first document.
+    first = blocked.where(is_first & (F.col("n") > 1)).select("doc_id", "cluster", _numbers("n").alias("part"), yes, no)
+    others = blocked.where(~is_first | (F.col("n") == 1)).select("doc_id", "cluster", block, F.col("n") == 1, no)
+    columns = ["doc_id", "cluster", "part", "asked", "grouped"]
+    links = _verified(texts, others.union(first).toDF(*columns), how)
+
+    large = blocked.where("n > 1")
+    near = links.select(F.greatest("left", "right").alias("doc_id")).distinct().withColumn("grouped", yes)
+    large = written(large.join(near, "doc_id", "left").withColumn("grouped", is_first | F.col("grouped").isNotNull()), "large")
+    rest = large.where("not grouped")
+    if rest.isEmpty():
+        return links
+    rest = rest.join(_blocks(rest, how).withColumnRenamed("n", "n_rest"), "cluster")
+    sizes = rest.select("cluster", "n_rest").distinct()
+    asked = rest.select("doc_id", "cluster", "n_rest", F.pmod(F.xxhash64("doc_id"), "n_rest").alias("own"), _numbers("n").alias("block"))
+    asked = asked.select("doc_id", "cluster", F.col("block") * F.col("n_rest") + F.col("own"), yes, no)
+    others = large.join(sizes, "cluster").select("doc_id", "cluster", "n_rest", "grouped", block.alias("block"), _numbers("n_rest").alias("own"))
+    others = others.select("doc_id", "cluster", F.col("block") * F.col("n_rest") + F.col("own"), no, "grouped")
+    return links.union(_verified(texts, asked.union(others).toDF(*columns), how))
 
 
 def near_duplicates(documents: DataFrame, how: Similarity = Similarity()) -> DataFrame:
@@ -184,7 +228,8 @@ def near_duplicates(documents: DataFrame, how: Similarity = Similarity()) -> Dat
 
     Null texts and texts without words have an empty set and are a group of
     their own.  Rows with a null ``doc_id`` are linked with nothing and have a
-    null ``component_id``.  Rows with the same ``doc_id`` are in one group.
+    null ``component_id``.  A row given twice is in one group; a ``doc_id`` is
+    expected to have one text.
     Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -205,23 +250,7 @@ def near_duplicates(documents: DataFrame, how: Similarity = Similarity()) -> Dat
     clusters = linked.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     clusters = clusters.union(linked.select(F.col("component").alias("doc_id"), F.col("component").alias("cluster")).distinct())
     clusters = clusters.join(classes.select("doc_id", "n_shingles"), "doc_id")
-    sizes = clusters.groupBy("cluster").agg(
-        F.ceil(
-            F.greatest(F.count("*") / how.block_documents, F.sum("n_shingles") / how.block_shingles)
-        ).alias("n_blocks")
-    )
-    members = (
-        clusters.join(sizes, "cluster")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-        .select("doc_id", "cluster", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    parts = (
-        texts.join(members, "doc_id")
-        .repartition("cluster", "low", "high")
-        .sortWithinPartitions("cluster", "low", "high")
-    )
-    groups = connected_components(_verified(parts, how), "left", "right")
+    groups = connected_components(_links(texts, clusters, how), "left", "right")
 
     copies = classes.where("copies > 1").select("set_key", F.col("doc_id").alias("first_id"))
     return (
@@ -241,14 +270,15 @@ def distinct_documents(documents: DataFrame, how: Similarity = Similarity()) ->
     all others and stay only where their group has no ``doc_id``.  Texts without
     words are like no other; one of them stays for each ``doc_id``.
     """
-    # Written, so that a row has the same number whenever it is read.
-    numbered = written(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    ids = numbered.select("_row", F.col("doc_id").alias("_id"))
-    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), how).join(ids, F.col("doc_id") == F.col("_row"))
+    # Written, so that a row has the same number whenever it is read.  The given columns stay in one.
+    numbered = written(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    ids = numbered.select("number", F.col("row.doc_id").alias("id"))
+    groups = near_duplicates(numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")), how)
+    groups = groups.join(ids, F.col("doc_id") == F.col("number"))
     filled = F.col("n_shingles") > 0
     kept = (
-        groups.groupBy(F.when(filled, F.col("component_id")).alias("group"), F.when(~filled, F.col("_id")).alias("empty_id"))
-        .agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first"))
-        .select(F.col("first._row").alias("_row"))
+        groups.groupBy(F.when(filled, F.col("component_id")).alias("group"), F.when(~filled, F.col("id")).alias("empty_id"))
+        .agg(F.min(F.struct(F.col("id").isNull(), "id", "number")).alias("first"))
+        .select(F.col("first.number").alias("number"))
     )
-    return numbered.join(kept, "_row", "left_semi").select(*documents.columns)
+    return numbered.join(kept, "number", "left_semi").select("row.*")

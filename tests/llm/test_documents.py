@@ -85,6 +85,11 @@ def test_near_duplicates_equal_all_pairs(spark):
             for _ in range(own.randint(0, 4)):
                 copy[own.randrange(len(copy))] = own.choice(["changed", "Other"])
             rows.append((len(rows), " ".join(copy)))
+    # A text that changes little by little, so that most of its versions aren't linked with the first one.
+    text = prose(99, 200).split()
+    for i in range(40):
+        text[5 * i] = f"new{i}"
+        rows.append((len(rows), " ".join(text)))
     rows += [(len(rows), ""), (len(rows) + 1, "")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     for how in (near_duplicates.Similarity(), near_duplicates.Similarity(block_documents=4)):
@@ -111,7 +116,9 @@ def test_odd_rows_of_near_duplicates(odd_documents, no_documents):
 def test_rows_delivered_twice_or_without_ids_stay_once(spark):
     a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
     rows = [(5, a), (5, a), (None, a), (None, b), (None, b), (4, c), (3, c), (3, c), (8, ""), (8, None), (9, "")]
-    kept = near_duplicates.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"_row": F.lit("own"), "number": F.lit(7)})
+    kept = near_duplicates.distinct_documents(table)
+    assert kept.columns == table.columns and {(row._row, row.number) for row in kept.collect()} == {("own", 7)}
     assert sorted((row.doc_id or 0, row.text or "") for row in kept.collect()) == [(0, b), (3, c), (5, a), (8, ""), (9, "")]
 
 
