@@ -50,6 +50,8 @@ class Similarity:
     #: Documents of a block within a large cluster, and shingles.
     block_documents: int = 2000
     block_shingles: int = 2_000_000
+    #: Members of clusters up to which they are sent to all executors.
+    sent_members: int = 1_000_000
 
     @property
     def coordinates(self) -> int:
@@ -177,8 +179,10 @@ def _verified(texts: DataFrame, members: DataFrame, how: Similarity) -> DataFram
                     members.sets.append(own)
         yield from close()
 
+    # A row of members takes 32 bytes.  While they are few, they go to the texts and not the texts to them.
+    few = members.count() <= how.sent_members
     # Rows of a part are consecutive.
-    parts = texts.join(members, "doc_id").repartition("cluster", "part").sortWithinPartitions("cluster", "part")
+    parts = texts.join(F.broadcast(members) if few else members, "doc_id").repartition("cluster", "part").sortWithinPartitions("cluster", "part")
     return written(parts.mapInArrow(verify, "left long, right long"), "links")
 
 
