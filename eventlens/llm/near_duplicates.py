@@ -153,7 +153,7 @@ class _Members:
         return out
 
 
-def _verified(texts: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
+def _verified(texts: DataFrame, members: DataFrame, n_members: int, how: Similarity) -> DataFrame:
     """Exact links within each part; ``members`` has ``doc_id``, ``cluster``, ``part``, ``asked`` and ``grouped``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +180,7 @@ def _verified(texts: DataFrame, members: DataFrame, how: Similarity) -> DataFram
         yield from close()
 
     # A row of members takes 32 bytes.  While they are few, they go to the texts and not the texts to them.
-    few = members.count() <= how.sent_members
+    few = n_members <= how.sent_members
     # Rows of a part are consecutive.
     parts = texts.join(F.broadcast(members) if few else members, "doc_id").repartition("cluster", "part").sortWithinPartitions("cluster", "part")
     return written(parts.mapInArrow(verify, "left long, right long"), "links")
@@ -205,9 +205,11 @@ def _links(texts: DataFrame, clusters: DataFrame, how: Similarity) -> DataFrame:
     first = blocked.where(is_first & (F.col("n") > 1)).select("doc_id", "cluster", _numbers("n").alias("part"), yes, no)
     others = blocked.where(~is_first | (F.col("n") == 1)).select("doc_id", "cluster", block, F.col("n") == 1, no)
     columns = ["doc_id", "cluster", "part", "asked", "grouped"]
-    links = _verified(texts, others.union(first).toDF(*columns), how)
+    links = _verified(texts, others.union(first).toDF(*columns), 2 * blocked.count(), how)
 
     large = blocked.where("n > 1")
+    if large.isEmpty():
+        return links
     near = links.select(F.greatest("left", "right").alias("doc_id")).distinct().withColumn("grouped", yes)
     large = written(large.join(near, "doc_id", "left").withColumn("grouped", is_first | F.col("grouped").isNotNull()), "large")
     rest = large.where("not grouped")
@@ -219,7 +221,8 @@ def _links(texts: DataFrame, clusters: DataFrame, how: Similarity) -> DataFrame:
     asked = asked.select("doc_id", "cluster", F.col("block") * F.col("n_rest") + F.col("own"), yes, no)
     others = large.join(sizes, "cluster").select("doc_id", "cluster", "n_rest", "grouped", block.alias("block"), _numbers("n_rest").alias("own"))
     others = others.select("doc_id", "cluster", F.col("block") * F.col("n_rest") + F.col("own"), no, "grouped")
-    return links.union(_verified(texts, asked.union(others).toDF(*columns), how))
+    members = asked.union(others).toDF(*columns)
+    return links.union(_verified(texts, members, members.count(), how))
 
 
 def near_duplicates(documents: DataFrame, how: Similarity = Similarity()) -> DataFrame:
