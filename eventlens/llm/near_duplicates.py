@@ -183,7 +183,7 @@ def _verified(texts: DataFrame, members: DataFrame, n_members: int, how: Similar
     few = n_members <= how.sent_members
     # Rows of a part are consecutive.
     parts = texts.join(F.broadcast(members) if few else members, "doc_id").repartition("cluster", "part").sortWithinPartitions("cluster", "part")
-    return written(parts.mapInArrow(verify, "left long, right long"), "links")
+    return parts.mapInArrow(verify, "left long, right long")
 
 
 def _blocks(members: DataFrame, how: Similarity) -> DataFrame:
@@ -205,7 +205,7 @@ def _links(texts: DataFrame, clusters: DataFrame, how: Similarity) -> DataFrame:
     first = blocked.where(is_first & (F.col("n") > 1)).select("doc_id", "cluster", _numbers("n").alias("part"), yes, no)
     others = blocked.where(~is_first | (F.col("n") == 1)).select("doc_id", "cluster", block, F.col("n") == 1, no)
     columns = ["doc_id", "cluster", "part", "asked", "grouped"]
-    links = _verified(texts, others.union(first).toDF(*columns), 2 * blocked.count(), how)
+    links = written(_verified(texts, others.union(first).toDF(*columns), 2 * blocked.count(), how), "links")
 
     large = blocked.where("n > 1")
     if large.isEmpty():
