@@ -116,3 +116,21 @@ def with_running_count(
 
     joined = rows.join(summary, [*key, "_blk"], "left")
     return joined.withColumn(out, F.col("_local") + F.col("_carried")).drop("_blk", "_hit", "_local", "_carried")
+
+
+def with_latest(
+    df: DataFrame, key: Sequence[str], ts: str, value: str, out: str, block: str = DEFAULT_BLOCK
+) -> DataFrame:
+    """Add ``out``: the last ``value`` that isn't null among the key's rows up to and including this one.
+
+    The rows of a key have different times ``ts``.
+    """
+    rows = df.withColumn("_blk", _block(ts, block))
+    inside = Window.partitionBy(*key, "_blk").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    found = F.when(F.col(value).isNotNull(), F.col(ts))
+    summary = rows.groupBy(*key, "_blk").agg(F.max_by(value, found).alias("_last"))
+    earlier = Window.partitionBy(*key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*key, "_blk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+
+    joined = rows.withColumn("_local", F.last(value, ignorenulls=True).over(inside)).join(summary, [*key, "_blk"], "left")
+    return joined.withColumn(out, F.coalesce("_local", "_carried")).drop("_blk", "_local", "_carried")

@@ -189,6 +189,26 @@ def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def visitor_retention_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users who first came on a day, how many came on each day from then on.
+
+    Any behaviour is a visit.  Rows at 1970-01-01 00:00:00 come from broken
+    clocks and are left out.  A user is one row with its days, however busy.
+    """
+    events = read_table(spark, folder, "user_behavior", ["user_id", "ts"])
+    day = utc_date("ts")
+    users = (
+        events.filter(F.col("ts") != F.timestamp_micros(F.lit(0)))
+        .groupBy("user_id")
+        .agg(F.min(day).alias("first_day"), F.collect_set(day).alias("days"))
+    )
+    returned = users.select("first_day", F.explode("days").alias("day")).groupBy("first_day", "day").agg(F.count("*").alias("returned"))
+    newcomers = F.max(F.when(F.col("day") == F.col("first_day"), F.col("returned"))).over(Window.partitionBy("first_day"))
+    return returned.select(
+        "first_day", "day", newcomers.alias("new_users"), "returned", (F.col("returned") / newcomers).alias("share")
+    )
+
+
 def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Visits of each user: behaviour events with at most thirty minutes between one and the next.
 

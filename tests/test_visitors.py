@@ -18,6 +18,7 @@ ORACLE_JOBS = [
     "item_unique_visitors_daily",
     "item_conversion",
     "visitor_sessions",
+    "visitor_retention_daily",
     "unique_visitors_hourly_stream",
     "running_unique_visitors",
 ]
