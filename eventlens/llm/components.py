@@ -36,6 +36,13 @@ def _rewired(links: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a > b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether all components are stars: each node has one smaller neighbour or only larger ones."""
+    ends = links.select("a", F.lit(1)).union(links.select("b", F.lit(0))).toDF("node", "larger")
+    nodes = ends.groupBy("node").agg(F.sum("larger").alias("smaller_ones"), F.min("larger").alias("no_larger_one"))
+    return not nodes.agg(F.bool_or(F.expr("smaller_ones > 1 or smaller_ones = 1 and no_larger_one = 0"))).first()[0]
+
+
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """Smallest reachable node of every node that is not the smallest itself.
 
@@ -48,10 +55,6 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
         F.greatest(first, second).alias("a"), F.least(first, second).alias("b"), F.col(first) + F.col(second)
     ).where(f"`({first} + {second})` is not null and a > b")
     links = written(pair.select("a", "b").distinct(), "links")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+    while not _settled(links):
         links = written(_rewired(_rewired(links, larger=True), larger=False), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -130,7 +130,7 @@ class _Members:
         self.sets: list[np.ndarray] = []
 
     def links(self, how: Similarity) -> list[tuple[int, int]]:
-        """Links that connect all documents linked with an asked one."""
+        """Links that connect all documents linked with an asked one, each group to its smallest id."""
         n = len(self.ids)
         sizes = np.array([len(s) for s in self.sets])
         asked, grouped, groups = np.array(self.asked, dtype=bool), np.array(self.grouped, dtype=bool), np.arange(n)
@@ -139,7 +139,7 @@ class _Members:
         # Five standard deviations below the threshold: agreement of a linked pair is not lower.
         share = how.percent / 100
         least = share - 5 * (share * (1 - share) / how.coordinates) ** 0.5
-        out = []
+        linked = set()
         for i in np.flatnonzero(asked).tolist():
             open_ = (groups != groups[i]) & (~asked | (np.arange(n) > i))
             open_ &= 100 * np.minimum(sizes[i], sizes) >= how.percent * np.maximum(sizes[i], sizes)
@@ -149,8 +149,11 @@ class _Members:
             for j in others.tolist():
                 if groups[i] != groups[j] and how.linked(self.sets[i], self.sets[j]):
                     groups[groups == groups[j]] = groups[i]
-                    out.append((self.ids[i], self.ids[j]))
-        return out
+                    linked |= {i, j}
+        first: dict[int, int] = {}
+        for i in linked:
+            first[groups[i]] = min(self.ids[i], first.get(groups[i], self.ids[i]))
+        return [(first[groups[i]], self.ids[i]) for i in linked if self.ids[i] != first[groups[i]]]
 
 
 def _verified(texts: DataFrame, members: DataFrame, n_members: int, how: Similarity) -> DataFrame:
