@@ -15,7 +15,8 @@ from eventlens.functions.timeexpr import duration_us
 from eventlens.operators.ingest import decode_access_lines, valid_rows
 from eventlens.operators.ranking import leaders
 from eventlens.operators.reports import leaderboard_report
-from eventlens.operators.windows import pane_counts, sliding_count, tumbling_count
+from eventlens.operators.span_leaders import running_leaders
+from eventlens.operators.windows import pane_counts, tumbling_count
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.streaming.closing import delivered_panes, rankings_on_close
 from eventlens.streaming.incremental import Nearby, followed, kept_rows
@@ -34,8 +35,7 @@ def access_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_urls_of(events: DataFrame, size: str = URL_WINDOW, slide: str = URL_SLIDE, n: int = 5) -> DataFrame:
     """Most requested URLs per sliding window: ``window_end, url, cnt, rnk``; ties to the smaller URL."""
-    counts = sliding_count(events.select("url", "ts"), ["url"], size, slide)
-    return leaders(counts, "window_end", "url", n)
+    return running_leaders(events.select("url", "ts"), "url", size, slide, n)
 
 
 def hot_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def hot_urls_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     panes = kept_rows(events.select("url", "ts"), root, lambda batch: pane_counts(batch, ["url"], URL_SLIDE))
 
     def report(rows: DataFrame) -> DataFrame:
-        ranked = leaders(sliding_count(rows, ["url"], URL_WINDOW, URL_SLIDE, weight="n"), "window_end", "url", 5)
+        ranked = running_leaders(rows, "url", URL_WINDOW, URL_SLIDE, 5, weight="n")
         return leaderboard_report(ranked, "url", "url", count_label="requests")
 
     return followed(panes, report, root, Nearby("window_end", before=URL_WINDOW), URL_STREAM_DISORDER)

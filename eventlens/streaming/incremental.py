@@ -125,8 +125,7 @@ def followed(
     ``disorder`` past it; times later than now don't count as the newest.
     """
     spark = rows.sparkSession
-    now = result(rows)
-    schema = now.schema
+    schema = result(rows.limit(0)).schema
 
     spark.createDataFrame([], _RUNS).write.mode("ignore").parquet(f"{root}/runs")
     runs = sorted(map(tuple, spark.read.schema(_RUNS).parquet(f"{root}/runs").collect()))  # one row per run
@@ -143,6 +142,8 @@ def followed(
                 fresh |= F.col("day") >= closed // _DAY_US - 1
             part, affected = scope.affected(rows, rows.where(fresh))
             now = affected(result(part))
+        else:
+            now = result(rows)
         if closing is not None:
             now = now.where(F.try_add(epoch_us(scope.at), F.lit(duration_us(scope.after))) <= F.lit(closing))
         changes = now.withColumn("change", F.lit(1).cast("long"))
