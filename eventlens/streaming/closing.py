@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.timeexpr import duration_us, epoch_us, floor_to, from_epoch_us
-from eventlens.operators.ranking import leaders
+from eventlens.operators.span_leaders import span_leaders
 from eventlens.operators.windows import within_time_range
 from eventlens.streaming.runner import read_batches, run_batches, write_batch
 from eventlens.streaming.watermarks import watermarks
@@ -94,10 +94,9 @@ def rankings_on_close(
         skipped = F.greatest(floor_to(lowest - F.col("end"), slide_us) + 1, F.lit(0)) * F.lit(slide_us)
         first = F.col("end") + F.coalesce(skipped, F.lit(0))
         last = F.least(F.col("end") + F.lit(size_us - slide_us), F.lit(upto).cast("long"))
-        fanned = panes.withColumns({"_first": first, "_last": last}).where("_first <= _last")
-        fanned = fanned.select(F.explode(F.sequence("_first", "_last", F.lit(slide_us))).alias("_end"), key, "n")
-        counts = fanned.groupBy("_end", key).agg(F.sum("n").alias("cnt"))
-        return leaders(counts.withColumn("window_end", from_epoch_us(F.col("_end"))), "window_end", key, n)
+        spans = panes.select(floor_to(first, slide_us).alias("first"), floor_to(last, slide_us).alias("last"), key, "n")
+        leading = span_leaders(spans, key, n, size_us // slide_us)
+        return leading.select(from_epoch_us(F.col("step") * F.lit(slide_us)).alias("window_end"), key, "cnt", "rnk")
 
     def publish(panes: DataFrame, batch_id: int) -> None:
         panes = panes.where(F.col("batch_id") <= batch_id)

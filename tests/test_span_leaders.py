@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import span_leaders
 from eventlens.operators.ranking import leaders
 from eventlens.operators.windows import pane_counts, sliding_count
-from eventlens.plans import weblog
+from eventlens.plans import leaderboards, weblog
 
 UTC = dt.timezone.utc
 
@@ -63,3 +63,11 @@ def test_url_reports_are_ranked_in_more_tasks_when_there_are_more_urls(spark, mo
     monkeypatch.setattr(span_leaders, "SPANS_PER_TASK", 100, raising=False)
     _write(tmp_path, "access_lines", {"value": [f"10.0.0.1 - - 01/03/2024:00:00:00 +0000 GET /{i}" for i in range(3000)]})
     assert _most_tasks(spark, weblog.hot_urls_report_stream, str(tmp_path)) >= 30
+
+
+def test_closing_windows_are_ranked_in_more_tasks_when_there_are_more_items(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(span_leaders, "SPANS_PER_TASK", 100, raising=False)
+    hour = pa.array([dt.datetime(2024, 3, 1, tzinfo=UTC)] * 3000, pa.timestamp("us", tz="UTC"))
+    items = {"delivered_at": hour, "item_id": pa.array(range(3000), pa.int64()), "behavior": ["pv"] * 3000, "ts": hour}
+    _write(tmp_path, "behavior_deliveries", items)
+    assert _most_tasks(spark, leaderboards.hot_items_on_close, str(tmp_path)) >= 30
