@@ -65,13 +65,13 @@ def _integer(field: Column, kind: str) -> Column:
     return F.when(field.rlike(INTEGER_TEXT), field.try_cast(kind))
 
 
-def _with_fields(df: DataFrame, column: str, separator: str) -> DataFrame:
-    """``df`` with the fields of each line in ``_fields``.
+def _with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with ``value`` as column ``name``, worked out once per row.
 
-    The array goes through ``explode`` of a single element, below which Spark
-    pushes no filter: a filter on decoded values would split the line again.
+    The value goes through ``explode`` of a single element, below which Spark
+    pushes no filter: each filter on decoded values would work it out again.
     """
-    return df.select("*", F.explode(F.array(split_fields(column, separator))).alias("_fields"))
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
 def decode_behavior_lines(df: DataFrame, column: str) -> DataFrame:
@@ -88,7 +88,7 @@ def decode_behavior_lines(df: DataFrame, column: str) -> DataFrame:
     each line is split once however many columns are read from it.
     """
     text = F.col(column)
-    split = _with_fields(df, column, ",")
+    split = _with_value(df, "_fields", split_fields(column, ","))
     parsed = split.select(
         "*",
         _integer(F.get("_fields", 0), "bigint").alias("_user"),
@@ -128,17 +128,20 @@ def decode_access_log(df: DataFrame, column: str) -> DataFrame:
     naming a real calendar time, read as UTC.  Field 4 (the zone) and fields
     after 6 are ignored.  Fields are kept verbatim.  On an invalid line every
     decoded column is null and ``reason`` says what is wrong.
+
+    Reading the time costs more than all the rest, so it is done once per line.
     """
     text = F.col(column)
-    split = _with_fields(df, column, " ")
+    split = _with_value(df, "_fields", split_fields(column, " "))
     when = F.get("_fields", 3)
     ts = F.try_to_timestamp(F.concat(when, F.lit(" +0000")), F.lit(f"{LOG_TIME_PATTERN} xx"))
-    parsed = split.select("*", F.when(when.rlike(LOG_TIME_TEXT), ts).alias("_time"))
+    parsed = _with_value(split, "_time", F.when(when.rlike(LOG_TIME_TEXT), ts))
     reason = (
         F.when(text.isNull(), F.lit("no line"))
         .when(F.size("_fields") < 7, F.lit("fewer than seven fields"))
+        .when(F.col("_time").isNotNull(), F.lit(None))
         .when(~when.rlike(LOG_TIME_TEXT), F.lit(f"time is not {LOG_TIME_PATTERN}"))
-        .when(F.col("_time").isNull(), F.lit("no such calendar time"))
+        .otherwise(F.lit("no such calendar time"))
     )
     judged = parsed.select("*", reason.alias("reason"))
     valid = F.col("reason").isNull()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 
 from eventlens.operators.ingest import decode_access_lines, decode_behavior_records, valid_rows
 from eventlens.operators.lateness import late_rows
+from eventlens.plans import weblog
 from eventlens.sources import workspace
 from eventlens.sources.feeds import read_lines, read_topic
 from eventlens.sources.sinks import read_latest, routed, upsert_latest
@@ -91,6 +93,36 @@ def test_a_filter_on_decoded_values_splits_each_line_once(spark):
     assert plan.count("split(") <= 2
 
 
+def test_the_url_ranking_reads_the_time_of_each_line_once(spark):
+    lines = spark.createDataFrame([("1.1.1.1 - u1 01/01/2024:00:00:00 +0000 GET /",)], "value string")
+    ranked = weblog.hot_urls_of(valid_rows(decode_access_lines(lines)))
+    assert ranked.count() == 120
+    assert ranked._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp(") == 1
+
+
+def test_access_lines_keep_the_first_reason_they_are_invalid_for(spark):
+    # Made-up lines, some of them broken on purpose.
+    time, good = "01/01/2024:00:00:00", "1.1.1.1 - u1 {} +0000 GET /"
+    reasons = {
+        good.format(time): None,
+        f"1.1.1.1 - u1 {time} +0000 GET": "fewer than seven fields",
+        "1.1.1.1 - u1 soon +0000 GET": "fewer than seven fields",
+        good.format("1/1/2024:00:00:00"): "time is not dd/MM/yyyy:HH:mm:ss",
+        good.format(""): "time is not dd/MM/yyyy:HH:mm:ss",
+        good.format("30/02/2024:00:00:00"): "no such calendar time",
+        "": "fewer than seven fields",
+        "   ": "fewer than seven fields",
+        None: "no line",
+    }
+    lines = spark.createDataFrame([(line,) for line in reasons for _ in range(2)], "value string")
+    found = decode_access_lines(lines).collect()
+    assert Counter((row.reason, row.ts is None, row.url) for row in found) == Counter(
+        {(None, False, "/"): 2}
+        | {(reason, True, None): 2 * n for reason, n in Counter(reasons.values()).items() if reason is not None}
+    )
+    assert {row.value: row.reason for row in found if row.reason} == {k: v for k, v in reasons.items() if v}
+
+
 def test_times_at_both_ends_of_the_range_are_compared(spark):
     rows = [(1, 9223372036854), (2, -9223372036854), (3, 9223372036854)]
     times = spark.createDataFrame(rows, "n int, s long").select("n", F.timestamp_seconds("s").alias("ts"))
