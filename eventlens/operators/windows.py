item_view_counts_sliding: sum panes by running sums, not by copies

Symptom: item_view_counts_sliding spilled 28 MB on 5,443,202 rows (0.05 GB), and 904 MB on five times as many.
Evidence: Each count per item and five minutes was copied into the twelve hours that hold it before the shuffle, and one task's hash table took up to 436 MB; that stage did all of the spilling.
Fix: A running sum per item takes each count in with its first window and out after its last, so two rows per count are shuffled and sorted; windows are written out after that. marketing_by_channel and marketing_total share the step.
Effect: at 1 GB of input CPU 1272 -> 465 s, shuffle 2.40 -> 0.68 GB, spill 1.50 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 62 -> 28 s, peak JVM execution memory of a task 1208 -> 302 MB; at 6 GB of input CPU 6095 -> 1816 s, shuffle 12.80 -> 3.84 GB, spill 8.81 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 217 -> 40 s, peak JVM execution memory of a task 2147 -> 638 MB; with hot keys, at 1 GB of input CPU 882 -> 414 s, shuffle 2.03 -> 0.57 GB, spill 1.26 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 940 -> 268 MB.

@@ -4,10 +4,11 @@ Windows are half-open, ``[start, end)``, aligned to 1970-01-01 UTC, and a
 window with no rows has no output row.
 
 Batch counts over sliding windows use panes: rows are first counted per
-slide-long pane (a partial aggregate that shrinks the data before any
-fan-out), then each pane count is added to the ``size / slide`` windows that
-cover it.  Spark's own ``window()`` instead copies every raw row into every
-window, which is slow when a row falls in hundreds of windows.  Streams do
+slide-long pane (a partial aggregate that shrinks the data), then a running sum
+per key takes each pane count in with the first window that covers it and out
+after the last.  So two rows per pane count are shuffled and sorted, however
+many windows cover it.  Spark's own ``window()`` instead copies every raw row
+into every window, which is slow when a row falls in hundreds of windows.  Streams do
 the same in two chained stateful aggregates: a tumbling count per pane, then
 a sliding ``window()`` sum over each closed pane's time (``window_time``),
 so only pane counts, not raw rows, are copied into the covering windows and
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timeexpr import duration_us, epoch_us, floor_to, from_epoch_us, interval_text
@@ -121,8 +122,8 @@ def sliding_count(
 ) -> DataFrame:
     """Rows per key and sliding window: ``window_start, window_end, keys, cnt``.
 
-    With ``weight`` each row of a batch counts that many times.  A row falls
-    in ``size / slide`` windows.  Batch input is counted per pane
+    With ``weight`` each row of a batch counts that many times, at least once.
+    A row falls in ``size / slide`` windows.  Batch input is counted per pane
     first (see the module notes); the pane form needs ``size`` to be a whole
     number of slides and falls back to ``window()`` otherwise.
     """
@@ -149,6 +150,10 @@ def sliding_count(
     )
 
 
+#: Panes are summed in blocks of 2 ** 10, which bounds the rows that a task holds for one key.
+_BLOCK_BITS = 10
+
+
 def pane_sum(panes: DataFrame, pane_col: str, value_col: str, per_window: int, slide_us: int) -> DataFrame:
     """Sum per-pane values into the sliding windows that cover each pane.
 
@@ -157,17 +162,35 @@ def pane_sum(panes: DataFrame, pane_col: str, value_col: str, per_window: int, s
     ``p + per_window``.  Returns ``window_start, window_end, keys, value``.
     """
     keys = [c for c in panes.columns if c not in (pane_col, value_col)]
-    fanned = panes.select(
-        F.explode(
-            F.sequence(F.col(pane_col) + F.lit(1), F.col(pane_col) + F.lit(per_window))
-        ).alias("_end"),
-        *keys,
-        value_col,
-    )
-    summed = fanned.groupBy("_end", *keys).agg(F.sum(value_col).alias(value_col))
-    return summed.select(
+    first, last = F.col(pane_col) + F.lit(1), F.col(pane_col) + F.lit(per_window)
+    summed = constant_stretches(span_changes(panes, first, last, keys, value_col, _BLOCK_BITS), keys, value_col)
+    windows = summed.select(F.explode(F.sequence("_at", F.col("_next") - 1)).alias("_end"), *keys, value_col)
+    return windows.select(
         from_epoch_us((F.col("_end") - F.lit(per_window)) * F.lit(slide_us)).alias("window_start"),
         from_epoch_us(F.col("_end") * F.lit(slide_us)).alias("window_end"),
         *keys,
         value_col,
     )
+
+
+def span_changes(df: DataFrame, first: Column, last: Column, keys: Sequence[str], value: str, bits: int) -> DataFrame:
+    """Where running sums per key change if each row adds ``value`` from step ``first`` to step ``last``.
+
+    Returns ``_block, keys, _at, _change``.  Blocks of ``2 ** bits`` steps are
+    summed apart: a row that reaches over a block's end is cut there.
+    """
+    cut = df.withColumns({"_first": first, "_last": last})
+    cut = cut.withColumn("_block", F.explode(F.sequence(F.shiftright("_first", bits), F.shiftright("_last", bits))))
+    begin = F.greatest("_first", F.shiftleft("_block", bits))
+    end = F.least(F.col("_last") + 1, F.shiftleft(F.col("_block") + 1, bits))
+    changes = [F.struct(at.alias("_at"), by.alias("_change")) for at, by in ((begin, F.col(value)), (end, -F.col(value)))]
+    return cut.select("_block", *keys, F.inline(F.array(*changes)))
+
+
+def constant_stretches(changes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Stretches of steps, from ``_at`` to before ``_next``, in which a key's running sum stays the same and above 0."""
+    in_order = Window.partitionBy("_block", *keys).orderBy("_at")
+    sums = changes.select(
+        *keys, "_at", F.sum("_change").over(in_order).alias(value), F.lead("_at").over(in_order).alias("_next")
+    )
+    return sums.where((F.col(value) > 0) & (F.col("_at") < F.col("_next")))
