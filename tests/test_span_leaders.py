@@ -59,6 +59,16 @@ def _write(folder, table, rows):
     pq.write_table(pa.table(rows), folder / f"{table}.parquet/0.parquet")
 
 
+def test_url_ranking_skips_bad_lines_counts_repeated_ones_and_reads_each_time_once(spark, tmp_path):
+    # Made-up lines, some of them broken on purpose.
+    good = "10.0.0.1 - - 01/03/2024:00:00:00 +0000 GET {}"
+    bad = [None, "", "   ", "10.0.0.1 - - 31/02/2024:00:00:00 +0000 GET /a", "10.0.0.1 - - 01/03/2024:00:00:00 +0000 GET"]
+    _write(tmp_path, "access_lines", {"value": [good.format("/b"), good.format("/a?x"), *bad, good.format("/b"), good.format("/a")]})
+    ranked = weblog.hot_urls(spark, str(tmp_path))
+    assert _rows(ranked, "url", "cnt", "rnk") == {("/b", 2, 1): 120, ("/a", 1, 2): 120, ("/a?x", 1, 3): 120}
+    assert ranked._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp(") == 1
+
+
 def test_url_reports_are_ranked_in_more_tasks_when_there_are_more_urls(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(span_leaders, "SPANS_PER_TASK", 100, raising=False)
     _write(tmp_path, "access_lines", {"value": [f"10.0.0.1 - - 01/03/2024:00:00:00 +0000 GET /{i}" for i in range(3000)]})
